@@ -11,8 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.operators import quality, revenue, staging
-from tripledger.sources.tables import read_trips, select_files
+from tripledger.operators import (
+    diagnostics,
+    loadlog,
+    quality,
+    revenue,
+    staging,
+    timeseries,
+    zones,
+)
+from tripledger.sources.tables import read_load_runs, read_trips, read_zones
 
 
 # --- revenue reports and marts ------------------------------------------------
@@ -76,3 +84,110 @@ def check_report_by_source_month(spark: SparkSession, data_dir: str) -> DataFram
 def yellow_staging_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fourteen staging checks over yellow records staged by name."""
     return quality.check_report(staging.stage_trips(read_trips(spark, data_dir, "yellow"), "yellow"))
+
+
+# --- per-file diagnostics ------------------------------------------------------
+
+def source_month_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per green file: records whose drop-off lies outside the file's month."""
+    return diagnostics.source_month_leakage(read_trips(spark, data_dir, "green"))
+
+
+def trip_time_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per green file: missing and impossible pickup and drop-off times."""
+    return diagnostics.trip_time_anomalies(read_trips(spark, data_dir, "green"))
+
+
+def amount_component_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per green file: totals that differ from the sum of their components."""
+    return diagnostics.amount_component_mismatch(read_trips(spark, data_dir, "green"))
+
+
+def raw_rows_per_source_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per green file: records, distinct records and repeats."""
+    return diagnostics.raw_rows_per_source_month(read_trips(spark, data_dir, "green"))
+
+
+def exact_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green records delivered more than once, with their number of copies."""
+    return diagnostics.exact_duplicate_trips(read_trips(spark, data_dir, "green"))
+
+
+def deduplicated_daily_revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green 2021 ISO-year mart with exact repeats counted once."""
+    return revenue.deduplicated_year_mart(read_trips(spark, data_dir, "green"), 2021)
+
+
+# --- zones ---------------------------------------------------------------------
+
+def unknown_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone ids of green and yellow trips that the zone lookup lacks."""
+    trips = {c: read_trips(spark, data_dir, c) for c in ("green", "yellow")}
+    return zones.unknown_location_ids(trips, read_zones(spark, data_dir))
+
+
+def revenue_by_pickup_zone_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green trips and revenue per pickup zone and file, with zone names."""
+    return zones.revenue_by_pickup_zone_month(read_trips(spark, data_dir, "green"),
+                                              read_zones(spark, data_dir))
+
+
+def daily_revenue_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green per-file-rule revenue per drop-off day and pickup borough."""
+    return zones.daily_revenue_by_borough(read_trips(spark, data_dir, "green"),
+                                          read_zones(spark, data_dir))
+
+
+def top_pickup_zones_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest-revenue pickup zones of each green file, ties kept."""
+    return zones.top_pickup_zones_by_revenue(read_trips(spark, data_dir, "green"), 5)
+
+
+def multi_color_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green and yellow per-file-rule revenue per drop-off day, 2021."""
+    trips = {c: read_trips(spark, data_dir, c) for c in ("green", "yellow")}
+    return zones.multi_color_daily_revenue(trips, 2021)
+
+
+# --- load log ------------------------------------------------------------------
+
+def months_to_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load keys whose latest logged attempt did not succeed."""
+    return loadlog.months_to_reload(read_load_runs(spark, data_dir))
+
+
+def double_loaded_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months appended to the raw table more than once by one deployment."""
+    return loadlog.double_loaded_months(read_load_runs(spark, data_dir))
+
+
+def load_attempt_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load attempts per deployment and target, by outcome."""
+    return loadlog.load_attempt_summary(read_load_runs(spark, data_dir))
+
+
+# --- calendar views --------------------------------------------------------------
+
+def monthly_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green 2021 mart revenue per drop-off month plus a grand total."""
+    return timeseries.monthly_revenue_rollup(read_trips(spark, data_dir, "green"), 2021)
+
+
+def running_revenue_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green 2021 mart revenue per day with the year-to-date total."""
+    return timeseries.running_revenue_total(read_trips(spark, data_dir, "green"), 2021)
+
+
+def weekly_revenue_iso(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green revenue per ISO week of drop-off over all records."""
+    return timeseries.weekly_revenue_iso(read_trips(spark, data_dir, "green"))
+
+
+def revenue_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green 2021 mart days far from their month's median day."""
+    return timeseries.revenue_outlier_days(read_trips(spark, data_dir, "green"), 2021)
+
+
+def etl_elt_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green 2021 per-file report days against yearly mart days."""
+    return timeseries.etl_elt_daily_reconciliation(read_trips(spark, data_dir, "green"), 2021)

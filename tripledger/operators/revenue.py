@@ -173,3 +173,27 @@ WHERE src_year = 2021 AND year(lpep_dropoff_datetime) = 2021
 GROUP BY 1
 ORDER BY 1
 """
+
+
+def deduplicated_year_mart(trips: DataFrame, year: int = 2021, calendar: str = "iso",
+                           color: str = "green") -> DataFrame:
+    """The yearly mart after exact repeats (all columns equal) are counted once.
+
+    The report-year filter only reads the drop-off column, so Spark applies
+    it below the de-duplication and only the year's records are shuffled.
+    Copies of a record are merged inside each task before the exchange.
+    """
+    dropoff = layout_for(color).dropoff_col
+    distinct = filter_report_year(select_files(trips, year), dropoff, year, calendar).dropDuplicates()
+    return daily_revenue_mart(distinct, year, calendar, dropoff)
+
+
+# Reference SQL (DuckDB): the 2021 ISO-year mart over distinct records.
+DEDUPLICATED_DAILY_REVENUE_MART_SQL = """
+SELECT strftime(lpep_dropoff_datetime, '%Y-%m-%d') AS dropoff_date,
+       round(sum(total_amount), 2) AS revenue_daily_total_amount
+FROM (SELECT DISTINCT * FROM green_trips WHERE src_year = 2021)
+WHERE isoyear(lpep_dropoff_datetime) = 2021
+GROUP BY 1
+ORDER BY 1
+"""

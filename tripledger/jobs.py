@@ -10,6 +10,7 @@ shared checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripledger.operators import (
     diagnostics,
@@ -20,7 +21,14 @@ from tripledger.operators import (
     timeseries,
     zones,
 )
+from tripledger.plans import elt, etl, marts
+from tripledger.sources.landing import land_months
+from tripledger.sources.rawtable import raw_table_name
 from tripledger.sources.tables import read_load_runs, read_trips, read_zones
+from tripledger.workspace import database_at, fresh_external_table, new_run_dir
+
+# Database that receives the per-month report tables of the table route.
+REPORT_DATABASE = "taxi_reports"
 
 
 # --- revenue reports and marts ------------------------------------------------
@@ -191,3 +199,111 @@ def revenue_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_elt_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green 2021 per-file report days against yearly mart days."""
     return timeseries.etl_elt_daily_reconciliation(read_trips(spark, data_dir, "green"), 2021)
+
+
+# --- landing and the file-based route -------------------------------------------
+
+def land_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land green files 2021-01 to 2021-03 (flat layout); one row per landed file,
+    counted from the landed copy."""
+    root = new_run_dir(spark, "landing")
+    landed = land_months(read_trips(spark, data_dir, "green"), root, "green", 2021, "1-3", "flat")
+    parts = [spark.read.parquet(f.path).select(
+        F.lit(f.relative_path).alias("landed_file"), F.lit(f.year).cast("int").alias("src_year"),
+        F.lit(f.month).cast("int").alias("src_month")) for f in landed]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("landed_file", "src_year", "src_month").agg(F.count(F.lit(1)).alias("n_records"))
+
+
+def etl_local_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land, report and write green report folders, 2021-01 to 2021-03; read back."""
+    run = new_run_dir(spark, "etl-local")
+    folders = etl.etl_to_files(spark, read_trips(spark, data_dir, "green"), f"{run}/landing",
+                               f"{run}/output", "green", 2021, "1-3")
+    return etl.read_reports(spark, folders, "green", 2021)
+
+
+def etl_three_stage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same reports, run as separate extract, transform and load calls."""
+    run = new_run_dir(spark, "etl-stages")
+    landed = etl.extract(read_trips(spark, data_dir, "green"), f"{run}/landing", "green", 2021, "1-3")
+    reports = etl.transform(spark, landed, "green", 2021)
+    folders = etl.load(reports, f"{run}/output", "green", 2021)
+    return etl.read_reports(spark, folders, "green", 2021)
+
+
+def etl_cloud_monthly_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land in the bucket layout and overwrite one report table per month; read back."""
+    run = new_run_dir(spark, "etl-tables")
+    db = database_at(spark, REPORT_DATABASE, run)
+    names = etl.etl_to_tables(spark, read_trips(spark, data_dir, "green"), f"{run}/landing", db,
+                              "green", 2021, "1-3")
+    parts = [spark.table(n).select(F.lit(n.split(".", 1)[1]).alias("table_name"), "dropoff_date",
+                                   "revenue_daily_total_amount") for _, n in sorted(names.items())]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.orderBy("dropoff_date")
+
+
+# --- the load-and-transform route -------------------------------------------------
+
+def _fresh_raw_load(spark: SparkSession, data_dir: str, label: str, months: str = "1-3") -> str:
+    run = new_run_dir(spark, label)
+    table = raw_table_name("green", 2021)
+    path = fresh_external_table(spark, table, run)
+    for db in ("stg", "fct"):
+        database_at(spark, db, run)
+    return elt.load_raw(read_trips(spark, data_dir, "green"), "green", 2021, months, table, path)
+
+
+def elt_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append green files 2021-01 to 2021-03 to a new yearly raw table; the table."""
+    return spark.table(_fresh_raw_load(spark, data_dir, "elt-raw"))
+
+
+def elt_staging_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild stg.stg_green_taxi (prod) from the raw load; the staging table."""
+    raw = _fresh_raw_load(spark, data_dir, "elt-staging")
+    return spark.table(elt.build_staging(spark, raw, "prod"))
+
+
+def dev_sample_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild stg.stg_green_taxi for the dev target (any 100 rows); the staging table."""
+    raw = _fresh_raw_load(spark, data_dir, "elt-dev")
+    return spark.table(elt.build_staging(spark, raw, "dev"))
+
+
+def elt_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild fct.fct_daily_revenue from staging over the raw load; the mart table."""
+    raw = _fresh_raw_load(spark, data_dir, "elt-mart")
+    stg = elt.build_staging(spark, raw, "prod")
+    return spark.table(elt.build_mart(spark, stg, 2021)).orderBy("dropoff_date")
+
+
+def elt_staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen checks on the staging table built from the raw load."""
+    raw = _fresh_raw_load(spark, data_dir, "elt-tests")
+    return elt.staging_checks(spark, elt.build_staging(spark, raw, "prod"))
+
+
+def elt_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw load, staging, mart and checks for green 2021-01 to 2021-03; the mart."""
+    run = new_run_dir(spark, "elt-full")
+    table = raw_table_name("green", 2021)
+    path = fresh_external_table(spark, table, run)
+    for db in ("stg", "fct"):
+        database_at(spark, db, run)
+    result = elt.elt_full_run(spark, read_trips(spark, data_dir, "green"), "green", 2021, "1-3",
+                              raw_table=table, raw_path=path)
+    return spark.table(result.mart_table).orderBy("dropoff_date")
+
+
+def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split staged green records into staging and quarantine tables; the quarantine."""
+    database_at(spark, "stg", new_run_dir(spark, "quarantine"))
+    staged = staging.stage_trips(read_trips(spark, data_dir, "green"))
+    _, bad = marts.quarantine_bad_rows(staged, "stg.stg_green_taxi", "stg.stg_green_taxi_quarantine")
+    return spark.table(bad)

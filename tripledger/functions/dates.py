@@ -80,3 +80,22 @@ def iso_year_bounds(year: int) -> tuple[dt.datetime, dt.datetime]:
 def calendar_year_bounds(year: int) -> tuple[dt.datetime, dt.datetime]:
     """Half-open ``[start, end)`` wall-clock range of a calendar year."""
     return dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
+
+
+def wall_clock_instant(ts: str | Column) -> Column:
+    """A zoned ``TIMESTAMP`` whose UTC reading equals the wall-clock time (whole seconds).
+
+    Event-time watermarks need a zoned timestamp. Building it from the
+    date and time fields, instead of a cast, keeps it independent of the
+    session time zone, so day windows start at wall-clock midnight.
+    """
+    t = _col(ts)
+    secs = (F.unix_date(F.to_date(t)).cast("long") * 86400 + F.hour(t) * 3600
+            + F.minute(t) * 60 + F.second(t))
+    return F.timestamp_seconds(secs)
+
+
+def instant_day_key(ts: str | Column) -> Column:
+    """``yyyy-MM-dd`` of an instant made by :func:`wall_clock_instant`."""
+    days = F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int")
+    return F.date_format(F.date_from_unix_date(days), "yyyy-MM-dd")

@@ -22,9 +22,11 @@ from tripledger.operators import (
     zones,
 )
 from tripledger.plans import elt, etl, marts
-from tripledger.sources.landing import land_months
+from tripledger.sources.landing import land_all_files, land_months
 from tripledger.sources.rawtable import raw_table_name
 from tripledger.sources.tables import read_load_runs, read_trips, read_zones
+from tripledger.streaming import jobs as stream_jobs
+from tripledger.streaming.sources import monthly_file_stream
 from tripledger.workspace import database_at, fresh_external_table, new_run_dir
 
 # Database that receives the per-month report tables of the table route.
@@ -307,3 +309,47 @@ def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = staging.stage_trips(read_trips(spark, data_dir, "green"))
     _, bad = marts.quarantine_bad_rows(staged, "stg.stg_green_taxi", "stg.stg_green_taxi_quarantine")
     return spark.table(bad)
+
+
+# --- streaming -----------------------------------------------------------------
+
+def _stream_green(spark: SparkSession, data_dir: str, label: str):
+    run = new_run_dir(spark, label)
+    land_all_files(read_trips(spark, data_dir, "green"), f"{run}/landing", "green")
+    return run, monthly_file_stream(spark, f"{run}/landing", "green")
+
+
+def streaming_raw_ingest_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all landed green files into the raw table; the table once drained."""
+    run, stream = _stream_green(spark, data_dir, "stream-raw")
+    stream_jobs.start_raw_ingest(stream, f"{run}/raw", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/raw")
+
+
+def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all landed green files into the daily revenue table; the table."""
+    run, stream = _stream_green(spark, data_dir, "stream-daily")
+    stream_jobs.start_daily_revenue(stream, f"{run}/daily", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/daily")
+
+
+def streaming_monthly_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all landed green files into the per-file reports; the reports."""
+    run, stream = _stream_green(spark, data_dir, "stream-reports")
+    stream_jobs.start_monthly_report_refresh(stream, f"{run}/reports", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/reports").select(
+        "src_year", "src_month", "dropoff_date", "revenue_daily_total_amount")
+
+
+def streaming_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all landed green files through the fourteen checks; the check table."""
+    run, stream = _stream_green(spark, data_dir, "stream-checks")
+    stream_jobs.start_quality_counters(stream, f"{run}/checks", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/checks")
+
+
+def streaming_watermarked_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed green files into days closed by an event-time watermark."""
+    run, stream = _stream_green(spark, data_dir, "stream-watermark")
+    stream_jobs.start_watermarked_daily_revenue(stream, f"{run}/days", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/days").orderBy("dropoff_date")

@@ -64,7 +64,7 @@ def _check_aggregates(flag_col: str) -> list[Column]:
     return aggs
 
 
-def _checks_to_rows(agg: DataFrame, keys: list[str], flag_col: str) -> DataFrame:
+def checks_to_rows(agg: DataFrame, keys: list[str], flag_col: str) -> DataFrame:
     entries = [
         F.struct(F.lit("not_null").alias("check_name"), F.lit(c).alias("column_name"),
                  F.col(f"nn_{c}").alias("failures"))
@@ -89,7 +89,7 @@ def check_report(staged: DataFrame, group_cols: list[str] | None = None,
     """
     keys = list(group_cols or [])
     agg = staged.groupBy(*keys).agg(*_check_aggregates(flag_col))
-    return _checks_to_rows(agg, keys, flag_col)
+    return checks_to_rows(agg, keys, flag_col)
 
 
 def failed_columns(flag_col: str = FLAG_COLUMN) -> Column:

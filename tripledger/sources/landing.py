@@ -143,3 +143,17 @@ SELECT printf('green_tripdata_2021-%02d.parquet', src_month) AS landed_file, src
 FROM green_trips WHERE src_year = 2021 AND src_month BETWEEN 1 AND 3
 GROUP BY src_year, src_month
 """
+
+
+def land_all_files(trips: DataFrame, root: str, color: str = "green", layout: str = "flat",
+                   parallelism: int = 4) -> list[LandedFile]:
+    """Land every monthly file present in ``trips`` (one small aggregate lists them)."""
+    counts = (trips.groupBy("src_year", "src_month").agg(F.count(F.lit(1)).alias("n"))
+              .orderBy("src_year", "src_month").collect())
+    by_year: dict[int, list[int]] = {}
+    for r in counts:
+        by_year.setdefault(r["src_year"], []).append(r["src_month"])
+    landed: list[LandedFile] = []
+    for year, months in sorted(by_year.items()):
+        landed.extend(land_months(trips, root, color, year, months, layout, parallelism))
+    return landed

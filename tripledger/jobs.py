@@ -13,12 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.operators import (
+    approx,
     diagnostics,
+    forecast,
+    graph,
     loadlog,
+    models,
     quality,
     revenue,
     staging,
     timeseries,
+    trim,
     zones,
 )
 from tripledger.plans import elt, etl, marts
@@ -353,3 +358,50 @@ def streaming_watermarked_daily_revenue(spark: SparkSession, data_dir: str) -> D
     run, stream = _stream_green(spark, data_dir, "stream-watermark")
     stream_jobs.start_watermarked_daily_revenue(stream, f"{run}/days", f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/days").orderBy("dropoff_date")
+
+
+# --- estimates, statistics, graph and models ------------------------------------
+
+def approx_distinct_zones_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drop-off day: trips and estimated distinct pickup zones, green."""
+    return approx.approx_distinct_zones_per_day(read_trips(spark, data_dir, "green"))
+
+
+def approx_fare_quantiles_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per green file: approximate p50, p90 and p99 of the charged total."""
+    return approx.approx_fare_quantiles_per_month(read_trips(spark, data_dir, "green"))
+
+
+def approx_heavy_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green pickup zones with at least one percent of all records."""
+    return approx.heavy_pickup_zones(read_trips(spark, data_dir, "green"), 0.01)
+
+
+def sampled_daily_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily green revenue estimated from a 10% Bernoulli sample."""
+    return approx.sampled_daily_revenue_estimate(read_trips(spark, data_dir, "green"), 0.1, 42)
+
+
+def iterative_fare_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per green file: totals trimmed at three standard deviations until stable."""
+    return trim.iterative_fare_outlier_trim(read_trips(spark, data_dir, "green"), 3.0)
+
+
+def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of zones over the green pickup-to-drop-off trip graph."""
+    return graph.zone_flow_pagerank(read_trips(spark, data_dir, "green"), 0.85)
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-week forecast of daily green revenue from the report history."""
+    return forecast.daily_revenue_forecast(read_trips(spark, data_dir, "green"), 28)
+
+
+def tip_given_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tip-or-not model trained on 2021 green records, evaluated on 2022."""
+    return models.tip_classifier(read_trips(spark, data_dir, "green"), 2021, 2022)
+
+
+def fare_amount_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metered-fare model trained on 2021 green records, evaluated on 2022."""
+    return models.fare_regression(read_trips(spark, data_dir, "green"), 2021, 2022)

@@ -42,6 +42,7 @@ PAIRS = [
     (jobs.revenue_outlier_days, timeseries.REVENUE_OUTLIER_DAYS_SQL),
     (jobs.etl_elt_daily_reconciliation, timeseries.ETL_ELT_DAILY_RECONCILIATION_SQL),
     (jobs.approx_heavy_pickup_zones, approx.APPROX_HEAVY_PICKUP_ZONES_SQL),
+    (jobs.approx_distinct_zones_per_day, approx.APPROX_DISTINCT_ZONES_PER_DAY_SQL),
     (jobs.land_monthly_files, landing.LAND_MONTHLY_FILES_SQL),
     (jobs.etl_local_monthly_reports, etl.ETL_MONTHLY_REPORTS_SQL),
     (jobs.etl_three_stage_reports, etl.ETL_MONTHLY_REPORTS_SQL),

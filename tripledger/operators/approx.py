@@ -1,4 +1,4 @@
-"""Cheap estimates for previews over very large loads.
+"""Cheap estimates and bounded-key counts for previews over very large loads.
 
 Sketch-based aggregates (HyperLogLog++ for distinct counts, Greenwald-Khanna
 summaries for quantiles) merge partial sketches across tasks, so their
@@ -14,13 +14,30 @@ from tripledger.functions.dates import day_key
 from tripledger.sources.layouts import layout_for
 
 
-def approx_distinct_zones_per_day(trips: DataFrame, color: str = "green", rsd: float = 0.01) -> DataFrame:
-    """Per drop-off day: exact trips and an HLL++ estimate of distinct pickup zones."""
+def approx_distinct_zones_per_day(trips: DataFrame, color: str = "green", method: str = "exact",
+                                  rsd: float = 0.01) -> DataFrame:
+    """Per drop-off day: exact trips and the number of distinct pickup zones.
+
+    ``method='exact'`` (default) counts distinct zones with a two-level
+    aggregate: records collapse to (day, zone) pairs inside each task, and
+    that key space is small (days times a few hundred zones), so it costs
+    about what a sketch costs and has no error. ``method='sketch'`` uses
+    HyperLogLog++ with relative standard deviation ``rsd``; its error is
+    statistical, not bounded per row (it can miss by 10% at 20 zones).
+    """
     dropoff = layout_for(color).dropoff_col
-    return (trips.where(F.col(dropoff).isNotNull())
-            .groupBy(day_key(dropoff).alias("dropoff_date"))
-            .agg(F.count(F.lit(1)).alias("n_trips"),
-                 F.approx_count_distinct("PULocationID", rsd).cast("double").alias("est_pickup_zones")))
+    t = trips.where(F.col(dropoff).isNotNull())
+    if method == "sketch":
+        return (t.groupBy(day_key(dropoff).alias("dropoff_date"))
+                .agg(F.count(F.lit(1)).alias("n_trips"),
+                     F.approx_count_distinct("PULocationID", rsd).cast("double").alias("est_pickup_zones")))
+    if method != "exact":
+        raise ValueError("method must be 'exact' or 'sketch'")
+    pairs = t.groupBy(day_key(dropoff).alias("dropoff_date"), "PULocationID").agg(
+        F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("dropoff_date").agg(
+        F.sum("n").alias("n_trips"),
+        F.count("PULocationID").cast("double").alias("est_pickup_zones"))
 
 
 def approx_fare_quantiles_per_month(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -82,3 +99,10 @@ SELECT PULocationID AS pickup_location_id, count(*) / (SELECT count(*) FROM gree
 FROM green_trips WHERE PULocationID IS NOT NULL GROUP BY 1
 HAVING count(*) / (SELECT count(*) FROM green_trips) >= 0.01
 """
+
+# Reference SQL (DuckDB): distinct pickup zones per drop-off day (exact).
+APPROX_DISTINCT_ZONES_PER_DAY_SQL = """
+SELECT strftime(lpep_dropoff_datetime, '%Y-%m-%d') AS dropoff_date, count(*) AS n_trips,
+       CAST(count(DISTINCT PULocationID) AS DOUBLE) AS est_pickup_zones
+FROM green_trips WHERE lpep_dropoff_datetime IS NOT NULL GROUP BY 1
+"""

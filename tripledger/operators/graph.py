@@ -2,8 +2,9 @@
 
 Edges are built by one aggregate (pickup zone, drop-off zone) -> trip
 count, so the graph has at most (zones)^2 edges however many trips there
-are. Power iteration then runs as DataFrame joins: each round joins the
-rank vector to the transition edges and sums contributions per target.
+are. Power iteration then runs as DataFrame joins: each round broadcasts the
+rank vector (one row per zone, size-checked once) into the transition
+edges and sums contributions per target.
 Rank mass of zones without outgoing trips is spread evenly over all zones;
 that mass and the round's change are one scalar aggregate per round (the
 only value brought to the driver). Ranks are checkpointed every few rounds
@@ -25,32 +26,37 @@ def zone_flow_edges(trips: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("double").alias("w")))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 500,
-             checkpoint_every: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_iter: int = 500,
+             checkpoint_every: int = 10, max_nodes: int = 1_000_000) -> DataFrame:
     """PageRank of every node of a weighted edge list; ranks sum to 1.
 
     rank(v) = (1 - d)/N + d * (sum_u rank(u) * w(u, v) / out(u) + dangling / N),
-    iterated until the L1 change of a round is below ``tol``.
+    iterated until the L1 change of a round is below ``tol``. The rank vector
+    has one row per node; its size is checked once against ``max_nodes`` and
+    it is then broadcast into each round's join with the edges, so a round
+    shuffles only the per-target partial sums.
     """
     edges = cut_lineage(edges)
     nodes = cut_lineage(edges.select(F.col("src").alias("id"))
                         .union(edges.select(F.col("dst").alias("id"))).distinct())
     n = nodes.count()
+    if n > max_nodes:
+        raise ValueError(f"{n} nodes exceed max_nodes={max_nodes}; raise it to rank this graph")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
     trans = cut_lineage(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
     has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    nodes = cut_lineage(nodes.join(has_out, "id", "left")
+    nodes = cut_lineage(nodes.join(F.broadcast(has_out), "id", "left")
                         .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out")))
     ranks = nodes.select("id", "has_out", F.lit(1.0 / n).alias("rank"))
     dangling = 0.0 if n == 0 else nodes.where(~F.col("has_out")).count() / n
     for i in range(max_iter):
-        contrib = (ranks.select(F.col("id").alias("src"), "rank").join(trans, "src")
+        contrib = (trans.join(F.broadcast(ranks.select(F.col("id").alias("src"), "rank")), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (nodes.join(contrib, "id", "left")
+        new = (nodes.join(F.broadcast(contrib), "id", "left")
                .select("id", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank")))
         new = cut_lineage(new) if (i + 1) % checkpoint_every == 0 else new.cache()
-        stats = (new.alias("n").join(ranks.alias("o"), "id")
+        stats = (new.alias("n").join(F.broadcast(ranks.alias("o")), "id")
                  .agg(F.sum(F.abs(F.col("n.rank") - F.col("o.rank"))).alias("delta"),
                       F.sum(F.when(~F.col("n.has_out"), F.col("n.rank")).otherwise(0.0)).alias("dangling"))
                  .first())

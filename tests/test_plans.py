@@ -47,5 +47,6 @@ def test_checks_scan_the_trips_once(spark, small_dir):
 def test_zone_join_happens_after_aggregation(spark, small_dir):
     text = scan_lines(jobs.revenue_by_pickup_zone_month(spark, small_dir))
     assert "BroadcastHashJoin" in text
-    join_at = text.index("BroadcastHashJoin")
-    assert text.index("HashAggregate") < join_at
+    tree = text.split("\n\n")[0]
+    # The tree prints parents first: the join sits above the aggregate, which sits above the scan.
+    assert tree.index("BroadcastHashJoin") < tree.index("HashAggregate") < tree.index("Scan parquet")

@@ -156,3 +156,22 @@ def test_resume_redoes_only_unfinished_months(spark, green, small_dir, tmp_path)
     assert sorted(r.data_month for r in logged) == [2, 3]
     assert all(r.status == "succeeded" and r.run_id > 3 for r in logged)
     assert not os.path.exists(tmp_path / "out" / "green_tripdata_2021-01_daily_revenue")
+
+
+def test_scan_landed_months_aligns_drifting_files(spark, green, tmp_path):
+    root = str(tmp_path / "drift")
+    jan = select_files(green, 2021, [1])
+    feb = select_files(green, 2021, [2])
+    jan.withColumn("passenger_count", F.col("passenger_count").cast("long")).write.parquet(
+        f"{root}/green_tripdata_2021-01.parquet")
+    feb.select(*reversed(feb.columns)).withColumn("unexpected", F.lit("x")).write.parquet(
+        f"{root}/green_tripdata_2021-02.parquet")
+    from tripledger.sources.layouts import RAW_GREEN_SCHEMA
+    both = landing.scan_landed_months(spark, root, "green", 2021, "1-2", schema=RAW_GREEN_SCHEMA)
+    assert [(f.name, f.dataType) for f in both.schema] == [(f.name, f.dataType) for f in RAW_GREEN_SCHEMA]
+    assert both.count() == jan.count() + feb.count()
+    assert both.where(F.col("passenger_count").isNotNull()).count() == (
+        jan.where(F.col("passenger_count").isNotNull()).count()
+        + feb.where(F.col("passenger_count").isNotNull()).count())
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+        landing.scan_landed_months(spark, root, "green", 2021, "1-3", schema=RAW_GREEN_SCHEMA).count()

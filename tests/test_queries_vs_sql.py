@@ -17,6 +17,7 @@ PAIRS = [
     (jobs.yellow_daily_revenue_report, revenue.YELLOW_DAILY_REVENUE_REPORT_SQL),
     (jobs.daily_revenue_mart, revenue.DAILY_REVENUE_MART_SQL),
     (jobs.daily_revenue_mart_calendar_year, revenue.DAILY_REVENUE_MART_CALENDAR_YEAR_SQL),
+    (jobs.yellow_daily_revenue_mart, revenue.YELLOW_DAILY_REVENUE_MART_SQL),
     (jobs.deduplicated_daily_revenue_mart, revenue.DEDUPLICATED_DAILY_REVENUE_MART_SQL),
     (jobs.staging_null_checks, quality.STAGING_NULL_CHECKS_SQL),
     (jobs.rejected_flag_values, quality.REJECTED_FLAG_VALUES_SQL),

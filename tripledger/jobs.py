@@ -62,6 +62,11 @@ def daily_revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.raw_year_mart(read_trips(spark, data_dir, "green"), 2021, "iso")
 
 
+def yellow_daily_revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow 2021 mart over the ISO week-numbering year, from the yellow layout."""
+    return revenue.raw_year_mart(read_trips(spark, data_dir, "yellow"), 2021, "iso", "yellow")
+
+
 def daily_revenue_mart_calendar_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green 2021 mart over the calendar year."""
     return revenue.raw_year_mart(read_trips(spark, data_dir, "green"), 2021, "gregorian")

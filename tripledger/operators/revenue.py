@@ -197,3 +197,14 @@ WHERE isoyear(lpep_dropoff_datetime) = 2021
 GROUP BY 1
 ORDER BY 1
 """
+
+
+# Reference SQL (DuckDB) for the yellow 2021 mart over the ISO week-numbering year.
+YELLOW_DAILY_REVENUE_MART_SQL = """
+SELECT strftime(tpep_dropoff_datetime, '%Y-%m-%d') AS dropoff_date,
+       round(sum(total_amount), 2) AS revenue_daily_total_amount
+FROM yellow_trips
+WHERE src_year = 2021 AND isoyear(tpep_dropoff_datetime) = 2021
+GROUP BY 1
+ORDER BY 1
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.sources.layouts import STAGED_COLUMNS, layout_for
+from tripledger.sources.layouts import STAGED_COLUMNS, align_to_schema, layout_for
 
 
 def staged_columns(df: DataFrame, color: str = "green") -> list:
@@ -57,3 +57,23 @@ def stage_all_colors(green: DataFrame, yellow: DataFrame) -> DataFrame:
 def dev_limit(staged: DataFrame, target: str = "prod", n: int = 100) -> DataFrame:
     """For the ``dev`` target keep any ``n`` rows; other targets keep all rows."""
     return staged.limit(n) if target == "dev" else staged
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns by ``{old: new}`` and keep all others (one projection)."""
+    return df.withColumnsRenamed(mapping)
+
+
+def union_months(frames: list[DataFrame], schema=None) -> DataFrame:
+    """Combine monthly frames by column name, keeping repeats.
+
+    With ``schema``, every frame is first aligned to it (cast by name, absent
+    columns null, extra columns dropped), so months whose files drift in
+    type or order combine without losing rows. A union is a narrow operation:
+    no shuffle.
+    """
+    parts = [align_to_schema(f, schema) if schema is not None else f for f in frames]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out

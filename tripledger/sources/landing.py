@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripledger.functions.months import MonthRange, parse_month_range
-from tripledger.sources.layouts import layout_for
+from tripledger.operators.staging import union_months
+from tripledger.sources.layouts import align_to_schema, layout_for
 from tripledger.sources.tables import select_files
 
 LAYOUTS = ("flat", "bucket")
@@ -91,25 +92,6 @@ def land_months(trips: DataFrame, root: str, color: str = "green", year: int = 2
         return list(pool.map(write, month_list))
 
 
-def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select ``schema``'s columns by name, cast to its types; absent ones are null.
-
-    Columns outside ``schema`` are dropped. This lets months whose files
-    drift in column order or type (an int64 ``passenger_count`` in one
-    month, double in another) be combined without losing rows.
-    """
-    present = {f.name: f.dataType for f in df.schema.fields}
-    cols = []
-    for f in schema.fields:
-        if f.name not in present:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        elif present[f.name] != f.dataType:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
-
-
 def scan_landed_month(spark: SparkSession, root: str, color: str, year: int, month: int,
                       layout: str = "flat", schema: T.StructType | None = None) -> DataFrame:
     """Read one landed month; a missing file is an error, not an empty result.
@@ -128,12 +110,8 @@ def scan_landed_months(spark: SparkSession, root: str, color: str = "green", yea
                        months: str | MonthRange | list[int] = "1-3", layout: str = "flat",
                        schema: T.StructType | None = None) -> DataFrame:
     """Read the requested landed months as one DataFrame (union by name, repeats kept)."""
-    parts = [scan_landed_month(spark, root, color, year, m, layout, schema)
-             for m in as_month_range(months)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    return union_months([scan_landed_month(spark, root, color, year, m, layout, schema)
+                         for m in as_month_range(months)])
 
 
 # Reference SQL (DuckDB): landed green files 2021-01 to 2021-03 and their records.

@@ -93,14 +93,14 @@ def sampled_daily_revenue_estimate(trips: DataFrame, fraction: float = 0.1, seed
                     F.round(F.sqrt((1 - f) / (f * f) * F.col("ss")), 2).alias("se_revenue")))
 
 
-# Reference SQL (DuckDB): pickup zones with at least one percent of records (exact shares).
+# Equivalent SQL (DuckDB): pickup zones with at least one percent of records (exact shares).
 APPROX_HEAVY_PICKUP_ZONES_SQL = """
 SELECT PULocationID AS pickup_location_id, count(*) / (SELECT count(*) FROM green_trips) AS est_share
 FROM green_trips WHERE PULocationID IS NOT NULL GROUP BY 1
 HAVING count(*) / (SELECT count(*) FROM green_trips) >= 0.01
 """
 
-# Reference SQL (DuckDB): distinct pickup zones per drop-off day (exact).
+# Equivalent SQL (DuckDB): distinct pickup zones per drop-off day (exact).
 APPROX_DISTINCT_ZONES_PER_DAY_SQL = """
 SELECT strftime(lpep_dropoff_datetime, '%Y-%m-%d') AS dropoff_date, count(*) AS n_trips,
        CAST(count(DISTINCT PULocationID) AS DOUBLE) AS est_pickup_zones

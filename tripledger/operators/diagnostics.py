@@ -116,7 +116,7 @@ def raw_rows_per_source_month(trips: DataFrame, color: str = "green") -> DataFra
     )
 
 
-# Reference SQL (DuckDB): leakage per monthly green file.
+# Equivalent SQL (DuckDB): leakage per monthly green file.
 SOURCE_MONTH_LEAKAGE_SQL = """
 WITH t AS (
   SELECT *, make_timestamp(src_year, src_month, 1, 0, 0, 0) AS ms FROM green_trips)
@@ -129,7 +129,7 @@ SELECT src_year, src_month, count(*) AS n_records,
 FROM t GROUP BY 1, 2
 """
 
-# Reference SQL (DuckDB): time anomalies per monthly green file.
+# Equivalent SQL (DuckDB): time anomalies per monthly green file.
 TRIP_TIME_ANOMALIES_SQL = """
 SELECT src_year, src_month,
   count(*) FILTER (WHERE lpep_pickup_datetime IS NULL) AS null_pickup,
@@ -142,7 +142,7 @@ SELECT src_year, src_month,
 FROM green_trips GROUP BY 1, 2
 """
 
-# Reference SQL (DuckDB): total versus charge components per monthly green file.
+# Equivalent SQL (DuckDB): total versus charge components per monthly green file.
 AMOUNT_COMPONENT_MISMATCH_SQL = """
 WITH t AS (
   SELECT src_year, src_month, total_amount - (coalesce(fare_amount, 0) + coalesce(extra, 0)
@@ -156,7 +156,7 @@ SELECT src_year, src_month, count(*) AS n_checked,
 FROM t GROUP BY 1, 2
 """
 
-# Reference SQL (DuckDB): records and distinct records per monthly green file.
+# Equivalent SQL (DuckDB): records and distinct records per monthly green file.
 RAW_ROWS_PER_SOURCE_MONTH_SQL = """
 WITH d AS (SELECT *, count(*) AS c FROM green_trips GROUP BY ALL)
 SELECT src_year, src_month, sum(c)::BIGINT AS n_records, count(*) AS n_distinct,
@@ -165,7 +165,7 @@ SELECT src_year, src_month, sum(c)::BIGINT AS n_records, count(*) AS n_distinct,
 FROM d GROUP BY 1, 2
 """
 
-# Reference SQL (DuckDB): green records delivered more than once.
+# Equivalent SQL (DuckDB): green records delivered more than once.
 EXACT_DUPLICATE_TRIPS_SQL = """
 SELECT *, count(*) AS copies FROM green_trips GROUP BY ALL HAVING count(*) >= 2
 """

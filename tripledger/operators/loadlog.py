@@ -67,7 +67,7 @@ _CLEAN_RUNS_SQL = """
 WITH r AS (SELECT DISTINCT ON (run_id) * REPLACE (lower(trim(color)) AS color) FROM load_runs)
 """
 
-# Reference SQL (DuckDB): keys whose latest attempt did not succeed.
+# Equivalent SQL (DuckDB): keys whose latest attempt did not succeed.
 MONTHS_TO_RELOAD_SQL = _CLEAN_RUNS_SQL + """
 , k AS (
   SELECT deployment, target, color, data_year, data_month,
@@ -80,7 +80,7 @@ SELECT deployment, target, color, data_year, data_month, latest.run_id AS latest
 FROM k WHERE latest.status IS DISTINCT FROM 'succeeded'
 """
 
-# Reference SQL (DuckDB): months appended to the raw table more than once.
+# Equivalent SQL (DuckDB): months appended to the raw table more than once.
 DOUBLE_LOADED_MONTHS_SQL = _CLEAN_RUNS_SQL + """
 SELECT deployment, color, data_year, data_month, count(*) AS successful_loads,
        min(started_at) AS first_load, max(started_at) AS last_load,
@@ -89,7 +89,7 @@ FROM r WHERE target = 'raw_table' AND status = 'succeeded'
 GROUP BY 1, 2, 3, 4 HAVING count(*) >= 2
 """
 
-# Reference SQL (DuckDB): attempts per deployment and target.
+# Equivalent SQL (DuckDB): attempts per deployment and target.
 LOAD_ATTEMPT_SUMMARY_SQL = _CLEAN_RUNS_SQL + """
 SELECT deployment, target, count(*) AS attempts,
        count(*) FILTER (WHERE status = 'succeeded') AS succeeded,

@@ -99,7 +99,7 @@ def failed_columns(flag_col: str = FLAG_COLUMN) -> Column:
     return F.array_sort(F.filter(F.array(*names), lambda x: x.isNotNull()))
 
 
-# Reference SQL (DuckDB): nulls per not-null-checked staged column, green.
+# Equivalent SQL (DuckDB): nulls per not-null-checked staged column, green.
 STAGING_NULL_CHECKS_SQL = """
 SELECT * FROM (
   UNPIVOT (
@@ -120,7 +120,7 @@ SELECT * FROM (
   ON COLUMNS(*) INTO NAME column_name VALUE null_count)
 """
 
-# Reference SQL (DuckDB): rejected store-and-forward flags, green.
+# Equivalent SQL (DuckDB): rejected store-and-forward flags, green.
 REJECTED_FLAG_VALUES_SQL = """
 SELECT store_and_fwd_flag AS value, count(*) AS n_records
 FROM green_trips
@@ -130,7 +130,7 @@ GROUP BY 1
 
 
 def check_report_sql(table: str, pickup: str, dropoff: str, group_cols: str = "") -> str:
-    """Reference SQL (DuckDB) for the fourteen checks over a raw trip table."""
+    """Equivalent SQL (DuckDB) for the fourteen checks over a raw trip table."""
     keys = f"{group_cols}, " if group_cols else ""
     group_by = f"GROUP BY {group_cols}" if group_cols else ""
     raw = {
@@ -155,19 +155,19 @@ def check_report_sql(table: str, pickup: str, dropoff: str, group_cols: str = ""
     return f"SELECT *, failures = 0 AS passed FROM (\n{body}\n)"
 
 
-# Reference SQL (DuckDB): the fourteen checks over all green records.
+# Equivalent SQL (DuckDB): the fourteen checks over all green records.
 STAGING_CHECK_REPORT_SQL = check_report_sql(
     "green_trips", "lpep_pickup_datetime", "lpep_dropoff_datetime")
 
-# Reference SQL (DuckDB): the fourteen checks per monthly green file.
+# Equivalent SQL (DuckDB): the fourteen checks per monthly green file.
 CHECK_REPORT_BY_SOURCE_MONTH_SQL = check_report_sql(
     "green_trips", "lpep_pickup_datetime", "lpep_dropoff_datetime", "src_year, src_month")
 
-# Reference SQL (DuckDB): the fourteen checks over all yellow records.
+# Equivalent SQL (DuckDB): the fourteen checks over all yellow records.
 YELLOW_STAGING_CHECK_REPORT_SQL = check_report_sql(
     "yellow_trips", "tpep_pickup_datetime", "tpep_dropoff_datetime")
 
-# Reference SQL (DuckDB): the checks over the staging table of files 2021-01 to 2021-03.
+# Equivalent SQL (DuckDB): the checks over the staging table of files 2021-01 to 2021-03.
 ELT_STAGING_TESTS_SQL = check_report_sql(
     "(SELECT * FROM green_trips WHERE src_year = 2021 AND src_month BETWEEN 1 AND 3)",
     "lpep_pickup_datetime", "lpep_dropoff_datetime")

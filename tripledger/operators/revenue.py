@@ -118,7 +118,7 @@ def raw_year_mart(trips: DataFrame, year: int = 2021, calendar: str = "iso",
     return daily_revenue_mart(select_files(trips, year), year, calendar, layout_for(color).dropoff_col)
 
 
-# Reference SQL (DuckDB) for the per-file report, green, 2021, months 1-3.
+# Equivalent SQL (DuckDB) for the per-file report, green, 2021, months 1-3.
 DAILY_REVENUE_REPORT_SQL = """
 SELECT strftime(lpep_dropoff_datetime, '%Y-%m-%d') AS dropoff_date,
        CASE WHEN count(total_amount) > 0 THEN format('{:,.2f}', sum(total_amount)) END
@@ -130,7 +130,7 @@ GROUP BY 1
 ORDER BY 1
 """
 
-# Reference SQL (DuckDB) for every file's report.
+# Equivalent SQL (DuckDB) for every file's report.
 MONTHLY_REPORTS_FULL_HISTORY_SQL = """
 SELECT CAST(src_year AS INTEGER) AS src_year, CAST(src_month AS INTEGER) AS src_month,
        strftime(lpep_dropoff_datetime, '%Y-%m-%d') AS dropoff_date,
@@ -141,7 +141,7 @@ WHERE year(lpep_dropoff_datetime) = src_year AND month(lpep_dropoff_datetime) =
 GROUP BY 1, 2, 3
 """
 
-# Reference SQL (DuckDB) for the yellow per-file report, 2021, months 1-12.
+# Equivalent SQL (DuckDB) for the yellow per-file report, 2021, months 1-12.
 YELLOW_DAILY_REVENUE_REPORT_SQL = """
 SELECT printf('yellow_tripdata_2021-%02d_daily_revenue', src_month) AS output_name,
        strftime(tpep_dropoff_datetime, '%Y-%m-%d') AS dropoff_date,
@@ -154,7 +154,7 @@ GROUP BY src_month, 2
 ORDER BY 2
 """
 
-# Reference SQL (DuckDB) for the 2021 mart over the ISO week-numbering year.
+# Equivalent SQL (DuckDB) for the 2021 mart over the ISO week-numbering year.
 DAILY_REVENUE_MART_SQL = """
 SELECT strftime(lpep_dropoff_datetime, '%Y-%m-%d') AS dropoff_date,
        round(sum(total_amount), 2) AS revenue_daily_total_amount
@@ -164,7 +164,7 @@ GROUP BY 1
 ORDER BY 1
 """
 
-# Reference SQL (DuckDB) for the 2021 mart over the calendar year.
+# Equivalent SQL (DuckDB) for the 2021 mart over the calendar year.
 DAILY_REVENUE_MART_CALENDAR_YEAR_SQL = """
 SELECT strftime(lpep_dropoff_datetime, '%Y-%m-%d') AS dropoff_date,
        round(sum(total_amount), 2) AS revenue_daily_total_amount
@@ -188,7 +188,7 @@ def deduplicated_year_mart(trips: DataFrame, year: int = 2021, calendar: str = "
     return daily_revenue_mart(distinct, year, calendar, dropoff)
 
 
-# Reference SQL (DuckDB): the 2021 ISO-year mart over distinct records.
+# Equivalent SQL (DuckDB): the 2021 ISO-year mart over distinct records.
 DEDUPLICATED_DAILY_REVENUE_MART_SQL = """
 SELECT strftime(lpep_dropoff_datetime, '%Y-%m-%d') AS dropoff_date,
        round(sum(total_amount), 2) AS revenue_daily_total_amount
@@ -199,7 +199,7 @@ ORDER BY 1
 """
 
 
-# Reference SQL (DuckDB) for the yellow 2021 mart over the ISO week-numbering year.
+# Equivalent SQL (DuckDB) for the yellow 2021 mart over the ISO week-numbering year.
 YELLOW_DAILY_REVENUE_MART_SQL = """
 SELECT strftime(tpep_dropoff_datetime, '%Y-%m-%d') AS dropoff_date,
        round(sum(total_amount), 2) AS revenue_daily_total_amount

@@ -113,14 +113,14 @@ WITH d AS (
   GROUP BY 1)
 """
 
-# Reference SQL (DuckDB): 2021 mart rolled up to months and a grand total.
+# Equivalent SQL (DuckDB): 2021 mart rolled up to months and a grand total.
 MONTHLY_REVENUE_ROLLUP_SQL = _MART_DAYS_SQL + """
 SELECT substr(dropoff_date, 1, 7) AS dropoff_month, round(sum(revenue), 2) AS revenue,
        count(*) AS n_days, sum(n_trips)::BIGINT AS n_trips
 FROM d GROUP BY ROLLUP (substr(dropoff_date, 1, 7))
 """
 
-# Reference SQL (DuckDB): year-to-date cumulative mart revenue.
+# Equivalent SQL (DuckDB): year-to-date cumulative mart revenue.
 RUNNING_REVENUE_TOTAL_SQL = _MART_DAYS_SQL + """
 SELECT dropoff_date, round(revenue, 2) AS day_revenue,
        round(sum(revenue) OVER (ORDER BY dropoff_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 2)
@@ -128,7 +128,7 @@ SELECT dropoff_date, round(revenue, 2) AS day_revenue,
 FROM d ORDER BY dropoff_date
 """
 
-# Reference SQL (DuckDB): revenue per ISO week of drop-off.
+# Equivalent SQL (DuckDB): revenue per ISO week of drop-off.
 WEEKLY_REVENUE_ISO_SQL = """
 SELECT CAST(isoyear(lpep_dropoff_datetime) AS INTEGER) AS iso_year,
        CAST(weekofyear(lpep_dropoff_datetime) AS INTEGER) AS iso_week,
@@ -137,7 +137,7 @@ SELECT CAST(isoyear(lpep_dropoff_datetime) AS INTEGER) AS iso_year,
 FROM green_trips WHERE lpep_dropoff_datetime IS NOT NULL GROUP BY 1, 2, 3
 """
 
-# Reference SQL (DuckDB): mart days far from their month's median.
+# Equivalent SQL (DuckDB): mart days far from their month's median.
 REVENUE_OUTLIER_DAYS_SQL = _MART_DAYS_SQL + """
 , r AS (SELECT dropoff_date, substr(dropoff_date, 1, 7) AS month, revenue FROM d WHERE revenue IS NOT NULL)
 , m AS (SELECT month, quantile_cont(revenue, 0.5) AS m FROM r GROUP BY 1)
@@ -147,7 +147,7 @@ SELECT dropoff_date, round(revenue, 2) AS revenue, m AS month_median, (revenue -
 FROM x JOIN mad USING (month) WHERE mad > 0 AND dv > 5 * mad
 """
 
-# Reference SQL (DuckDB): per-file report days against mart days, 2021.
+# Equivalent SQL (DuckDB): per-file report days against mart days, 2021.
 ETL_ELT_DAILY_RECONCILIATION_SQL = _MART_DAYS_SQL + """
 , rp AS (
   SELECT strftime(lpep_dropoff_datetime, '%Y-%m-%d') AS dropoff_date, sum(total_amount) AS revenue

@@ -34,7 +34,7 @@ def value_histogram(trips: DataFrame) -> DataFrame:
 def _moments(hist: DataFrame, bounds: DataFrame) -> DataFrame:
     """Per file: count, mean and population stddev of the values within bounds.
 
-    One aggregate of sums shifted by the file's reference value ``shift``
+    One aggregate of sums shifted by the file's centring value ``shift``
     (the previous pass's mean), which keeps the variance free of
     cancellation error.
     """

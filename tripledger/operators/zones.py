@@ -104,7 +104,7 @@ def multi_color_daily_revenue(trips_by_color: dict[str, DataFrame], year: int =
     return out
 
 
-# Reference SQL (DuckDB): revenue per pickup zone and file, with names.
+# Equivalent SQL (DuckDB): revenue per pickup zone and file, with names.
 REVENUE_BY_PICKUP_ZONE_MONTH_SQL = """
 SELECT t.src_year, t.src_month, t.PULocationID AS pickup_location_id, z.Borough AS borough,
        z.Zone AS zone, t.n_trips, t.revenue
@@ -113,7 +113,7 @@ FROM (SELECT src_year, src_month, PULocationID, count(*) AS n_trips, sum(total_a
 LEFT JOIN taxi_zones z ON z.LocationID = t.PULocationID
 """
 
-# Reference SQL (DuckDB): revenue per day and pickup borough, per-file rule.
+# Equivalent SQL (DuckDB): revenue per day and pickup borough, per-file rule.
 DAILY_REVENUE_BY_BOROUGH_SQL = """
 SELECT strftime(t.lpep_dropoff_datetime, '%Y-%m-%d') AS dropoff_date,
        coalesce(z.Borough, 'Unknown') AS borough, count(*) AS n_trips,
@@ -123,7 +123,7 @@ WHERE year(t.lpep_dropoff_datetime) = t.src_year AND month(t.lpep_dropoff_dateti
 GROUP BY 1, 2
 """
 
-# Reference SQL (DuckDB): top five pickup zones per file, ties kept.
+# Equivalent SQL (DuckDB): top five pickup zones per file, ties kept.
 TOP_PICKUP_ZONES_BY_REVENUE_SQL = """
 SELECT * FROM (
   SELECT src_year, src_month, PULocationID AS pickup_location_id,
@@ -135,7 +135,7 @@ SELECT * FROM (
 WHERE rank <= 5
 """
 
-# Reference SQL (DuckDB): zone ids missing from the lookup.
+# Equivalent SQL (DuckDB): zone ids missing from the lookup.
 UNKNOWN_LOCATION_IDS_SQL = """
 WITH ids AS (
   SELECT 'green' AS color, 'pickup' AS role, PULocationID AS location_id FROM green_trips
@@ -147,7 +147,7 @@ WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT LocationID FROM tax
 GROUP BY 1, 2, 3
 """
 
-# Reference SQL (DuckDB): green and yellow revenue per day, per-file rule, 2021.
+# Equivalent SQL (DuckDB): green and yellow revenue per day, per-file rule, 2021.
 MULTI_COLOR_DAILY_REVENUE_SQL = """
 SELECT 'green' AS color, strftime(lpep_dropoff_datetime, '%Y-%m-%d') AS dropoff_date,
        count(*) AS n_trips, round(sum(total_amount), 2) AS revenue

@@ -90,12 +90,12 @@ def elt_full_run(spark: SparkSession, trips: DataFrame, color: str = "green", ye
     return EltResult(raw, stg, mart, staging_checks(spark, stg))
 
 
-# Reference SQL (DuckDB): the raw table after loading green 2021-01 to 2021-03.
+# Equivalent SQL (DuckDB): the raw table after loading green 2021-01 to 2021-03.
 ELT_RAW_LOAD_SQL = """
 SELECT * FROM green_trips WHERE src_year = 2021 AND src_month BETWEEN 1 AND 3
 """
 
-# Reference SQL (DuckDB): the staging table over that raw load.
+# Equivalent SQL (DuckDB): the staging table over that raw load.
 ELT_STAGING_BUILD_SQL = """
 SELECT VendorID AS vendor_id, lpep_pickup_datetime AS pickup_datetime,
        lpep_dropoff_datetime AS dropoff_datetime, passenger_count, trip_distance,
@@ -105,7 +105,7 @@ SELECT VendorID AS vendor_id, lpep_pickup_datetime AS pickup_datetime,
 FROM green_trips WHERE src_year = 2021 AND src_month BETWEEN 1 AND 3
 """
 
-# Reference SQL (DuckDB): the ISO-year 2021 mart over staging of that raw load.
+# Equivalent SQL (DuckDB): the ISO-year 2021 mart over staging of that raw load.
 ELT_MART_BUILD_SQL = """
 SELECT strftime(lpep_dropoff_datetime, '%Y-%m-%d') AS dropoff_date,
        round(sum(total_amount), 2) AS revenue_daily_total_amount

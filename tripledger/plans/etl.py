@@ -85,7 +85,7 @@ def read_reports(spark: SparkSession, folders: dict[int, str], color: str, year:
 
 
 
-# Reference SQL (DuckDB): the written report folders of green 2021-01 to 2021-03.
+# Equivalent SQL (DuckDB): the written report folders of green 2021-01 to 2021-03.
 ETL_MONTHLY_REPORTS_SQL = """
 SELECT printf('green_tripdata_2021-%02d_daily_revenue', src_month) AS output_name,
        strftime(lpep_dropoff_datetime, '%Y-%m-%d') AS dropoff_date,
@@ -98,7 +98,7 @@ GROUP BY src_month, 2
 ORDER BY 2
 """
 
-# Reference SQL (DuckDB): the per-month report tables of green 2021-01 to 2021-03.
+# Equivalent SQL (DuckDB): the per-month report tables of green 2021-01 to 2021-03.
 ETL_MONTHLY_TABLES_SQL = """
 SELECT printf('green_2021_%d_daily_revenue', src_month) AS table_name,
        strftime(lpep_dropoff_datetime, '%Y-%m-%d') AS dropoff_date,

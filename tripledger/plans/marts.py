@@ -114,7 +114,7 @@ def quarantine_bad_rows(staged: DataFrame, staging_table: str = "stg.stg_green_t
     return staging_table, quarantine_table
 
 
-# Reference SQL (DuckDB): staged green rows that fail a check, with the failed columns.
+# Equivalent SQL (DuckDB): staged green rows that fail a check, with the failed columns.
 QUARANTINE_BAD_TRIPS_SQL = """
 SELECT * FROM (
   SELECT VendorID AS vendor_id, lpep_pickup_datetime AS pickup_datetime,

@@ -114,7 +114,7 @@ def scan_landed_months(spark: SparkSession, root: str, color: str = "green", yea
                          for m in as_month_range(months)])
 
 
-# Reference SQL (DuckDB): landed green files 2021-01 to 2021-03 and their records.
+# Equivalent SQL (DuckDB): landed green files 2021-01 to 2021-03 and their records.
 LAND_MONTHLY_FILES_SQL = """
 SELECT printf('green_tripdata_2021-%02d.parquet', src_month) AS landed_file, src_year, src_month,
        count(*) AS n_records

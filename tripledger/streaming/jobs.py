@@ -156,7 +156,7 @@ def start_watermarked_daily_revenue(stream: DataFrame, table_path: str, checkpoi
     return _trigger(writer, available_now, interval).start()
 
 
-# Reference SQL (DuckDB): the daily revenue table once every record has arrived.
+# Equivalent SQL (DuckDB): the daily revenue table once every record has arrived.
 STREAMING_DAILY_REVENUE_SQL = """
 SELECT strftime(lpep_dropoff_datetime, '%Y-%m-%d') AS dropoff_date,
        round(sum(total_amount), 2) AS revenue, count(*) AS n_trips

@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as DuckDB running that SQL."""
+"""Every job with equivalent SQL gives the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 

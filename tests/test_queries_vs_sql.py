@@ -6,7 +6,16 @@ import pytest
 
 from tests.conftest import duck_for, normalized
 from tripledger import jobs
-from tripledger.operators import approx, diagnostics, loadlog, quality, revenue, timeseries, zones
+from tripledger.operators import (
+    approx,
+    diagnostics,
+    loadlog,
+    quality,
+    revenue,
+    staging,
+    timeseries,
+    zones,
+)
 from tripledger.plans import elt, etl, marts
 from tripledger.sources import landing
 from tripledger.streaming import jobs as stream_jobs
@@ -19,6 +28,7 @@ PAIRS = [
     (jobs.daily_revenue_mart_calendar_year, revenue.DAILY_REVENUE_MART_CALENDAR_YEAR_SQL),
     (jobs.yellow_daily_revenue_mart, revenue.YELLOW_DAILY_REVENUE_MART_SQL),
     (jobs.deduplicated_daily_revenue_mart, revenue.DEDUPLICATED_DAILY_REVENUE_MART_SQL),
+    (jobs.staged_trips_all_colors, staging.STAGED_TRIPS_ALL_COLORS_SQL),
     (jobs.staging_null_checks, quality.STAGING_NULL_CHECKS_SQL),
     (jobs.rejected_flag_values, quality.REJECTED_FLAG_VALUES_SQL),
     (jobs.staging_check_report, quality.STAGING_CHECK_REPORT_SQL),

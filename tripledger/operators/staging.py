@@ -77,3 +77,21 @@ def union_months(frames: list[DataFrame], schema=None) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out
+
+
+# Equivalent SQL (DuckDB): green and yellow records staged into one table.
+STAGED_TRIPS_ALL_COLORS_SQL = """
+SELECT 'green' AS color, VendorID AS vendor_id, lpep_pickup_datetime AS pickup_datetime,
+       lpep_dropoff_datetime AS dropoff_datetime, passenger_count, trip_distance,
+       RatecodeID AS rate_code_id, store_and_fwd_flag, PULocationID AS pickup_location_id,
+       DOLocationID AS dropoff_location_id, payment_type, fare_amount, extra, mta_tax, tip_amount,
+       tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, trip_type,
+       src_year, src_month
+FROM green_trips
+UNION ALL
+SELECT 'yellow', VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
+       RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, CAST(payment_type AS DOUBLE),
+       fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
+       congestion_surcharge, CAST(NULL AS DOUBLE), src_year, src_month
+FROM yellow_trips
+"""

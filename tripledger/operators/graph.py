@@ -2,13 +2,20 @@
 
 Edges are built by one aggregate (pickup zone, drop-off zone) -> trip
 count, so the graph has at most (zones)^2 edges however many trips there
-are. Power iteration then runs as DataFrame joins: each round broadcasts the
-rank vector (one row per zone, size-checked once) into the transition
-edges and sums contributions per target.
-Rank mass of zones without outgoing trips is spread evenly over all zones;
-that mass and the round's change are one scalar aggregate per round (the
-only value brought to the driver). Ranks are checkpointed every few rounds
-so the plan, and the recomputation after a lost executor, stay short.
+are. Power iteration then runs as DataFrame joins and aggregates only.
+
+Rank mass of zones without outgoing trips ("dangling" zones) must be spread
+evenly over all zones. Instead of summing it on the driver each round, the
+graph gets one virtual node: every dangling zone links to it, and it links
+to every zone with weight 1/N. One round then is a single join of the rank
+vector with the edge table and a sum per target, with
+
+    rank(v) = (1 - d)/N + d * sum_u rank(u) * w(u, v) / out(u) + z / N
+    z       = d * sum of the ranks of dangling zones (the virtual node's mass)
+
+whose fixed point is the usual PageRank with dangling mass spread evenly.
+Rounds chain lazily in blocks; each block is checkpointed to the shared
+folder and the change over the block decides convergence.
 """
 
 from __future__ import annotations
@@ -26,46 +33,54 @@ def zone_flow_edges(trips: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("double").alias("w")))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_iter: int = 500,
-             checkpoint_every: int = 10, max_nodes: int = 1_000_000) -> DataFrame:
+def _node(id_col, virtual: bool):
+    return F.struct(id_col.alias("id"), F.lit(virtual).alias("virtual"))
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_iter: int = 1000,
+             block: int = 10) -> DataFrame:
     """PageRank of every node of a weighted edge list; ranks sum to 1.
 
-    rank(v) = (1 - d)/N + d * (sum_u rank(u) * w(u, v) / out(u) + dangling / N),
-    iterated until the L1 change of a round is below ``tol``. The rank vector
-    has one row per node; its size is checked once against ``max_nodes`` and
-    it is then broadcast into each round's join with the edges, so a round
-    shuffles only the per-target partial sums.
+    Iterates until the L1 change over a block of ``block`` rounds is below
+    ``tol`` (so the last round changed less than that).
     """
     edges = cut_lineage(edges)
-    nodes = cut_lineage(edges.select(F.col("src").alias("id"))
-                        .union(edges.select(F.col("dst").alias("id"))).distinct())
-    n = nodes.count()
-    if n > max_nodes:
-        raise ValueError(f"{n} nodes exceed max_nodes={max_nodes}; raise it to rank this graph")
+    ids = cut_lineage(edges.select(F.col("src").alias("id"))
+                      .union(edges.select(F.col("dst").alias("id"))).distinct())
+    n = ids.count()
+    if n == 0:
+        return ids.select(F.col("id").alias("location_id"), F.lit(0.0).alias("pagerank"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    trans = cut_lineage(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
-    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    nodes = cut_lineage(nodes.join(F.broadcast(has_out), "id", "left")
-                        .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    ranks = nodes.select("id", "has_out", F.lit(1.0 / n).alias("rank"))
-    dangling = 0.0 if n == 0 else nodes.where(~F.col("has_out")).count() / n
-    for i in range(max_iter):
-        contrib = (trans.join(F.broadcast(ranks.select(F.col("id").alias("src"), "rank")), "src")
-                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = (nodes.join(F.broadcast(contrib), "id", "left")
-               .select("id", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        new = cut_lineage(new) if (i + 1) % checkpoint_every == 0 else new.cache()
-        stats = (new.alias("n").join(F.broadcast(ranks.alias("o")), "id")
-                 .agg(F.sum(F.abs(F.col("n.rank") - F.col("o.rank"))).alias("delta"),
-                      F.sum(F.when(~F.col("n.has_out"), F.col("n.rank")).otherwise(0.0)).alias("dangling"))
-                 .first())
-        ranks.unpersist()
-        ranks = new
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tol:
+    real = (edges.join(out_w, "src")
+            .select(_node(F.col("src"), False).alias("u"), _node(F.col("dst"), False).alias("v"),
+                    (F.lit(damping) * F.col("w") / F.col("out")).alias("p")))
+    dangling = (ids.join(out_w, ids.id == out_w.src, "left_anti")
+                .select(_node(F.col("id"), False).alias("u"), _node(F.lit(None).cast("long"), True).alias("v"),
+                        F.lit(damping).alias("p")))
+    spread = ids.select(_node(F.lit(None).cast("long"), True).alias("u"), _node(F.col("id"), False).alias("v"),
+                        F.lit(1.0 / n).alias("p"))
+    trans = cut_lineage(real.unionByName(dangling).unionByName(spread))
+    base = F.lit((1.0 - damping) / n)
+
+    def step(ranks: DataFrame) -> DataFrame:
+        summed = (ranks.join(trans, "u").groupBy("v").agg(F.sum(F.col("r") * F.col("p")).alias("c")))
+        return summed.select(F.col("v").alias("u"),
+                             F.when(F.col("v.virtual"), F.col("c")).otherwise(base + F.col("c")).alias("r"))
+
+    ranks = cut_lineage(ids.select(_node(F.col("id"), False).alias("u"), F.lit(1.0 / n).alias("r")))
+    for _ in range(0, max_iter, block):
+        nxt = ranks
+        for _ in range(block):
+            nxt = step(nxt)
+        nxt = cut_lineage(nxt)
+        delta = (nxt.alias("a").join(ranks.alias("b"), "u", "full_outer")
+                 .agg(F.sum(F.abs(F.coalesce("a.r", F.lit(0.0)) - F.coalesce("b.r", F.lit(0.0)))))
+                 .first()[0])
+        ranks = nxt
+        if delta < tol:
             break
-    return ranks.select(F.col("id").alias("location_id"), F.col("rank").alias("pagerank"))
+    return ranks.where(~F.col("u.virtual")).select(F.col("u.id").alias("location_id"),
+                                                   F.col("r").alias("pagerank"))
 
 
 def zone_flow_pagerank(trips: DataFrame, damping: float = 0.85) -> DataFrame:

@@ -175,3 +175,23 @@ def test_scan_landed_months_aligns_drifting_files(spark, green, tmp_path):
         + feb.where(F.col("passenger_count").isNotNull()).count())
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         landing.scan_landed_months(spark, root, "green", 2021, "1-3", schema=RAW_GREEN_SCHEMA).count()
+
+
+def test_dev_sample_is_one_choice_seen_by_mart_and_checks(spark, green):
+    from collections import Counter
+
+    from tripledger.operators.quality import check_report
+    from tripledger.operators.revenue import daily_revenue_mart
+
+    table, path = _fresh_raw(spark, "t-dev")
+    database_at(spark, "stg", new_run_dir(spark, "t-dev-db"))
+    raw = elt.load_raw(green, "green", 2021, "1-3", table, path)
+    stg = elt.build_staging(spark, raw, "dev")
+    sample = spark.table(stg).collect()
+    assert len(sample) == min(100, spark.table(raw).count())
+    staged = Counter(staging.stage_trips(spark.table(raw)).collect())
+    assert all(staged[r] >= c for r, c in Counter(sample).items())
+    sample_df = spark.createDataFrame(sample, spark.table(stg).schema)
+    mart = elt.build_mart(spark, stg, 2021, table="fct.dev_mart_check")
+    assert normalized(spark.table(mart).collect()) == normalized(daily_revenue_mart(sample_df).collect())
+    assert normalized(elt.staging_checks(spark, stg).collect()) == normalized(check_report(sample_df).collect())

@@ -105,3 +105,17 @@ def test_forecast_covers_the_horizon(green):
     rows = daily_revenue_forecast(green, 14).collect()
     assert len(rows) == 14
     assert all(r.lower_95 <= r.forecast_revenue <= r.upper_95 for r in rows)
+
+
+def test_forecast_backtest_beats_recent_mean(green):
+    from tripledger.operators.forecast import revenue_history
+
+    history = {r.day.isoformat(): r.revenue for r in revenue_history(green).collect()}
+    rows = [r for r in daily_revenue_forecast(green, 28, history_end="2022-11-30").collect()
+            if r.dropoff_date in history]
+    actual = np.array([history[r.dropoff_date] for r in rows])
+    model_mae = np.abs(actual - np.array([r.forecast_revenue for r in rows])).mean()
+    recent = np.array([v for k, v in history.items() if "2022-11-03" <= k <= "2022-11-30"])
+    assert model_mae <= 1.1 * np.abs(actual - recent.mean()).mean()
+    covered = np.mean([r.lower_95 <= history[r.dropoff_date] <= r.upper_95 for r in rows])
+    assert covered >= 0.8

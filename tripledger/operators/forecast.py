@@ -34,13 +34,17 @@ def _calendar_features(df: DataFrame, origin) -> DataFrame:
                      (F.month("day") - 1).cast("double").alias("moy"))
 
 
-def daily_revenue_forecast(trips: DataFrame, horizon_days: int = 28, color: str = "green") -> DataFrame:
+def daily_revenue_forecast(trips: DataFrame, horizon_days: int = 28, color: str = "green",
+                           history_end: str | None = None) -> DataFrame:
     """Forecast revenue for the ``horizon_days`` days after the history's last day.
 
     Columns: dropoff_date, forecast_revenue, lower_95, upper_95 (the band is
     the forecast plus or minus 1.96 training residual standard deviations).
+    ``history_end`` ('yyyy-MM-dd') cuts the history for back-testing.
     """
     history = revenue_history(trips, color)
+    if history_end is not None:
+        history = history.where(F.col("day") <= F.lit(history_end).cast("date"))
     span = history.agg(F.min("day").alias("first"), F.max("day").alias("last"))
     origin = F.lit(span.first()["first"])
     train = _calendar_features(history, origin)

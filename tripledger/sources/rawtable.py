@@ -85,19 +85,23 @@ def merge_distinct_into_raw_table(trips: DataFrame, table: str, year: int, month
                                   path: str | None = None) -> None:
     """Insert only records (all columns, null equal to null) not already stored.
 
-    The incoming months are reduced to distinct records (copies merged inside
-    each task before the shuffle), then anti-joined with the stored rows of
-    the same months only: equal records share their file columns, so other
-    months' partitions are never read. The new rows are materialized before
-    the append so the table is never read and written by one job.
+    The incoming months and the stored rows of the same months (equal
+    records share their file columns, so other months' partitions are never
+    read) are tagged and grouped once on every column: one shuffle finds the
+    distinct incoming records that have no stored copy. Grouping treats null
+    as equal to null, and copies merge inside each task before the shuffle.
+    The new rows are materialized before the append so the table is never
+    read and written by one job.
     """
     spark = trips.sparkSession
-    batch = select_files(trips, year, months).distinct()
+    batch = select_files(trips, year, months)
     if not table_exists(spark, table):
-        create_raw_table(batch, table, path)
+        create_raw_table(batch.distinct(), table, path)
         return
-    stored = select_files(spark.table(table), year, months)
     cols = batch.columns
-    cond = [batch[c].eqNullSafe(stored[c]) for c in cols]
-    new_rows = cut_lineage(batch.join(stored, cond, "left_anti"))
-    _ordered_for(new_rows, spark, table).write.insertInto(table)
+    stored = select_files(spark.table(table), year, months).select(*cols)
+    tagged = (batch.withColumn("_stored", F.lit(False))
+              .unionByName(stored.withColumn("_stored", F.lit(True))))
+    new_rows = (tagged.groupBy(*cols).agg(F.max("_stored").alias("_seen"))
+                .where(~F.col("_seen")).select(*cols))
+    _ordered_for(cut_lineage(new_rows), spark, table).write.insertInto(table)

@@ -6,8 +6,8 @@ the mean; passes repeat until one removes nothing. The values that survive
 are always a contiguous range of the sorted values, so a pass only needs
 each file's current ``[lo, hi]`` bounds and a histogram of distinct values
 with their counts. The histogram is built once by Spark (amounts are mostly
-whole cents, so it is far smaller than the records) and checkpointed; each
-pass is two aggregates over it. Between passes only the per-file bounds and
+whole cents, so it is far smaller than the records), hash-partitioned by
+file and checkpointed; each pass is two shuffle-free aggregates over it. Between passes only the per-file bounds and
 moments (one small row per monthly file, like the running sum of a power
 iteration) pass through the driver, and files that stopped changing leave
 the next passes.
@@ -52,7 +52,8 @@ def _moments(hist: DataFrame, bounds: DataFrame) -> DataFrame:
 def iterative_fare_outlier_trim(trips: DataFrame, k: float = 3.0, max_passes: int = 10_000) -> DataFrame:
     """Per file: passes that removed values, kept and removed counts, final mean and stddev."""
     spark = trips.sparkSession
-    hist = cut_lineage(value_histogram(trips))
+    # Partitioned by file, so every later per-file aggregate runs without a shuffle.
+    hist = cut_lineage(value_histogram(trips).repartition(*FILE_KEYS))
     start = hist.groupBy(*FILE_KEYS).agg(
         F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("c").alias("total"),
         (F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias("shift")).collect()

@@ -15,7 +15,8 @@ vector with the edge table and a sum per target, with
 
 whose fixed point is the usual PageRank with dangling mass spread evenly.
 Rounds chain lazily in blocks; each block is checkpointed to the shared
-folder and the change over the block decides convergence.
+folder and the change over the block decides convergence. The virtual node
+takes the id one above the largest zone id, so node keys stay plain longs.
 """
 
 from __future__ import annotations
@@ -33,41 +34,41 @@ def zone_flow_edges(trips: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("double").alias("w")))
 
 
-def _node(id_col, virtual: bool):
-    return F.struct(id_col.alias("id"), F.lit(virtual).alias("virtual"))
-
-
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_iter: int = 1000,
-             block: int = 10) -> DataFrame:
+             block: int = 10, edges_per_partition: int = 1_000_000) -> DataFrame:
     """PageRank of every node of a weighted edge list; ranks sum to 1.
 
     Iterates until the L1 change over a block of ``block`` rounds is below
-    ``tol`` (so the last round changed less than that).
+    ``tol`` (so the last round changed less than that). The virtual node's
+    id is one more than the largest node id, so it cannot collide with a
+    real node. The edge table is hash-partitioned by source into a number of
+    partitions sized from the edge count (at least two).
     """
     edges = cut_lineage(edges)
     ids = cut_lineage(edges.select(F.col("src").alias("id"))
                       .union(edges.select(F.col("dst").alias("id"))).distinct())
-    n = ids.count()
+    stats = ids.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("top")).first()
+    n = stats["n"]
     if n == 0:
         return ids.select(F.col("id").alias("location_id"), F.lit(0.0).alias("pagerank"))
+    z = F.lit(stats["top"] + 1).cast("long")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    real = (edges.join(out_w, "src")
-            .select(_node(F.col("src"), False).alias("u"), _node(F.col("dst"), False).alias("v"),
-                    (F.lit(damping) * F.col("w") / F.col("out")).alias("p")))
+    real = edges.join(out_w, "src").select(F.col("src").alias("u"), F.col("dst").alias("v"),
+                                           (F.lit(damping) * F.col("w") / F.col("out")).alias("p"))
     dangling = (ids.join(out_w, ids.id == out_w.src, "left_anti")
-                .select(_node(F.col("id"), False).alias("u"), _node(F.lit(None).cast("long"), True).alias("v"),
-                        F.lit(damping).alias("p")))
-    spread = ids.select(_node(F.lit(None).cast("long"), True).alias("u"), _node(F.col("id"), False).alias("v"),
-                        F.lit(1.0 / n).alias("p"))
+                .select(F.col("id").alias("u"), z.alias("v"), F.lit(damping).alias("p")))
+    spread = ids.select(z.alias("u"), F.col("id").alias("v"), F.lit(1.0 / n).alias("p"))
     trans = cut_lineage(real.unionByName(dangling).unionByName(spread))
+    parts = max(2, -(-trans.count() // edges_per_partition))
+    trans = cut_lineage(trans.repartition(parts, "u"))
     base = F.lit((1.0 - damping) / n)
 
     def step(ranks: DataFrame) -> DataFrame:
         summed = (ranks.join(trans, "u").groupBy("v").agg(F.sum(F.col("r") * F.col("p")).alias("c")))
         return summed.select(F.col("v").alias("u"),
-                             F.when(F.col("v.virtual"), F.col("c")).otherwise(base + F.col("c")).alias("r"))
+                             F.when(F.col("v") == z, F.col("c")).otherwise(base + F.col("c")).alias("r"))
 
-    ranks = cut_lineage(ids.select(_node(F.col("id"), False).alias("u"), F.lit(1.0 / n).alias("r")))
+    ranks = cut_lineage(ids.select(F.col("id").alias("u"), F.lit(1.0 / n).alias("r")))
     for _ in range(0, max_iter, block):
         nxt = ranks
         for _ in range(block):
@@ -79,8 +80,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_it
         ranks = nxt
         if delta < tol:
             break
-    return ranks.where(~F.col("u.virtual")).select(F.col("u.id").alias("location_id"),
-                                                   F.col("r").alias("pagerank"))
+    return ranks.where(F.col("u") != z).select(F.col("u").alias("location_id"), F.col("r").alias("pagerank"))
 
 
 def zone_flow_pagerank(trips: DataFrame, damping: float = 0.85) -> DataFrame:

@@ -65,6 +65,7 @@ def _check_aggregates(flag_col: str) -> list[Column]:
 
 
 def checks_to_rows(agg: DataFrame, keys: list[str], flag_col: str) -> DataFrame:
+    """Turn one row of check aggregates (``nn_<column>``, ``av_flag``) into 14 report rows."""
     entries = [
         F.struct(F.lit("not_null").alias("check_name"), F.lit(c).alias("column_name"),
                  F.col(f"nn_{c}").alias("failures"))

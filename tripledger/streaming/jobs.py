@@ -57,7 +57,7 @@ def start_raw_ingest(stream: DataFrame, table_path: str, checkpoint: str,
 
 
 def daily_revenue_state(stream: DataFrame, color: str = "green") -> DataFrame:
-    """Running revenue (rounded) and trips per drop-off day, any file, any lateness."""
+    """Running revenue sum (unrounded) and trips per drop-off day, any file, any lateness."""
     dropoff = layout_for(color).dropoff_col
     return (stream.where(F.col(dropoff).isNotNull())
             .groupBy(day_key(dropoff).alias("dropoff_date"))

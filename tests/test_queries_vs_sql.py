@@ -39,6 +39,7 @@ PAIRS = [
     (jobs.amount_component_mismatch, diagnostics.AMOUNT_COMPONENT_MISMATCH_SQL),
     (jobs.raw_rows_per_source_month, diagnostics.RAW_ROWS_PER_SOURCE_MONTH_SQL),
     (jobs.exact_duplicate_trips, diagnostics.EXACT_DUPLICATE_TRIPS_SQL),
+    (jobs.revenue_by_payment_type_month, diagnostics.REVENUE_BY_PAYMENT_TYPE_MONTH_SQL),
     (jobs.unknown_location_ids, zones.UNKNOWN_LOCATION_IDS_SQL),
     (jobs.revenue_by_pickup_zone_month, zones.REVENUE_BY_PICKUP_ZONE_MONTH_SQL),
     (jobs.daily_revenue_by_borough, zones.DAILY_REVENUE_BY_BOROUGH_SQL),

@@ -128,6 +128,11 @@ def raw_rows_per_source_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.raw_rows_per_source_month(read_trips(spark, data_dir, "green"))
 
 
+def revenue_by_payment_type_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per green file and payment type: trips, revenue and tips."""
+    return diagnostics.revenue_by_payment_type_month(read_trips(spark, data_dir, "green"))
+
+
 def exact_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green records delivered more than once, with their number of copies."""
     return diagnostics.exact_duplicate_trips(read_trips(spark, data_dir, "green"))

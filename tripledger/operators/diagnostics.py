@@ -169,3 +169,24 @@ FROM d GROUP BY 1, 2
 EXACT_DUPLICATE_TRIPS_SQL = """
 SELECT *, count(*) AS copies FROM green_trips GROUP BY ALL HAVING count(*) >= 2
 """
+
+
+def revenue_by_payment_type_month(trips: DataFrame) -> DataFrame:
+    """Per file and payment type (null kept as its own group): trips, revenue and tips.
+
+    Revenue and tips are unrounded sums (nulls skipped, null if only nulls);
+    one aggregate, combined inside each task before the shuffle.
+    """
+    return trips.groupBy(*FILE_KEYS, "payment_type").agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.sum("tip_amount").alias("tips"),
+    )
+
+
+# Equivalent SQL (DuckDB): trips, revenue and tips per payment type and monthly green file.
+REVENUE_BY_PAYMENT_TYPE_MONTH_SQL = """
+SELECT src_year, src_month, payment_type, count(*) AS n_trips, sum(total_amount) AS revenue,
+       sum(tip_amount) AS tips
+FROM green_trips GROUP BY 1, 2, 3
+"""

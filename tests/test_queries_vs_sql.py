@@ -80,3 +80,26 @@ def test_job_matches_sql(spark, data_root, folder, job, sql):
     expected = duck_for(path).execute(sql)
     assert got.columns == [d[0] for d in expected.description]
     assert normalized(got.collect()) == normalized(expected.fetchall())
+
+
+ZONE_SENSITIVE = [
+    (jobs.daily_revenue_report, revenue.DAILY_REVENUE_REPORT_SQL),
+    (jobs.daily_revenue_mart, revenue.DAILY_REVENUE_MART_SQL),
+    (jobs.daily_revenue_mart_calendar_year, revenue.DAILY_REVENUE_MART_CALENDAR_YEAR_SQL),
+    (jobs.weekly_revenue_iso, timeseries.WEEKLY_REVENUE_ISO_SQL),
+    (jobs.source_month_leakage, diagnostics.SOURCE_MONTH_LEAKAGE_SQL),
+    (jobs.trip_time_anomalies, diagnostics.TRIP_TIME_ANOMALIES_SQL),
+    (jobs.monthly_revenue_rollup, timeseries.MONTHLY_REVENUE_ROLLUP_SQL),
+]
+
+
+@pytest.mark.parametrize("job, sql", ZONE_SENSITIVE, ids=[j.__name__ for j, _ in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_session_time_zone(spark, data_root, job, sql):
+    path = f"{data_root}/sf0.001"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = job(spark, path).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert normalized(got) == normalized(duck_for(path).execute(sql).fetchall())

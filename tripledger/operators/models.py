@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.functions.dates import wall_clock_instant
 from tripledger.sources.layouts import layout_for
 
 
@@ -27,14 +28,14 @@ def trip_features(trips: DataFrame, color: str = "green") -> DataFrame:
     """
     layout = layout_for(color)
     pick, drop = F.col(layout.pickup_col), F.col(layout.dropoff_col)
-    secs = F.unix_micros(drop.cast("timestamp")) - F.unix_micros(pick.cast("timestamp"))
+    secs = F.unix_seconds(wall_clock_instant(drop)) - F.unix_seconds(wall_clock_instant(pick))
 
     def code(c):
         return F.coalesce(F.col(c).cast("long").cast("string"), F.lit("missing"))
 
     return trips.select(
         "*",
-        (secs / 60e6).alias("duration_min"),
+        (secs / 60.0).alias("duration_min"),
         F.hour(pick).alias("pickup_hour"),
         code("payment_type").alias("payment_code"),
         code("RatecodeID").alias("rate_code"),

@@ -94,7 +94,11 @@ def filter_report_year(df: DataFrame, ts_col: str, year: int, calendar: str = "i
     else:
         raise ValueError(f"calendar must be 'iso' or 'gregorian', not {calendar!r}")
     c = F.col(ts_col)
-    return df.where((c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz")))
+    # Text cast straight to TIMESTAMP_NTZ: a datetime literal would pass through
+    # a zoned timestamp and move with the session time zone.
+    lo_lit = F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
+    hi_lit = F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")
+    return df.where((c >= lo_lit) & (c < hi_lit))
 
 
 def daily_revenue_mart(staged: DataFrame, year: int = 2021, calendar: str = "iso",

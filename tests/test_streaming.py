@@ -19,7 +19,7 @@ def green(spark, small_dir):
     return read_trips(spark, small_dir, "green").where(F.col("src_year") == 2021)
 
 
-def _run_in_two_parts(spark, green, tmp_path, start):
+def _run_in_two_parts(spark, green, tmp_path, start, read=None):
     """Land months 1-4, drain, 'stop', land 5-8, restart from the checkpoint, drain."""
     land = str(tmp_path / "landing")
     land_months(green, land, "green", 2021, [3, 1, 4, 2])
@@ -30,7 +30,8 @@ def _run_in_two_parts(spark, green, tmp_path, start):
           str(tmp_path / "out"), str(tmp_path / "cp")).awaitTermination()
     # A third restart with nothing new changes nothing.
     start(monthly_file_stream(spark, land, "green"), str(tmp_path / "out"), str(tmp_path / "cp")).awaitTermination()
-    return spark.read.parquet(str(tmp_path / "out")), green.where(F.col("src_month") <= 8)
+    out = read(spark, str(tmp_path / "out")) if read else spark.read.parquet(str(tmp_path / "out"))
+    return out, green.where(F.col("src_month") <= 8)
 
 
 def test_raw_ingest_exactly_once(spark, green, tmp_path):
@@ -39,7 +40,8 @@ def test_raw_ingest_exactly_once(spark, green, tmp_path):
 
 
 def test_daily_revenue_after_restart(spark, green, tmp_path):
-    out, source = _run_in_two_parts(spark, green, tmp_path, sj.start_daily_revenue)
+    out, source = _run_in_two_parts(spark, green, tmp_path, sj.start_daily_revenue,
+                                    sj.read_daily_revenue)
     expected = (source.where(F.col("lpep_dropoff_datetime").isNotNull())
                 .groupBy(F.date_format("lpep_dropoff_datetime", "yyyy-MM-dd").alias("dropoff_date"))
                 .agg(F.round(F.sum("total_amount"), 2).alias("revenue"), F.count("*").alias("n_trips")))
@@ -47,13 +49,14 @@ def test_daily_revenue_after_restart(spark, green, tmp_path):
 
 
 def test_monthly_reports_after_restart(spark, green, tmp_path):
-    out, source = _run_in_two_parts(spark, green, tmp_path, sj.start_monthly_report_refresh)
-    got = out.select("src_year", "src_month", "dropoff_date", "revenue_daily_total_amount")
-    assert normalized(got.collect()) == normalized(monthly_report_rows(source).collect())
+    out, source = _run_in_two_parts(spark, green, tmp_path, sj.start_monthly_report_refresh,
+                                    sj.read_monthly_reports)
+    assert normalized(out.collect()) == normalized(monthly_report_rows(source).collect())
 
 
 def test_quality_counters_after_restart(spark, green, tmp_path):
-    out, source = _run_in_two_parts(spark, green, tmp_path, sj.start_quality_counters)
+    out, source = _run_in_two_parts(spark, green, tmp_path, sj.start_quality_counters,
+                                    sj.read_quality_counters)
     expected = quality.check_report(staging.stage_trips(source))
     assert normalized(out.collect()) == normalized(expected.collect())
 

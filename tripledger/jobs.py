@@ -345,22 +345,21 @@ def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all landed green files into the daily revenue table; the table."""
     run, stream = _stream_green(spark, data_dir, "stream-daily")
     stream_jobs.start_daily_revenue(stream, f"{run}/daily", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/daily")
+    return stream_jobs.read_daily_revenue(spark, f"{run}/daily")
 
 
 def streaming_monthly_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all landed green files into the per-file reports; the reports."""
     run, stream = _stream_green(spark, data_dir, "stream-reports")
     stream_jobs.start_monthly_report_refresh(stream, f"{run}/reports", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/reports").select(
-        "src_year", "src_month", "dropoff_date", "revenue_daily_total_amount")
+    return stream_jobs.read_monthly_reports(spark, f"{run}/reports")
 
 
 def streaming_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all landed green files through the fourteen checks; the check table."""
     run, stream = _stream_green(spark, data_dir, "stream-checks")
     stream_jobs.start_quality_counters(stream, f"{run}/checks", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/checks")
+    return stream_jobs.read_quality_counters(spark, f"{run}/checks")
 
 
 def streaming_watermarked_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

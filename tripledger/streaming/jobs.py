@@ -1,15 +1,18 @@
 """Streaming jobs: raw ingest, daily revenue, monthly reports, check counters,
 and watermarked daily revenue.
 
-Aggregating jobs run in complete mode and replace their result table in each
-micro-batch: the result is small (one row per day, per file-day or per
-rejected flag value), and replacing it with the full state is idempotent, so
-a micro-batch replayed after a restart writes the same table again.
+Aggregating jobs run in update mode: each micro-batch writes only the keys
+whose totals changed, into its own folder ``batch_id=N`` of the result
+table. A micro-batch replayed after a restart covers the same input and
+rewrites the same folder, so nothing is counted twice, and earlier folders
+are never touched while a batch is written. Readers take the latest version
+of every key (``read_latest``); a table can be compacted by rewriting that
+view.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,15 +37,21 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
-def _replace_table(path: str, partition_cols: tuple[str, ...] = ()):
+def _versioned_sink(path: str):
+    """foreachBatch writer: the batch's changed rows go to ``{path}/batch_id={id}``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        w = batch.coalesce(1).write.mode("overwrite")
-        if partition_cols:
-            w = w.partitionBy(*partition_cols)
-        w.parquet(path)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
     return write
 
 
+def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The latest written version of every key of a versioned result table."""
+    df = spark.read.parquet(path)
+    values = [c for c in df.columns if c not in keys and c != "batch_id"]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
 def start_raw_ingest(stream: DataFrame, table_path: str, checkpoint: str,
                      available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Append every streamed record, unchanged, to the raw table at ``table_path``.
@@ -67,65 +76,67 @@ def daily_revenue_state(stream: DataFrame, color: str = "green") -> DataFrame:
 def start_daily_revenue(stream: DataFrame, table_path: str, checkpoint: str, color: str = "green",
                         available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Keep the daily revenue table at ``table_path`` current as files arrive."""
-    state = daily_revenue_state(stream, color)
-    sink = _replace_table(table_path)
+    writer = (daily_revenue_state(stream, color).writeStream.outputMode("update")
+              .foreachBatch(_versioned_sink(table_path)).option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, interval).start()
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sink(batch.select("dropoff_date", round_amount("revenue").alias("revenue"), "n_trips"), batch_id)
 
-    writer = (state.writeStream.outputMode("complete").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+def read_daily_revenue(spark: SparkSession, table_path: str) -> DataFrame:
+    """dropoff_date, revenue (rounded once) and n_trips from the daily revenue table."""
+    return read_latest(spark, table_path, ["dropoff_date"]).select(
+        "dropoff_date", round_amount("revenue").alias("revenue"), "n_trips")
 
 
 def start_monthly_report_refresh(stream: DataFrame, table_path: str, checkpoint: str,
                                  color: str = "green", available_now: bool = True,
                                  interval: str | None = None) -> StreamingQuery:
-    """Keep the per-file formatted daily reports current, partitioned by file.
+    """Keep the per-file daily revenue reports current as files arrive.
 
     A file's report only counts that file's records, so a month's report
-    changes exactly when its file's records arrive.
+    rows are rewritten exactly when its file's records arrive.
     """
     dropoff = layout_for(color).dropoff_col
     kept = file_month_records(stream.select("src_year", "src_month", dropoff, "total_amount"), color)
     state = kept.groupBy("src_year", "src_month", day_key(dropoff).alias("dropoff_date")).agg(
         F.sum("total_amount").alias("revenue"))
-    sink = _replace_table(table_path, ("src_year", "src_month"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sink(batch.select("src_year", "src_month", "dropoff_date",
-                          format_amount("revenue").alias("revenue_daily_total_amount")), batch_id)
-
-    writer = (state.writeStream.outputMode("complete").foreachBatch(write)
+    writer = (state.writeStream.outputMode("update").foreachBatch(_versioned_sink(table_path))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 
 
+def read_monthly_reports(spark: SparkSession, table_path: str) -> DataFrame:
+    """src_year, src_month, dropoff_date and the formatted revenue of every report row."""
+    return read_latest(spark, table_path, ["src_year", "src_month", "dropoff_date"]).select(
+        "src_year", "src_month", "dropoff_date",
+        format_amount("revenue").alias("revenue_daily_total_amount"))
+
+
 def start_quality_counters(stream: DataFrame, table_path: str, checkpoint: str, color: str = "green",
                            available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Keep the fourteen staging check results current as records arrive.
 
     The stream keeps null counts per rejected flag value (null key for
     accepted or null flags), so the state holds one row per distinct
-    rejected value; each micro-batch folds those rows into the 14-row report.
+    rejected value; ``read_quality_counters`` folds them into the report.
     """
     staged = stage_trips(stream, color)
     key = F.when(is_rejected_flag(FLAG_COLUMN), F.col(FLAG_COLUMN)).alias("rejected_flag")
     state = staged.groupBy(key).agg(
         *[F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in NOT_NULL_COLUMNS])
-    sink = _replace_table(table_path)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.agg(*[F.coalesce(F.sum(f"nn_{c}"), F.lit(0)).cast("bigint").alias(f"nn_{c}")
-                             for c in NOT_NULL_COLUMNS],
-                           F.count("rejected_flag").alias("av_flag"))
-        sink(checks_to_rows(totals, [], FLAG_COLUMN), batch_id)
-
-    writer = (state.writeStream.outputMode("complete").foreachBatch(write)
+    writer = (state.writeStream.outputMode("update").foreachBatch(_versioned_sink(table_path))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 
 
+def read_quality_counters(spark: SparkSession, table_path: str) -> DataFrame:
+    """The 14-row check report from the latest counters per rejected flag value."""
+    latest = read_latest(spark, table_path, ["rejected_flag"])
+    totals = latest.agg(*[F.coalesce(F.sum(f"nn_{c}"), F.lit(0)).cast("bigint").alias(f"nn_{c}")
+                          for c in NOT_NULL_COLUMNS],
+                        F.count("rejected_flag").alias("av_flag"))
+    return checks_to_rows(totals, [], FLAG_COLUMN)
+
+
 def start_watermarked_daily_revenue(stream: DataFrame, table_path: str, checkpoint: str,
                                     color: str = "green", delay: str = "2 days",
                                     misfile_margin_days: int = 1, available_now: bool = True,

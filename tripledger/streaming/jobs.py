@@ -6,8 +6,7 @@ whose totals changed, into its own folder ``batch_id=N`` of the result
 table. A micro-batch replayed after a restart covers the same input and
 rewrites the same folder, so nothing is counted twice, and earlier folders
 are never touched while a batch is written. Readers take the latest version
-of every key (``read_latest``); a table can be compacted by rewriting that
-view.
+of every key (``read_latest``).
 """
 
 from __future__ import annotations

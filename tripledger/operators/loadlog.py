@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 LOAD_KEY = ["deployment", "target", "color", "data_year", "data_month"]
 
 
-def clean_load_runs(runs: DataFrame) -> DataFrame:
-    """One record per ``run_id`` with the colour trimmed and lower-cased."""
-    return runs.dropDuplicates(["run_id"]).withColumn("color", F.lower(F.trim("color")))
+def clean_load_runs(runs: DataFrame, extra: tuple = ()) -> DataFrame:
+    """One record per attempt, colour trimmed and lower-cased, with the columns the
+    analytics use plus ``extra`` columns or expressions.
+
+    Records logged twice are exact copies, so a ``distinct`` over the few
+    selected columns (a hash aggregate, copies merged inside each task)
+    keeps one per ``run_id``.
+    """
+    return runs.select("run_id", "deployment", "target", F.lower(F.trim("color")).alias("color"),
+                       "data_year", "data_month", "started_at", "status", *extra).distinct()
 
 
 def latest_attempts(runs: DataFrame) -> DataFrame:
@@ -39,7 +46,7 @@ def months_to_reload(runs: DataFrame) -> DataFrame:
 
 def double_loaded_months(runs: DataFrame) -> DataFrame:
     """Months appended to the raw table by two or more succeeded attempts."""
-    ok = clean_load_runs(runs).where((F.col("target") == "raw_table") & (F.col("status") == "succeeded"))
+    ok = clean_load_runs(runs, ("rows_written",)).where((F.col("target") == "raw_table") & (F.col("status") == "succeeded"))
     return (
         ok.groupBy("deployment", "color", "data_year", "data_month")
         .agg(F.count(F.lit(1)).alias("successful_loads"), F.min("started_at").alias("first_load"),
@@ -52,14 +59,15 @@ def load_attempt_summary(runs: DataFrame) -> DataFrame:
     """Attempts per (deployment, target) by outcome, first and last start, and
     the longest error message of a failed attempt."""
     status = F.col("status")
-    return clean_load_runs(runs).groupBy("deployment", "target").agg(
+    runs = clean_load_runs(runs, (F.length("message").alias("message_length"),))
+    return runs.groupBy("deployment", "target").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(status == "succeeded").alias("succeeded"),
         F.count_if(status == "failed").alias("failed"),
         F.count_if(status.isNull()).alias("stopped"),
         F.min("started_at").alias("first_started"),
         F.max("started_at").alias("last_started"),
-        F.max(F.when(status == "failed", F.length("message"))).alias("longest_error"),
+        F.max(F.when(status == "failed", F.col("message_length"))).alias("longest_error"),
     )
 
 

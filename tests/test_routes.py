@@ -195,3 +195,17 @@ def test_dev_sample_is_one_choice_seen_by_mart_and_checks(spark, green):
     mart = elt.build_mart(spark, stg, 2021, table="fct.dev_mart_check")
     assert normalized(spark.table(mart).collect()) == normalized(daily_revenue_mart(sample_df).collect())
     assert normalized(elt.staging_checks(spark, stg).collect()) == normalized(check_report(sample_df).collect())
+
+
+def test_fresh_table_never_drops_managed_tables_or_files(spark, tmp_path):
+    run = str(tmp_path / "run")
+    database_at(spark, "safety_db", run)
+    spark.range(3).write.format("parquet").saveAsTable("safety_db.managed_one")
+    with pytest.raises(ValueError, match="refusing"):
+        fresh_external_table(spark, "safety_db.managed_one", run)
+    assert spark.table("safety_db.managed_one").count() == 3
+    path = fresh_external_table(spark, "safety_db.external_one", run)
+    spark.range(2).write.format("parquet").option("path", path).saveAsTable("safety_db.external_one")
+    fresh_external_table(spark, "safety_db.external_one", run)
+    assert not spark.catalog.tableExists("safety_db.external_one")
+    assert spark.read.parquet(path).count() == 2

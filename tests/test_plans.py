@@ -50,3 +50,19 @@ def test_zone_join_happens_after_aggregation(spark, small_dir):
     tree = text.split("\n\n")[0]
     # The tree prints parents first: the join sits above the aggregate, which sits above the scan.
     assert tree.index("BroadcastHashJoin") < tree.index("HashAggregate") < tree.index("Scan parquet")
+
+
+def test_year_filter_runs_below_deduplication(spark, small_dir):
+    text = scan_lines(jobs.deduplicated_daily_revenue_mart(spark, small_dir))
+    assert "GreaterThanOrEqual(lpep_dropoff_datetime,2021-01-04T00:00)" in text
+    tree = text.split("\n\n")[0]
+    assert tree.rindex("HashAggregate") < tree.index("Filter")
+
+
+def test_dedup_merge_is_one_grouped_shuffle(spark, small_dir):
+    from tripledger.sources.rawtable import unseen_distinct_records
+    from tripledger.sources.tables import read_trips, select_files
+
+    green = read_trips(spark, small_dir, "green")
+    plan = plan_of(unseen_distinct_records(select_files(green, 2021, [1, 2]), select_files(green, 2021, [1])))
+    assert plan.count("Exchange") == 1 and "Join" not in plan

@@ -98,10 +98,18 @@ def merge_distinct_into_raw_table(trips: DataFrame, table: str, year: int, month
     if not table_exists(spark, table):
         create_raw_table(batch.distinct(), table, path)
         return
+    stored = select_files(spark.table(table), year, months)
+    new_rows = unseen_distinct_records(batch, stored)
+    _ordered_for(cut_lineage(new_rows), spark, table).write.insertInto(table)
+
+
+def unseen_distinct_records(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Distinct records of ``batch`` with no equal record (null equal to null) in ``stored``.
+
+    Both sides are tagged and grouped once on every column: one shuffle, no join.
+    """
     cols = batch.columns
-    stored = select_files(spark.table(table), year, months).select(*cols)
     tagged = (batch.withColumn("_stored", F.lit(False))
-              .unionByName(stored.withColumn("_stored", F.lit(True))))
-    new_rows = (tagged.groupBy(*cols).agg(F.max("_stored").alias("_seen"))
-                .where(~F.col("_seen")).select(*cols))
-    _ordered_for(cut_lineage(new_rows), spark, table).write.insertInto(table)
+              .unionByName(stored.select(*cols).withColumn("_stored", F.lit(True))))
+    return (tagged.groupBy(*cols).agg(F.max("_stored").alias("_seen"))
+            .where(~F.col("_seen")).select(*cols))

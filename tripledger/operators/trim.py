@@ -7,7 +7,9 @@ are always a contiguous range of the sorted values, so a pass only needs
 each file's current ``[lo, hi]`` bounds and a histogram of distinct values
 with their counts. The histogram is built once by Spark (amounts are mostly
 whole cents, so it is far smaller than the records), hash-partitioned by
-file and checkpointed; each pass is two shuffle-free aggregates over it. Between passes only the per-file bounds and
+file and checkpointed; each pass is one shuffle-free aggregate over it, which
+also yields the moments of the values the pass keeps (the next pass's
+moments). Between passes only the per-file bounds and
 moments (one small row per monthly file, like the running sum of a power
 iteration) pass through the driver, and files that stopped changing leave
 the next passes.
@@ -15,13 +17,15 @@ the next passes.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.workspace import cut_lineage
 
 FILE_KEYS = ["src_year", "src_month"]
-_BOUNDS_SCHEMA = "src_year INT, src_month INT, lo DOUBLE, hi DOUBLE, shift DOUBLE"
+_STATE_SCHEMA = "src_year INT, src_month INT, lo DOUBLE, hi DOUBLE, mean DOUBLE, sd DOUBLE"
 
 
 def value_histogram(trips: DataFrame) -> DataFrame:
@@ -31,22 +35,25 @@ def value_histogram(trips: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("c")))
 
 
-def _moments(hist: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Per file: count, mean and population stddev of the values within bounds.
+def _pass(hist: DataFrame, state: DataFrame, k: float) -> DataFrame:
+    """One trimming pass for the files in ``state`` (lo, hi, mean, sd of the current values).
 
-    One aggregate of sums shifted by the file's centring value ``shift``
-    (the previous pass's mean), which keeps the variance free of
-    cancellation error.
+    Returns per file the values kept by the pass (``|v - mean| <= k * sd``):
+    their count, bounds and sums of ``v - mean`` and its square, plus how many
+    values the pass removes. The kept values' sums are the next pass's
+    moments, so a pass is one aggregate.
     """
-    cur = hist.join(F.broadcast(bounds), FILE_KEYS).where(
+    cur = hist.join(F.broadcast(state), FILE_KEYS).where(
         (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-    d = F.col("v") - F.col("shift")
-    m = cur.groupBy(*FILE_KEYS, "shift").agg(
-        F.sum("c").alias("n"), F.sum(F.col("c") * d).alias("s1"), F.sum(F.col("c") * d * d).alias("s2"))
-    mean_d = F.col("s1") / F.col("n")
-    return m.select(*FILE_KEYS, "n", (F.col("shift") + mean_d).alias("mean"),
-                    F.sqrt(F.greatest(F.col("s2") / F.col("n") - mean_d * mean_d, F.lit(0.0)))
-                    .alias("stddev"))
+    d = F.col("v") - F.col("mean")
+    inside = F.abs(d) <= k * F.col("sd")
+    return cur.groupBy(*FILE_KEYS).agg(
+        F.sum(F.when(inside, F.col("c")).otherwise(0)).alias("n_in"),
+        F.sum(F.when(inside, F.col("c") * d).otherwise(0.0)).alias("s1"),
+        F.sum(F.when(inside, F.col("c") * d * d).otherwise(0.0)).alias("s2"),
+        F.min(F.when(inside, F.col("v"))).alias("new_lo"),
+        F.max(F.when(inside, F.col("v"))).alias("new_hi"),
+        F.sum(F.when(~inside, F.col("c")).otherwise(0)).alias("removed_now"))
 
 
 def iterative_fare_outlier_trim(trips: DataFrame, k: float = 3.0, max_passes: int = 10_000) -> DataFrame:
@@ -54,37 +61,31 @@ def iterative_fare_outlier_trim(trips: DataFrame, k: float = 3.0, max_passes: in
     spark = trips.sparkSession
     # Partitioned by file, so every later per-file aggregate runs without a shuffle.
     hist = cut_lineage(value_histogram(trips).repartition(*FILE_KEYS))
-    start = hist.groupBy(*FILE_KEYS).agg(
-        F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("c").alias("total"),
-        (F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias("shift")).collect()
-    state = {(r["src_year"], r["src_month"]): {"lo": r["lo"], "hi": r["hi"], "total": r["total"],
-                                               "shift": r["shift"], "passes": 0} for r in start}
+    first = hist.groupBy(*FILE_KEYS).agg(
+        F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("c").alias("n"),
+        (F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias("mean"))
+    spread = (hist.join(F.broadcast(first), FILE_KEYS)
+              .groupBy(*FILE_KEYS, "lo", "hi", "n", "mean")
+              .agg(F.sqrt(F.sum(F.col("c") * (F.col("v") - F.col("mean")) ** 2) / F.first("n")).alias("sd")))
+    state = {(r["src_year"], r["src_month"]): {"lo": r["lo"], "hi": r["hi"], "n": r["n"], "total": r["n"],
+                                               "mean": r["mean"], "sd": r["sd"], "passes": 0}
+             for r in spread.collect()}
     active = set(state)
     for _ in range(max_passes):
         if not active:
             break
-        bounds = spark.createDataFrame(
-            [(y, m, s["lo"], s["hi"], s["shift"]) for (y, m), s in state.items() if (y, m) in active],
-            _BOUNDS_SCHEMA)
-        within = bounds.join(_moments(hist, bounds), FILE_KEYS)
-        cur = hist.join(F.broadcast(within), FILE_KEYS).where(
-            (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        inside = F.abs(F.col("v") - F.col("mean")) <= k * F.col("stddev")
-        steps = cur.groupBy(*FILE_KEYS, "mean").agg(
-            F.min(F.when(inside, F.col("v"))).alias("new_lo"),
-            F.max(F.when(inside, F.col("v"))).alias("new_hi"),
-            F.sum(F.when(~inside, F.col("c")).otherwise(0)).alias("removed_now")).collect()
-        for r in steps:
+        current = spark.createDataFrame(
+            [(y, m, s["lo"], s["hi"], s["mean"], s["sd"]) for (y, m), s in state.items() if (y, m) in active],
+            _STATE_SCHEMA)
+        for r in _pass(hist, current, k).collect():
             key = (r["src_year"], r["src_month"])
-            if r["removed_now"] > 0:
-                state[key].update(lo=r["new_lo"], hi=r["new_hi"], shift=r["mean"],
-                                  passes=state[key]["passes"] + 1)
-            else:
+            s = state[key]
+            if r["removed_now"] == 0:
                 active.discard(key)
-    final_bounds = spark.createDataFrame(
-        [(y, m, s["lo"], s["hi"], s["shift"]) for (y, m), s in state.items()], _BOUNDS_SCHEMA)
-    counts = spark.createDataFrame([(y, m, s["passes"], s["total"]) for (y, m), s in state.items()],
-                                   "src_year INT, src_month INT, passes INT, total BIGINT")
-    return _moments(hist, final_bounds).join(counts, FILE_KEYS).select(
-        *FILE_KEYS, "passes", F.col("n").alias("kept"), (F.col("total") - F.col("n")).alias("removed"),
-        "mean", "stddev")
+                continue
+            n, m1 = r["n_in"], r["s1"] / r["n_in"]
+            s.update(lo=r["new_lo"], hi=r["new_hi"], n=n, mean=s["mean"] + m1,
+                     sd=math.sqrt(max(r["s2"] / n - m1 * m1, 0.0)), passes=s["passes"] + 1)
+    return spark.createDataFrame(
+        [(y, m, s["passes"], s["n"], s["total"] - s["n"], s["mean"], s["sd"]) for (y, m), s in state.items()],
+        "src_year INT, src_month INT, passes INT, kept BIGINT, removed BIGINT, mean DOUBLE, stddev DOUBLE")

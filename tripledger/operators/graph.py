@@ -35,7 +35,7 @@ def zone_flow_edges(trips: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_iter: int = 1000,
-             block: int = 10, edges_per_partition: int = 1_000_000) -> DataFrame:
+             block: int = 5, edges_per_partition: int = 1_000_000) -> DataFrame:
     """PageRank of every node of a weighted edge list; ranks sum to 1.
 
     Iterates until the L1 change over a block of ``block`` rounds is below

@@ -36,6 +36,7 @@ PAIRS = [
     (jobs.yellow_staging_check_report, quality.YELLOW_STAGING_CHECK_REPORT_SQL),
     (jobs.source_month_leakage, diagnostics.SOURCE_MONTH_LEAKAGE_SQL),
     (jobs.trip_time_anomalies, diagnostics.TRIP_TIME_ANOMALIES_SQL),
+    (jobs.late_record_lag_profile, diagnostics.LATE_RECORD_LAG_PROFILE_SQL),
     (jobs.amount_component_mismatch, diagnostics.AMOUNT_COMPONENT_MISMATCH_SQL),
     (jobs.raw_rows_per_source_month, diagnostics.RAW_ROWS_PER_SOURCE_MONTH_SQL),
     (jobs.exact_duplicate_trips, diagnostics.EXACT_DUPLICATE_TRIPS_SQL),

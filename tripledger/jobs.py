@@ -113,6 +113,11 @@ def source_month_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.source_month_leakage(read_trips(spark, data_dir, "green"))
 
 
+def late_record_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per green file: late records by how many days before the file's month they end."""
+    return diagnostics.late_record_lag_profile(read_trips(spark, data_dir, "green"))
+
+
 def trip_time_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per green file: missing and impossible pickup and drop-off times."""
     return diagnostics.trip_time_anomalies(read_trips(spark, data_dir, "green"))

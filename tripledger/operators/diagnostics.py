@@ -190,3 +190,28 @@ SELECT src_year, src_month, payment_type, count(*) AS n_trips, sum(total_amount)
        sum(tip_amount) AS tips
 FROM green_trips GROUP BY 1, 2, 3
 """
+
+
+def late_record_lag_profile(trips: DataFrame, color: str = "green") -> DataFrame:
+    """Per file and lag: records delivered late, i.e. whose drop-off lies before the file's month.
+
+    ``days_late`` is the number of calendar days from the drop-off day to the
+    first day of the file's month (1 for the last day of the previous month).
+    The profile shows how far back late records reach, which is what a
+    streaming watermark delay has to cover. One aggregate keyed by file and lag.
+    """
+    drop = F.col(layout_for(color).dropoff_col)
+    start = _month_start()
+    late = trips.where(drop < start)
+    return late.groupBy(*FILE_KEYS, F.datediff(F.to_date(start), F.to_date(drop)).alias("days_late")).agg(
+        F.count(F.lit(1)).alias("n_records"), F.sum("total_amount").alias("revenue"))
+
+
+# Equivalent SQL (DuckDB): late green records per file and number of days late.
+LATE_RECORD_LAG_PROFILE_SQL = """
+WITH t AS (SELECT *, make_timestamp(src_year, src_month, 1, 0, 0, 0) AS ms FROM green_trips)
+SELECT src_year, src_month,
+       CAST(date_diff('day', CAST(lpep_dropoff_datetime AS DATE), CAST(ms AS DATE)) AS INTEGER) AS days_late,
+       count(*) AS n_records, sum(total_amount) AS revenue
+FROM t WHERE lpep_dropoff_datetime < ms GROUP BY 1, 2, 3
+"""

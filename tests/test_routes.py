@@ -209,3 +209,14 @@ def test_fresh_table_never_drops_managed_tables_or_files(spark, tmp_path):
     fresh_external_table(spark, "safety_db.external_one", run)
     assert not spark.catalog.tableExists("safety_db.external_one")
     assert spark.read.parquet(path).count() == 2
+
+
+def test_empty_month_replaces_its_table(spark, green, tmp_path):
+    db = database_at(spark, "report_tables_empty", str(tmp_path))
+    names = etl.etl_to_tables(spark, green, str(tmp_path / "l1"), db, "green", 2021, "2-2")
+    assert spark.table(names[2]).count() > 0
+    emptied = green.where(F.col("src_month") != 2).unionByName(
+        green.where(F.col("src_month") == 2).withColumn("lpep_dropoff_datetime", F.lit(None)))
+    names = etl.etl_to_tables(spark, emptied, str(tmp_path / "l2"), db, "green", 2021, "2-2")
+    assert spark.table(names[2]).count() == 0
+    assert spark.table(names[2]).columns == ["dropoff_date", "revenue_daily_total_amount"]

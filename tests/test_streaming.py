@@ -87,3 +87,15 @@ def test_watermark_closes_days_and_drops_late_records(spark, tmp_path):
     assert all(v == (10.0, 1) for k, v in days.items() if k.startswith("2021-01"))
     assert len([k for k in days if k.startswith("2021-01")]) == 31
     assert "2021-02-28" not in days
+
+
+def test_versioned_table_keeps_latest_per_key_and_replays_in_place(spark, tmp_path):
+    path = str(tmp_path / "versioned")
+    write = sj._versioned_sink(path)
+    schema = "dropoff_date STRING, revenue DOUBLE, n_trips BIGINT"
+    write(spark.createDataFrame([("2021-01-01", 1.0, 1), ("2021-01-02", 2.0, 1)], schema), 0)
+    write(spark.createDataFrame([("2021-01-02", 5.0, 3)], schema), 1)
+    # A replay of batch 1 after a restart rewrites the same folder.
+    write(spark.createDataFrame([("2021-01-02", 5.0, 3)], schema), 1)
+    got = {r.dropoff_date: (r.revenue, r.n_trips) for r in sj.read_latest(spark, path, ["dropoff_date"]).collect()}
+    assert got == {"2021-01-01": (1.0, 1), "2021-01-02": (5.0, 3)}

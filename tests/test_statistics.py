@@ -119,3 +119,16 @@ def test_forecast_backtest_beats_recent_mean(green):
     assert model_mae <= 1.1 * np.abs(actual - recent.mean()).mean()
     covered = np.mean([r.lower_95 <= history[r.dropoff_date] <= r.upper_95 for r in rows])
     assert covered >= 0.8
+
+
+def test_sampled_estimate_with_full_sample_is_exact(green):
+    est = {r.dropoff_date: (r.n_sampled, r.est_trips, r.est_revenue, r.se_revenue)
+           for r in approx.sampled_daily_revenue_estimate(green, 1.0).collect()}
+    exact = {r.d: (r.n, r.s) for r in green.where(F.col("lpep_dropoff_datetime").isNotNull()).groupBy(
+        F.date_format("lpep_dropoff_datetime", "yyyy-MM-dd").alias("d")).agg(
+        F.count("*").alias("n"), F.round(F.sum("total_amount"), 2).alias("s")).collect()}
+    assert set(est) == set(exact)
+    for day, (n, s) in exact.items():
+        n_sampled, est_trips, est_revenue, se = est[day]
+        assert n_sampled == n and est_trips == n and se == 0.0
+        assert (est_revenue is None and s is None) or abs(est_revenue - s) < 0.011

@@ -74,7 +74,7 @@ def tip_classifier(trips: DataFrame, train_year: int = 2021, test_year: int = 20
               VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["fare", "distance", "duration",
                                                                      "passengers", "hour"],
                               outputCol="features"),
-              LogisticRegression(maxIter=50, regParam=1e-4, featuresCol="features", labelCol="label")]
+              LogisticRegression(maxIter=25, regParam=1e-4, featuresCol="features", labelCol="label")]
     train = feats.where(F.col("src_year") == train_year)
     test = feats.where(F.col("src_year") == test_year)
     model = Pipeline(stages=stages).fit(train)

@@ -55,11 +55,15 @@ def start_raw_ingest(stream: DataFrame, table_path: str, checkpoint: str,
                      available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Append every streamed record, unchanged, to the raw table at ``table_path``.
 
+    Like the batch raw table, it is partitioned by file (``src_year``,
+    ``src_month``), so month filters prune it.
+
     The Parquet file sink commits each micro-batch's files and its
     checkpoint entry together through its metadata log, so readers of
     ``table_path`` see each record exactly once across restarts.
     """
     writer = (stream.writeStream.format("parquet").outputMode("append")
+              .partitionBy("src_year", "src_month")
               .option("path", table_path).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 

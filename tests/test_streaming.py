@@ -99,3 +99,15 @@ def test_versioned_table_keeps_latest_per_key_and_replays_in_place(spark, tmp_pa
     write(spark.createDataFrame([("2021-01-02", 5.0, 3)], schema), 1)
     got = {r.dropoff_date: (r.revenue, r.n_trips) for r in sj.read_latest(spark, path, ["dropoff_date"]).collect()}
     assert got == {"2021-01-01": (1.0, 1), "2021-01-02": (5.0, 3)}
+
+
+def test_landed_glob_matches_both_layouts():
+    import fnmatch
+
+    from tripledger.sources.landing import landed_relative_path
+    from tripledger.streaming.sources import landed_glob
+
+    for layout in ("flat", "bucket"):
+        pattern = landed_glob("/land", "green", layout)
+        assert fnmatch.fnmatch("/land/" + landed_relative_path("green", 2021, 3, layout), pattern)
+    assert not fnmatch.fnmatch("/land/green_taxi/green_tripdata_2021-03.parquet", landed_glob("/land"))

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.llm.storage import attach, stored
-from tripledger.llm.tokenizing import encoder
+from tripledger.llm.tokenizing import binary_column, encoder
+from tripledger.llm.words import text_parts
 
 WINDOW = 1024
 SLICE_TOKENS = 1 << 21
@@ -36,18 +37,17 @@ PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id lo
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str, source: str, text: str) -> DataFrame:
     """Every document's ids and its place among those of its source in the same part of the table."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        enc, part, before = encoder(tokenizer), TaskContext.get().partitionId(), {}
-        end = np.array([end_id], enc.dtype).tobytes()
+        part, before = TaskContext.get().partitionId(), {}
         for batch in batches:
-            for rows in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                ids = [enc.encode(x.as_py()) + end for x in rows["text"]]
-                sizes, places = [len(x) // enc.dtype.itemsize for x in ids], []
-                for name, size in zip(rows["source"].to_pylist(), sizes):
+            for rows in text_parts(batch):
+                ids, starts = encoder(tokenizer).encode(rows["text"], end_id)
+                sizes, places = np.diff(starts), []
+                for name, size in zip(rows["source"].to_pylist(), sizes.tolist()):
                     places.append(before.get(name, 0))
                     before[name] = places[-1] + size
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc_id"], rows["source"], pa.array([part] * len(rows), pa.int32()),
-                     pa.array(places, pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())],
+                     pa.array(places, pa.int64()), pa.array(sizes), binary_column(ids, starts)],
                     ["doc_id", "source", "part", "place", "n_tokens", "ids"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"),
@@ -137,29 +137,30 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, doc_id: str = "doc_id
         F.sum("part_tokens").over(Window.partitionBy("source")).alias("source_tokens"),
         F.col("part_tokens")), "packing-parts")
     total = parts.agg(F.sum("part_tokens")).first()[0] or 0
-    slices = F.lit(-(-total // SLICE_TOKENS)).cast("decimal(18,0)")
+    slices = max(1, -(-total // SLICE_TOKENS))
     itemsize = encoder(tokenizer).dtype.itemsize
+    exact = "decimal(19,0)"  # products of two such numbers do not overflow
 
-    def slice_of(place):
-        """The slice that has a place of the source's queue; slice k starts at floor(tokens * k / slices)."""
-        return F.expr("div(0, 1)") if total == 0 else F.floor(
-            ((place + 1).cast("decimal(18,0)") * slices - 1) / F.col("source_tokens").cast("decimal(18,0)")).cast("long")
+    def slice_of(place: str):
+        """The slice that has a place of the source's queue."""
+        return F.expr(f"(CAST({place} + 1 AS {exact}) * CAST({slices} AS {exact}) - 1) div source_tokens")
 
-    def slice_start(k):
-        return F.floor(F.col("source_tokens").cast("decimal(18,0)") * k.cast("decimal(18,0)") / slices).cast("long")
+    def slice_start(k: str):
+        """Slice k starts at floor(tokens * k / slices)."""
+        return F.expr(f"(CAST(source_tokens AS {exact}) * CAST({k} AS {exact})) div {slices}")
 
     df = attach(found, parts.drop("part_tokens"), ["source", "part"], F.length("source") + 64, "inner")
     df = df.withColumn("stream_start", F.col("first") + F.col("place"))
     df = df.withColumn("slice", F.explode(F.sequence(
-        slice_of(F.col("stream_start")), slice_of(F.col("stream_start") + F.col("n_tokens") - 1))))
-    df = df.withColumn("slice_start", slice_start(F.col("slice"))).withColumn(
+        slice_of("stream_start"), slice_of("stream_start + n_tokens - 1"))))
+    df = df.withColumn("slice_start", slice_start("slice")).withColumn(
         "begin", F.greatest(F.col("slice_start"), F.col("stream_start"))).withColumn(
-        "end", F.least(slice_start(F.col("slice") + 1), F.col("stream_start") + F.col("n_tokens")))
-    exact = F.col("source_tokens") / slices.cast("double") * F.col("slice")
+        "end", F.least(slice_start("slice + 1"), F.col("stream_start") + F.col("n_tokens")))
+    ideal = F.col("source_tokens") / F.lit(float(slices)) * F.col("slice")
     df = df.select(
         "slice", "source", "source_tokens", "doc_id", F.col("n_tokens").alias("doc_tokens"),
         F.col("begin").alias("stream_start"), (F.col("begin") - F.col("stream_start")).alias("piece_start"),
-        F.greatest(F.lit(0.0), F.least(F.lit(1.0), exact - F.col("slice_start"))).alias("owed"),
+        F.greatest(F.lit(0.0), F.least(F.lit(1.0), ideal - F.col("slice_start"))).alias("owed"),
         F.substring("ids", (itemsize * (F.col("begin") - F.col("stream_start")) + 1).cast("int"),
                     (itemsize * (F.col("end") - F.col("begin"))).cast("int")).alias("ids"))
     return df.groupBy("slice").applyInArrow(lambda rows: pack_slice(rows, itemsize), PIECES)

@@ -1,6 +1,6 @@
 """Token ids in compact binary segments.
 
-A segment holds whole documents, about a million ids. Its ids are cut into
+A segment holds whole documents, about four megabytes of text. Its ids are cut into
 blocks of 128. A block stores its smallest id once and the differences to it in
 as many bits as nearly all of them need; the few larger ones go to an exception
 list. An index of block starts lets a reader unpack any block alone.
@@ -21,11 +21,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripledger.llm.storage import row_id, text_key
-from tripledger.llm.tokenizing import encoder
+from tripledger.llm.storage import attach, row_id, stored, text_key
+from tripledger.llm.tokenizing import binary_column, encoder
+from tripledger.llm.words import text_parts
 
 BLOCK = 128
-SEGMENT_IDS = 1_000_000
 
 #: Share of a block's differences that its bit width covers; the rest are exceptions.
 COVERED = 0.98
@@ -109,27 +109,15 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     ``tokenizer`` is the content of a tokenizer file.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        enc, part, segment = encoder(tokenizer), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], enc.dtype).tobytes()
-        ids, found, size = [], [], 0
-
-        def flush() -> pa.RecordBatch:
-            lengths = np.array([len(x) // enc.dtype.itemsize for x in found])
-            data = pack_segment(np.array(ids, "i8"), lengths, np.frombuffer(b"".join(found), enc.dtype))
-            return pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([segment], pa.int32()), pa.array([int(lengths.sum())]),
-                 pa.array([data], pa.binary())], ["part", "segment", "n_ids", "data"])
-
+        part, segment = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for key, body in zip(batch["id"].to_pylist(), batch["text"]):
-                ids.append(key)
-                found.append(enc.encode(body.as_py()) + end)
-                size += len(found[-1]) // enc.dtype.itemsize
-                if size >= SEGMENT_IDS:
-                    yield flush()
-                    ids, found, size, segment = [], [], 0, segment + 1
-        if ids:
-            yield flush()
+            for rows in text_parts(batch):
+                ids, starts = encoder(tokenizer).encode(rows["text"], end_id)
+                data = pack_segment(rows["id"].to_numpy(), np.diff(starts), ids)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part], pa.int32()), pa.array([segment], pa.int32()), pa.array([len(ids)]),
+                     pa.array([data], pa.binary())], ["part", "segment", "n_ids", "data"])
+                segment += 1
 
     rows = docs.select(row_id(doc_id).alias("id"), F.col(text).alias("text"), text_key(text).alias("text_key"))
     (rows.repartitionByRange("id", "text_key").sortWithinPartitions("id", "text_key").select("id", "text")
@@ -147,13 +135,10 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
             for part, segment, data in zip(*(batch[c].to_pylist() for c in ("part", "segment", "data"))):
                 doc_ids, lengths, ids = unpack_segment(data)
                 ends = np.cumsum(lengths, dtype="i8")
-                content = pa.Array.from_buffers(
-                    pa.large_binary(), len(ends),
-                    [None, pa.py_buffer(np.concatenate([[0], 4 * ends]).astype("i8")), pa.py_buffer(ids.astype("<u4"))])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(ends), part, "i4")), pa.array(np.full(len(ends), segment, "i4")),
                      pa.array(doc_ids), pa.array(ends - lengths), pa.array(lengths.astype("i8")),
-                     content.cast(pa.binary())], ["part", "segment", "id", "inside", "n_tokens", "ids"])
+                     binary_column(ids.astype("<u4"), np.append(0, ends))], ["part", "segment", "id", "inside", "n_tokens", "ids"])
 
     segments = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
     parts = segments.groupBy("part").agg(F.sum("n_ids").alias("part_ids")).select(
@@ -162,5 +147,5 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
         Window.partitionBy("part").orderBy("segment")) - F.col("n_ids")).alias("segment_start")).join(parts, "part")
     rows = segments.select("part", "segment", "data").mapInArrow(
         decode, "part int, segment int, id long, inside long, n_tokens long, ids binary")
-    return rows.join(starts, ["part", "segment"]).select(
+    return attach(rows, stored(starts, "segment-starts"), ["part", "segment"], how="inner").select(
         "id", (F.col("part_start") + F.col("segment_start") + F.col("inside")).alias("start"), "n_tokens", "ids")

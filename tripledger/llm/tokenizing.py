@@ -2,8 +2,8 @@
 
 A byte-level tokenizer never joins a space to the character before it, so a
 text may be cut in front of every space that follows another character, and the
-parts encoded alone. Most parts are words seen before; only new ones reach the
-tokenizer.
+parts encoded alone. Of a column of texts, each distinct part is looked up once,
+and only those not seen before reach the tokenizer.
 """
 
 from __future__ import annotations
@@ -13,12 +13,14 @@ import re
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words a worker remembers before it starts afresh, and the longest it keeps.
-CACHED_WORDS, CACHED_CHARS = 400_000, 60
+CACHED_WORDS, CACHED_CHARS = 1_000_000, 60
 
-_SPACE_AFTER_SPACE = re.compile(r"\s ")
+_SPACE_AFTER_SPACE = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}] "
 _SPACE_AFTER_TEXT = re.compile(r"(?<=\S) ")
 
 
@@ -28,6 +30,10 @@ def tokenizer_json(folder: str | None = None, name: str = "byte_bpe_50k.json") -
         return file.read()
 
 
+#: Letters of all Latin alphabets stand before this one.
+_AFTER_LATIN = "\u0250"
+
+
 def _byte_letters() -> dict[int, str]:
     """The letter that a byte-level vocabulary writes for each byte.
 
@@ -54,8 +60,9 @@ class Encoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(word) > 1 and word[-1] in self.stops and word[:-1].isalpha():
             ids = self[word[:-1]] + self.stops[word[-1]]
-        elif word.isascii() and word.isalpha():
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(self.letters[32] + word)], self.dtype).tobytes()
+        elif word.isalpha() and max(word) < _AFTER_LATIN:  # one unit to the tokenizer, so its splitting can be skipped
+            written = (" " + word).encode().decode("latin-1").translate(self.letters)
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(written)], self.dtype).tobytes()
         else:
             ids = self._encode(" " + word)
         if len(word) <= CACHED_CHARS:
@@ -64,12 +71,41 @@ class Encoder(dict):
             self[word] = ids
         return ids
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a whole text, without special tokens around it."""
-        if not text:
-            return b""
-        first, *rest = _SPACE_AFTER_TEXT.split(text) if _SPACE_AFTER_SPACE.search(text) else text.split(" ")
-        return (self._encode(first) if first else b"") + b"".join(map(self.__getitem__, rest))
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by ``end_id``, and where each text's ids start.
+
+        No special tokens are put around a text. A null text is empty.
+        """
+        texts = texts.fill_null("")
+        parts = pc.split_pattern(texts, " ")
+        odd = np.flatnonzero(pc.match_substring_regex(texts, _SPACE_AFTER_SPACE).to_numpy(zero_copy_only=False))
+        if len(odd):
+            place = np.arange(len(texts))
+            place[odd] = len(texts) + np.arange(len(odd))
+            again = [_SPACE_AFTER_TEXT.split(texts[i].as_py()) for i in odd.tolist()]
+            parts = pa.concat_arrays([parts, pa.array(again, parts.type)]).take(pa.array(place))
+        bounds, words = parts.offsets.to_numpy().astype("i8"), parts.flatten().dictionary_encode()
+        bounds -= bounds[0]
+        found = list(map(self.__getitem__, words.dictionary.to_pylist()))
+        word = words.indices.to_numpy().astype("i8")
+        word[bounds[:-1]] = len(found) + np.arange(len(texts))  # no space before the first word
+        found += [self._encode(text[0].as_py()) if text[0].as_py() else b"" for text in parts]
+        found.append(np.array([end_id], self.dtype).tobytes())
+        word = np.insert(word, bounds[1:], len(found) - 1)
+
+        sizes = np.fromiter(map(len, found), "i8", len(found)) // self.dtype.itemsize
+        starts, lengths = np.cumsum(sizes) - sizes, sizes[word]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        ids = np.frombuffer(b"".join(found), self.dtype)[
+            np.repeat(starts[word] - ends[:-1], lengths) + np.arange(ends[-1])]
+        return ids, ends[bounds + np.arange(len(bounds))]
+
+
+def binary_column(ids: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """One binary value for each text's ids."""
+    offsets = (starts * ids.dtype.itemsize).astype("i8")
+    return pa.Array.from_buffers(
+        pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(ids)]).cast(pa.binary())
 
 
 @cache

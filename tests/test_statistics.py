@@ -132,3 +132,34 @@ def test_sampled_estimate_with_full_sample_is_exact(green):
         n_sampled, est_trips, est_revenue, se = est[day]
         assert n_sampled == n and est_trips == n and se == 0.0
         assert (est_revenue is None and s is None) or abs(est_revenue - s) < 0.011
+
+
+def test_trim_keeps_equal_totals(spark):
+    rows = [(2021, 1, 1.07)] * 20 + [(2021, 1, 1000.0)]
+    r = trim.iterative_fare_outlier_trim(
+        spark.createDataFrame(rows, "src_year INT, src_month INT, total_amount DOUBLE")).first()
+    assert (r.passes, r.kept, r.removed, r.mean, r.stddev) == (1, 20, 1, 1.07, 0.0)
+
+
+def test_pagerank_keeps_nodes_that_no_edge_leads_to(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 2, 1.0)], "src LONG, dst LONG, w DOUBLE")
+    got = {r.location_id: r.pagerank for r in graph.pagerank(edges).collect()}
+    assert set(got) == {1, 2, 3}
+    assert abs(sum(got.values()) - 1) < 1e-9 and abs(got[1] - 0.05) < 1e-9
+
+
+def test_equal_revenues_tie_whatever_the_order_of_their_records(spark):
+    from tripledger.operators.zones import top_pickup_zones_by_revenue
+    rows = [(2021, 1, 7, x) for x in (0.1, 0.2, 0.3)] + [(2021, 1, 8, x) for x in (0.3, 0.2, 0.1)]
+    df = spark.createDataFrame(rows, "src_year INT, src_month INT, PULocationID LONG, total_amount DOUBLE").coalesce(1)
+    assert {r.pickup_location_id for r in top_pickup_zones_by_revenue(df, 1).collect()} == {7, 8}
+
+
+def test_full_run_writes_its_check_report_and_refuses_missing_months(spark, green, small_dir):
+    from tripledger import jobs
+    from tripledger.plans import elt
+    jobs.elt_full_run(spark, small_dir)
+    assert spark.table(elt.CHECKS_TABLE).count() == 14
+    with pytest.raises(ValueError, match="months \\[2\\]"):
+        elt.load_raw(green.where("src_month <> 2"), months="1-3", table="never_written")
+    assert not spark.catalog.tableExists("never_written")

@@ -1,7 +1,8 @@
-"""Forecast of daily revenue from the per-file report history.
+"""Forecast of daily revenue from the mart's history.
 
-The history is one row per drop-off day (revenue of records that belong to
-their file's month), so it is small; the model is a Spark ML linear
+The history is one row per drop-off day, as in the revenue mart: all records
+that end on the day, whichever file they came in. It is small and is
+checkpointed, so the trips are read once; the model is a Spark ML linear
 regression on a trend, the day of the week and the month of the year. The
 future days are generated from the history's last day.
 """
@@ -15,17 +16,22 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.operators.revenue import file_month_records
 from tripledger.sources.layouts import layout_for
+from tripledger.workspace import cut_lineage
 
 
 def revenue_history(trips: DataFrame, color: str = "green") -> DataFrame:
-    """Per drop-off day (``day`` DATE): revenue of file-month records, days with amounts only."""
-    dropoff = layout_for(color).dropoff_col
-    kept = file_month_records(trips.select("src_year", "src_month", dropoff, "total_amount"), color)
-    return (kept.groupBy(F.to_date(dropoff).alias("day"))
-            .agg(F.sum("total_amount").alias("revenue"))
-            .where(F.col("revenue").isNotNull()))
+    """Per drop-off day (``day`` DATE): its revenue, for days with amounts in the months that have files.
+
+    Later days hold only trips that ran past the end of the last file, and
+    misfiled records lie years away; neither is a full day.
+    """
+    month = F.make_date("src_year", "src_month", F.lit(1))
+    days = cut_lineage(trips.groupBy(F.to_date(layout_for(color).dropoff_col).alias("day")).agg(
+        F.sum("total_amount").alias("revenue"), F.min(month).alias("first"), F.max(month).alias("last")))
+    span = days.agg(F.min("first").alias("first"), F.last_day(F.max("last")).alias("last")).first()
+    return days.where(F.col("revenue").isNotNull() & F.col("day").between(
+        F.lit(span["first"]), F.lit(span["last"]))).select("day", "revenue")
 
 
 def _calendar_features(df: DataFrame, origin) -> DataFrame:

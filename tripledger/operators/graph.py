@@ -42,7 +42,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_it
     ``tol`` (so the last round changed less than that). The virtual node's
     id is one more than the largest node id, so it cannot collide with a
     real node. The edge table is hash-partitioned by source into a number of
-    partitions sized from the edge count (at least two).
+    partitions sized from the edge count (at least two). Raises when the
+    ranks have not settled after ``max_iter`` rounds.
     """
     edges = cut_lineage(edges)
     ids = cut_lineage(edges.select(F.col("src").alias("id"))
@@ -58,7 +59,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_it
     dangling = (ids.join(out_w, ids.id == out_w.src, "left_anti")
                 .select(F.col("id").alias("u"), z.alias("v"), F.lit(damping).alias("p")))
     spread = ids.select(z.alias("u"), F.col("id").alias("v"), F.lit(1.0 / n).alias("p"))
-    trans = cut_lineage(real.unionByName(dangling).unionByName(spread))
+    # A node that no edge leads to still gets its base rank: everyone has an edge of weight 0 to itself.
+    present = ids.select(F.col("id").alias("u"), F.col("id").alias("v"), F.lit(0.0).alias("p"))
+    trans = cut_lineage(real.unionByName(dangling).unionByName(spread).unionByName(present))
     parts = max(2, -(-trans.count() // edges_per_partition))
     trans = cut_lineage(trans.repartition(parts, "u"))
     base = F.lit((1.0 - damping) / n)
@@ -80,6 +83,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_it
         ranks = nxt
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still changed by {delta} after {max_iter} rounds")
     return ranks.where(F.col("u") != z).select(F.col("u").alias("location_id"), F.col("r").alias("pagerank"))
 
 

@@ -1,29 +1,12 @@
-"""Joins against small lookup tables, broadcast only behind a size check."""
+"""Lookup tables in the form that joins use."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
 
-
-def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``lookup`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger lookup is left
-    unmarked and joins by shuffle (sort-merge or, with AQE, whatever the
-    runtime sizes favour).
-    """
-    n = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
-
-
-def zone_names(zones: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """The zone lookup as ``(location_id, borough, zone)``, broadcast if small."""
-    return bounded_broadcast(
-        zones.select(F.col("LocationID").alias("location_id"),
-                     F.col("Borough").alias("borough"), F.col("Zone").alias("zone")),
-        max_rows,
-    )
+def zone_names(zones: DataFrame) -> DataFrame:
+    """The zone lookup as ``(location_id, borough, zone)``; Spark chooses the join by its size."""
+    return zones.select(F.col("LocationID").alias("location_id"),
+                        F.col("Borough").alias("borough"), F.col("Zone").alias("zone"))

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.dates import wall_clock_instant
@@ -46,9 +46,11 @@ def trip_features(trips: DataFrame, color: str = "green") -> DataFrame:
     )
 
 
-def _clean_numeric(c: str, lo: float, hi: float):
-    x = F.col(c)
-    return F.when(x.isNull() | (x < lo) | (x > hi), F.lit(0.0)).otherwise(x.cast("double"))
+def _measure(c: str, lo: float, hi: float, name: str) -> list[Column]:
+    """A measure with 0 in place of missing or absurd values, and whether it had one."""
+    x = F.col(c).cast("double")
+    usual = F.coalesce(x.between(lo, hi), F.lit(False))
+    return [F.when(usual, x).otherwise(0.0).alias(name), (~usual).cast("double").alias(f"{name}_odd")]
 
 
 def tip_classifier(trips: DataFrame, train_year: int = 2021, test_year: int = 2022,
@@ -61,18 +63,16 @@ def tip_classifier(trips: DataFrame, train_year: int = 2021, test_year: int = 20
     feats = trip_features(trips.where(F.col("tip_amount").isNotNull()), color).select(
         "src_year", (F.col("tip_amount") > 0).cast("double").alias("label"),
         "payment_code", "rate_code", "trip_code", "vendor_code",
-        _clean_numeric("fare_amount", -1000, 1000).alias("fare"),
-        _clean_numeric("trip_distance", 0, 200).alias("distance"),
-        _clean_numeric("duration_min", 0, 600).alias("duration"),
-        _clean_numeric("passenger_count", 0, 10).alias("passengers"),
+        *_measure("fare_amount", -1000, 1000, "fare"), *_measure("trip_distance", 0, 200, "distance"),
+        *_measure("duration_min", 0, 600, "duration"), *_measure("passenger_count", 0, 10, "passengers"),
         F.coalesce(F.col("pickup_hour"), F.lit(0)).cast("double").alias("hour"),
     )
     cats = ["payment_code", "rate_code", "trip_code", "vendor_code"]
     stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
                             handleInvalid="keep"),
-              VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["fare", "distance", "duration",
-                                                                     "passengers", "hour"],
+              VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["hour"] + [
+                  f"{m}{odd}" for m in ("fare", "distance", "duration", "passengers") for odd in ("", "_odd")],
                               outputCol="features"),
               LogisticRegression(maxIter=25, regParam=1e-4, featuresCol="features", labelCol="label")]
     train = feats.where(F.col("src_year") == train_year)
@@ -92,28 +92,25 @@ def fare_regression(trips: DataFrame, train_year: int = 2021, test_year: int = 2
                     color: str = "green") -> DataFrame:
     """Learn the metered fare from distance, duration, zones and rate code.
 
-    Trains on plausible trips (positive fare under $1000, distance under 200
-    miles, duration under 10 hours) of one year and reports held-out error
-    on the next: one row with n_train, n_test, rmse, mae and r2.
+    Trains on one year's trips with a fare between 0 and $1000 and reports the
+    error over every trip of the next year that has a fare: one row with
+    n_train, n_test, rmse, mae and r2. A missing or absurd distance or duration
+    (over 200 miles or 10 hours) is a feature of its own.
     """
-    feats = trip_features(trips, color)
-    plausible = (F.col("fare_amount").between(0.01, 1000) & F.col("trip_distance").between(0, 200)
-                 & F.col("duration_min").between(0, 600))
-    data = feats.where(plausible).select(
-        "src_year", F.col("fare_amount").alias("label"), F.col("trip_distance").alias("distance"),
-        F.col("duration_min").alias("duration"), "rate_code", "pickup_zone", "dropoff_zone")
+    data = trip_features(trips.where(F.col("fare_amount").isNotNull()), color).select(
+        "src_year", F.col("fare_amount").alias("label"), *_measure("trip_distance", 0, 200, "distance"),
+        *_measure("duration_min", 0, 600, "duration"), "rate_code", "pickup_zone", "dropoff_zone")
     cats = ["rate_code", "pickup_zone", "dropoff_zone"]
     stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
                             handleInvalid="keep"),
-              VectorAssembler(inputCols=["distance", "duration"] + [f"{c}_v" for c in cats],
+              VectorAssembler(inputCols=["distance", "distance_odd", "duration", "duration_odd"] + [f"{c}_v" for c in cats],
                               outputCol="features"),
               LinearRegression(featuresCol="features", labelCol="label", regParam=1e-3, maxIter=100)]
-    train = data.where(F.col("src_year") == train_year)
-    test = data.where(F.col("src_year") == test_year)
-    scored = Pipeline(stages=stages).fit(train).transform(test)
-    ev = RegressionEvaluator(labelCol="label", predictionCol="prediction")
-    metrics = {m: float(ev.setMetricName(m).evaluate(scored)) for m in ("rmse", "mae", "r2")}
-    counts = data.agg(F.count_if(F.col("src_year") == train_year).alias("n_train"),
-                      F.count_if(F.col("src_year") == test_year).alias("n_test"))
-    return counts.select("n_train", "n_test", *[F.lit(v).alias(k) for k, v in metrics.items()])
+    train = data.where((F.col("src_year") == train_year) & F.col("label").between(0, 1000))
+    model = Pipeline(stages=stages).fit(train)
+    error = F.col("label") - F.col("prediction")
+    return model.transform(data.where(F.col("src_year") == test_year)).agg(
+        F.count(F.lit(1)).alias("n_test"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(error)).alias("mae"), (1 - F.avg(error * error) / F.var_pop("label")).alias("r2"),
+    ).select(F.lit(model.stages[-1].summary.numInstances).cast("long").alias("n_train"), "n_test", "rmse", "mae", "r2")

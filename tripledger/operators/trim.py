@@ -6,19 +6,13 @@ the mean; passes repeat until one removes nothing. The values that survive
 are always a contiguous range of the sorted values, so a pass only needs
 each file's current ``[lo, hi]`` bounds and a histogram of distinct values
 with their counts. The histogram is built once by Spark (amounts are mostly
-whole cents, so it is far smaller than the records), hash-partitioned by
-file and checkpointed; each pass is one shuffle-free aggregate over it, which
-also yields the moments of the values the pass keeps (the next pass's
-moments). Between passes only the per-file bounds and
-moments (one small row per monthly file, like the running sum of a power
-iteration) pass through the driver, and files that stopped changing leave
-the next passes.
+whole cents, so it is far smaller than the records) and checkpointed. Between
+passes only the per-file bounds and moments (one small row per monthly file)
+pass through the driver, and files that stopped changing leave the next passes.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,57 +29,41 @@ def value_histogram(trips: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("c")))
 
 
-def _pass(hist: DataFrame, state: DataFrame, k: float) -> DataFrame:
-    """One trimming pass for the files in ``state`` (lo, hi, mean, sd of the current values).
+def _moments(values: DataFrame) -> DataFrame:
+    """Per file: count, bounds, mean and population deviation around that mean."""
+    means = values.groupBy(*FILE_KEYS).agg(
+        F.sum("c").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
+        (F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias("mean"))
+    return (values.join(means, FILE_KEYS).groupBy(*FILE_KEYS, "n", "lo", "hi", "mean")
+            .agg(F.sqrt(F.sum(F.col("c") * (F.col("v") - F.col("mean")) ** 2) / F.col("n")).alias("sd")))
 
-    Returns per file the values kept by the pass (``|v - mean| <= k * sd``):
-    their count, bounds and sums of ``v - mean`` and its square, plus how many
-    values the pass removes. The kept values' sums are the next pass's
-    moments, so a pass is one aggregate.
-    """
-    cur = hist.join(F.broadcast(state), FILE_KEYS).where(
-        (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-    d = F.col("v") - F.col("mean")
-    inside = F.abs(d) <= k * F.col("sd")
-    return cur.groupBy(*FILE_KEYS).agg(
-        F.sum(F.when(inside, F.col("c")).otherwise(0)).alias("n_in"),
-        F.sum(F.when(inside, F.col("c") * d).otherwise(0.0)).alias("s1"),
-        F.sum(F.when(inside, F.col("c") * d * d).otherwise(0.0)).alias("s2"),
-        F.min(F.when(inside, F.col("v"))).alias("new_lo"),
-        F.max(F.when(inside, F.col("v"))).alias("new_hi"),
-        F.sum(F.when(~inside, F.col("c")).otherwise(0)).alias("removed_now"))
 
+def iterative_fare_outlier_trim(trips: DataFrame, k: float = 3.0) -> DataFrame:
+    """Per file: passes that removed values, kept and removed counts, final mean and stddev.
 
-def iterative_fare_outlier_trim(trips: DataFrame, k: float = 3.0, max_passes: int = 10_000) -> DataFrame:
-    """Per file: passes that removed values, kept and removed counts, final mean and stddev."""
+    Each pass removes at least one value from every file it looks at again, so
+    the passes end.
+    """
     spark = trips.sparkSession
-    # Partitioned by file, so every later per-file aggregate runs without a shuffle.
-    hist = cut_lineage(value_histogram(trips).repartition(*FILE_KEYS))
-    first = hist.groupBy(*FILE_KEYS).agg(
-        F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("c").alias("n"),
-        (F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias("mean"))
-    spread = (hist.join(F.broadcast(first), FILE_KEYS)
-              .groupBy(*FILE_KEYS, "lo", "hi", "n", "mean")
-              .agg(F.sqrt(F.sum(F.col("c") * (F.col("v") - F.col("mean")) ** 2) / F.first("n")).alias("sd")))
-    state = {(r["src_year"], r["src_month"]): {"lo": r["lo"], "hi": r["hi"], "n": r["n"], "total": r["n"],
-                                               "mean": r["mean"], "sd": r["sd"], "passes": 0}
-             for r in spread.collect()}
+    hist = cut_lineage(value_histogram(trips))
+    state = {(r["src_year"], r["src_month"]): {**r.asDict(), "total": r["n"], "passes": 0}
+             for r in _moments(hist).collect()}
     active = set(state)
-    for _ in range(max_passes):
-        if not active:
-            break
+    while active:
+        for key in active:
+            s = state[key]
+            if s["lo"] == s["hi"]:  # the mean of equal values may be off by a rounding
+                s.update(mean=s["lo"], sd=0.0)
         current = spark.createDataFrame(
-            [(y, m, s["lo"], s["hi"], s["mean"], s["sd"]) for (y, m), s in state.items() if (y, m) in active],
-            _STATE_SCHEMA)
-        for r in _pass(hist, current, k).collect():
+            [(*key, *(state[key][c] for c in ("lo", "hi", "mean", "sd"))) for key in sorted(active)], _STATE_SCHEMA)
+        kept = hist.join(F.broadcast(current), FILE_KEYS).where(
+            F.col("v").between(F.col("lo"), F.col("hi")) & (F.abs(F.col("v") - F.col("mean")) <= k * F.col("sd")))
+        for r in _moments(kept.select(*FILE_KEYS, "v", "c")).collect():
             key = (r["src_year"], r["src_month"])
-            s = state[key]
-            if r["removed_now"] == 0:
+            if r["n"] == state[key]["n"]:
                 active.discard(key)
-                continue
-            n, m1 = r["n_in"], r["s1"] / r["n_in"]
-            s.update(lo=r["new_lo"], hi=r["new_hi"], n=n, mean=s["mean"] + m1,
-                     sd=math.sqrt(max(r["s2"] / n - m1 * m1, 0.0)), passes=s["passes"] + 1)
+            else:
+                state[key].update(r.asDict(), passes=state[key]["passes"] + 1)
     return spark.createDataFrame(
         [(y, m, s["passes"], s["n"], s["total"] - s["n"], s["mean"], s["sd"]) for (y, m), s in state.items()],
         "src_year INT, src_month INT, passes INT, kept BIGINT, removed BIGINT, mean DOUBLE, stddev DOUBLE")

@@ -50,16 +50,18 @@ def top_pickup_zones_by_revenue(trips: DataFrame, k: int = 5) -> DataFrame:
     """Per file, pickup zones whose revenue rank is at most ``k``, ties kept.
 
     rank is one plus the number of zones of the file with strictly greater
-    revenue. The window runs over per-zone totals, one partition per file,
+    revenue. Zones are ranked by exact decimal sums, so equal revenues tie in
+    whatever order their records are added. The window runs over per-zone totals, one partition per file,
     so each window partition holds at most the number of zones.
     """
     per_zone = (
         trips.where(F.col("PULocationID").isNotNull())
         .groupBy("src_year", "src_month", F.col("PULocationID").alias("pickup_location_id"))
-        .agg(F.sum("total_amount").alias("revenue"))
+        .agg(F.sum("total_amount").alias("revenue"),
+             F.sum(F.col("total_amount").cast("decimal(20,6)")).alias("exact"))
         .where(F.col("revenue").isNotNull())
     )
-    w = Window.partitionBy("src_year", "src_month").orderBy(F.col("revenue").desc())
+    w = Window.partitionBy("src_year", "src_month").orderBy(F.col("exact").desc())
     return per_zone.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k).select(
         "src_year", "src_month", "pickup_location_id", "rank", "revenue")
 

@@ -23,6 +23,7 @@ from tripledger.sources.tables import select_files
 
 STAGING_TABLE = "stg.stg_green_taxi"
 MART_TABLE = "fct.fct_daily_revenue"
+CHECKS_TABLE = "stg.stg_green_taxi_checks"
 
 
 def load_raw(trips: DataFrame, color: str = "green", year: int = 2021,
@@ -30,11 +31,16 @@ def load_raw(trips: DataFrame, color: str = "green", year: int = 2021,
              path: str | None = None) -> str:
     """Append the requested monthly files to the yearly raw table; returns its name.
 
-    The month text is validated before the write; earlier months stay.
+    The month text is validated, and every month must have its file, before
+    anything is written; earlier months stay.
     """
     month_list = as_month_range(months)
     table = table or raw_table_name(color, year)
-    append_to_raw_table(select_files(trips, year, month_list), table, path)
+    files = select_files(trips, year, month_list)
+    missing = sorted(set(month_list) - {r["src_month"] for r in files.select("src_month").distinct().collect()})
+    if missing:
+        raise ValueError(f"no {color} file for {year}, months {missing}")
+    append_to_raw_table(files, table, path)
     return table
 
 
@@ -72,22 +78,24 @@ class EltResult:
     raw_table: str
     staging_table: str
     mart_table: str
-    checks: DataFrame
+    checks_table: str
 
 
 def elt_full_run(spark: SparkSession, trips: DataFrame, color: str = "green", year: int = 2021,
                  months: str | MonthRange | list[int] = "1-3", target: str = "prod",
                  raw_table: str | None = None, raw_path: str | None = None,
-                 staging_table: str = STAGING_TABLE, mart_table: str = MART_TABLE) -> EltResult:
+                 staging_table: str = STAGING_TABLE, mart_table: str = MART_TABLE,
+                 checks_table: str = CHECKS_TABLE) -> EltResult:
     """Append months to the raw table, rebuild staging and mart, then check staging.
 
-    Failing checks are reported, not raised.
+    The check report is written to ``checks_table``. Failing checks are
+    reported, not raised.
     """
     month_list = as_month_range(months)
     raw = load_raw(trips, color, year, month_list, raw_table, raw_path)
     stg = build_staging(spark, raw, target, color, staging_table)
     mart = build_mart(spark, stg, year, "iso", mart_table)
-    return EltResult(raw, stg, mart, staging_checks(spark, stg))
+    return EltResult(raw, stg, mart, materialize(staging_checks(spark, stg), checks_table))
 
 
 # Equivalent SQL (DuckDB): the raw table after loading green 2021-01 to 2021-03.

@@ -39,7 +39,7 @@ def _trigger(writer, available_now: bool, interval: str | None):
 def _versioned_sink(path: str):
     """foreachBatch writer: the batch's changed rows go to ``{path}/batch_id={id}``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
     return write
 
 

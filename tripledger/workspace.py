@@ -17,8 +17,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by the session, for run folders and checkpoints.
 
     Uses the SparkContext checkpoint folder when one is set, else the
-    ``spark.checkpoint.dir`` setting, else the catalog warehouse folder (which
-    a cluster also keeps on shared storage).
+    ``spark.checkpoint.dir`` setting. Without either, a local session uses its
+    warehouse folder and a cluster raises.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
@@ -28,6 +28,8 @@ def shared_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(folder)
             folder = sc.getCheckpointDir() or folder
     if not folder:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 

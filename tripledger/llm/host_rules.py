@@ -102,7 +102,7 @@ def judge(docs: DataFrame, host: str = "source", text: str = "text",
     judged one by one; an empty table gives an empty result.
     """
     measured = stored(measure(docs, host, text, docs.columns if carry is None else carry), "host-rules")
-    verdicts = host_verdicts(measured).withColumnRenamed("host", "judged_host")
+    verdicts = stored(host_verdicts(measured), "host-verdicts").withColumnRenamed("host", "judged_host")
     joined = measured.join(verdicts, F.col("host").eqNullSafe(F.col("judged_host")), "left")
     base = ((F.col("n_words") < MIN_WORDS)
             | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))

@@ -81,6 +81,7 @@ def mix(docs: DataFrame, source: str = "source", text: str = "text", carry: list
         F.col("target_source").alias("block_source"), F.col("block").alias("start_block"),
         (F.sum("block_size").over(Window.partitionBy("target_source").orderBy("block")) - F.col("block_size"))
         .alias("block_start"))
+    starts = stored(starts, "mix-starts")  # its size is then known, and the documents need no second shuffle
     inside = Window.partitionBy("source", "block").orderBy(F.shiftrightunsigned("key", 0), "size").rowsBetween(
         Window.unboundedPreceding, -1)
     df = placed.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(

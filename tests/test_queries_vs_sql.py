@@ -14,6 +14,7 @@ from tripledger.operators import (
     revenue,
     staging,
     timeseries,
+    trips,
     zones,
 )
 from tripledger.plans import elt, etl, marts
@@ -54,6 +55,10 @@ PAIRS = [
     (jobs.weekly_revenue_iso, timeseries.WEEKLY_REVENUE_ISO_SQL),
     (jobs.revenue_outlier_days, timeseries.REVENUE_OUTLIER_DAYS_SQL),
     (jobs.etl_elt_daily_reconciliation, timeseries.ETL_ELT_DAILY_RECONCILIATION_SQL),
+    (jobs.mart_revision_history, timeseries.MART_REVISION_HISTORY_SQL),
+    (jobs.deployment_mart_audit, loadlog.DEPLOYMENT_MART_AUDIT_SQL),
+    (jobs.peak_trips_in_progress, trips.PEAK_TRIPS_IN_PROGRESS_SQL),
+    (jobs.route_fare_profile, trips.ROUTE_FARE_PROFILE_SQL),
     (jobs.approx_heavy_pickup_zones, approx.APPROX_HEAVY_PICKUP_ZONES_SQL),
     (jobs.approx_distinct_zones_per_day, approx.APPROX_DISTINCT_ZONES_PER_DAY_SQL),
     (jobs.land_monthly_files, landing.LAND_MONTHLY_FILES_SQL),
@@ -91,6 +96,8 @@ ZONE_SENSITIVE = [
     (jobs.source_month_leakage, diagnostics.SOURCE_MONTH_LEAKAGE_SQL),
     (jobs.trip_time_anomalies, diagnostics.TRIP_TIME_ANOMALIES_SQL),
     (jobs.monthly_revenue_rollup, timeseries.MONTHLY_REVENUE_ROLLUP_SQL),
+    (jobs.peak_trips_in_progress, trips.PEAK_TRIPS_IN_PROGRESS_SQL),
+    (jobs.route_fare_profile, trips.ROUTE_FARE_PROFILE_SQL),
 ]
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.conftest import normalized
 from tripledger.operators import staging
+from tripledger.operators.revenue import daily_revenue_report, raw_year_mart
 from tripledger.plans import elt, etl, marts, resume
 from tripledger.sources import landing, rawtable
 from tripledger.sources.tables import read_trips, select_files
-from tripledger.workspace import database_at, fresh_external_table, new_run_dir
+from tripledger.workspace import database_at, run_database
 
 
 @pytest.fixture(scope="module")
@@ -81,15 +82,13 @@ def test_monthly_tables(spark, green, tmp_path):
 
 
 def _fresh_raw(spark, label):
-    run = new_run_dir(spark, label)
-    table = rawtable.raw_table_name("green", 2021)
-    return table, fresh_external_table(spark, table, run)
+    return f"{run_database(spark, label)}.merged_tripdata_2021"
 
 
 def test_append_twice_keeps_two_copies(spark, green):
-    table, path = _fresh_raw(spark, "t-append")
-    elt.load_raw(green, "green", 2021, "1-1", table, path)
-    elt.load_raw(green, "green", 2021, "1-2", table, path)
+    table = _fresh_raw(spark, "t-append")
+    elt.load_raw(green, "green", 2021, "1-1", table)
+    elt.load_raw(green, "green", 2021, "1-2", table)
     n1 = select_files(green, 2021, [1]).count()
     n2 = select_files(green, 2021, [2]).count()
     counts = {r.src_month: r["count"] for r in spark.table(table).groupBy("src_month").count().collect()}
@@ -98,21 +97,21 @@ def test_append_twice_keeps_two_copies(spark, green):
 
 
 def test_replace_months_is_idempotent(spark, green):
-    table, path = _fresh_raw(spark, "t-replace")
+    table = _fresh_raw(spark, "t-replace")
     for m in (1, 2, 3):
-        rawtable.append_to_raw_table(select_files(green, 2021, [m]), table, path)
-    rawtable.append_to_raw_table(select_files(green, 2021, [2]), table, path)
+        rawtable.append_to_raw_table(select_files(green, 2021, [m]), table)
+    rawtable.append_to_raw_table(select_files(green, 2021, [2]), table)
     for _ in range(2):
-        rawtable.replace_months_in_raw_table(green, table, 2021, [2, 3], path)
+        rawtable.replace_months_in_raw_table(green, table, 2021, [2, 3])
     with pytest.raises(ValueError):
-        rawtable.replace_months_in_raw_table(green, table, 2030, [1], path)
+        rawtable.replace_months_in_raw_table(green, table, 2030, [1])
     assert normalized(spark.table(table).collect()) == normalized(select_files(green, 2021, [1, 2, 3]).collect())
 
 
 def test_dedup_merge_stores_each_record_once(spark, green):
-    table, path = _fresh_raw(spark, "t-merge")
+    table = _fresh_raw(spark, "t-merge")
     for months in ([1], [2], [1, 2], [2]):
-        rawtable.merge_distinct_into_raw_table(green, table, 2021, months, path)
+        rawtable.merge_distinct_into_raw_table(green, table, 2021, months)
     expected = select_files(green, 2021, [1, 2]).distinct()
     assert normalized(spark.table(table).collect()) == normalized(expected.collect())
 
@@ -125,18 +124,77 @@ def test_quarantine_partitions_the_input(spark, green):
     assert all(r.failed_columns == sorted(set(r.failed_columns)) for r in bad.collect())
 
 
-def test_mart_merge_equals_rebuild_and_rejects_repeats(spark, green):
-    run = new_run_dir(spark, "t-mart")
-    db = database_at(spark, "mart_merge_test", run)
-    names = dict(mart_table=f"{db}.m", state_table=f"{db}.s", ledger_table=f"{db}.l")
+def _mart_tables(spark, label):
+    db = run_database(spark, label)
+    return dict(mart_table=f"{db}.m", state_table=f"{db}.s")
+
+
+def test_mart_merge_equals_rebuild_and_repeats_change_nothing(spark, green):
+    names = _mart_tables(spark, "t-mart")
     marts.merge_into_mart(spark, select_files(green, 2021, list(range(1, 7))), 2021, **names)
     marts.merge_into_mart(spark, select_files(green, 2021, list(range(7, 13))), 2021, **names)
-    with pytest.raises(ValueError, match="already merged"):
-        marts.merge_into_mart(spark, select_files(green, 2021, [7]), 2021, **names)
-    from tripledger.operators.revenue import raw_year_mart
+    marts.merge_into_mart(spark, select_files(green, 2021, [6, 7]), 2021, **names)
     assert normalized(spark.table(names["mart_table"]).collect()) == normalized(raw_year_mart(green).collect())
 
 
+def test_mart_merge_stopped_half_way_is_mended_by_a_retry(spark, green, monkeypatch):
+    names = _mart_tables(spark, "t-mart-stop")
+    marts.merge_into_mart(spark, select_files(green, 2021, [1, 2]), 2021, **names)
+    write = marts.overwrite_month
+
+    def stop_after_first(rows, table, year, month):
+        write(rows, table, year, month)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(marts, "overwrite_month", stop_after_first)
+    with pytest.raises(RuntimeError):
+        marts.merge_into_mart(spark, select_files(green, 2021, [3, 4]), 2021, **names)
+    monkeypatch.undo()
+    marts.merge_into_mart(spark, select_files(green, 2021, [3, 4]), 2021, **names)
+    expected = raw_year_mart(select_files(green, 2021, [1, 2, 3, 4]))
+    assert normalized(spark.table(names["mart_table"]).collect()) == normalized(expected.collect())
+
+
+def test_republished_month_replaces_the_old_one_everywhere(spark, green, tmp_path):
+    names, raw = _mart_tables(spark, "t-republished"), _fresh_raw(spark, "t-republished-raw")
+    elt.load_raw(green, "green", 2021, "1-3", raw)
+    marts.merge_into_mart(spark, spark.table(raw), 2021, **names)
+    before = {r[0]: r[1] for r in spark.table(names["mart_table"]).collect()}
+    # Made-up correction: every February charge is 1.00 higher.
+    corrected = select_files(green, 2021, [2]).withColumn("total_amount", F.col("total_amount") + 1.0)
+
+    def refresh():
+        return marts.refresh_republished_months(spark, corrected, raw, str(tmp_path), 2021, "2-2", **names)
+
+    changed = {r.dropoff_date: (r.old_revenue, r.new_revenue) for r in refresh().collect()}
+    expected = select_files(green, 2021, [1, 3]).unionByName(corrected)
+    after = {r[0]: r[1] for r in raw_year_mart(expected).collect()}
+    assert changed == {d: (before.get(d), v) for d, v in after.items() if before.get(d) != v}
+    assert changed and refresh().count() == 0
+    assert normalized(spark.table(raw).collect()) == normalized(expected.collect())
+    report = spark.read.parquet(str(tmp_path / "green_tripdata_2021-02_daily_revenue"))
+    assert normalized(report.collect()) == normalized(daily_revenue_report(corrected, 2021, [2]).collect())
+
+
+def test_resume_logs_finished_months_before_a_stop(spark, green, tmp_path, monkeypatch):
+    log = spark.createDataFrame([], resume.LOG_SCHEMA)
+    write = resume.write_report_folder
+
+    def stop_at_february(report, path):
+        if "2021-02" in path:
+            raise KeyboardInterrupt
+        return write(report, path)
+
+    monkeypatch.setattr(resume, "write_report_folder", stop_at_february)
+    args = (str(tmp_path / "log"), str(tmp_path / "out"), "dep-a", "green", 2021, "1-3")
+    with pytest.raises(KeyboardInterrupt):
+        resume.resume_monthly_reports(spark, green, log, *args)
+    monkeypatch.undo()
+    logged = spark.read.parquet(str(tmp_path / "log"))
+    assert {r.data_month: r.status for r in logged.collect()} == {1: "succeeded", 2: None}
+    assert resume.resume_monthly_reports(spark, green, logged, *args) == [2, 3]
+
+
 def test_resume_redoes_only_unfinished_months(spark, green, small_dir, tmp_path):
     # Made-up log: month 1 succeeded last, month 2 stopped, month 3 never attempted.
     log = spark.createDataFrame([
@@ -183,32 +241,36 @@ def test_dev_sample_is_one_choice_seen_by_mart_and_checks(spark, green):
     from tripledger.operators.quality import check_report
     from tripledger.operators.revenue import daily_revenue_mart
 
-    table, path = _fresh_raw(spark, "t-dev")
-    database_at(spark, "stg", new_run_dir(spark, "t-dev-db"))
-    raw = elt.load_raw(green, "green", 2021, "1-3", table, path)
-    stg = elt.build_staging(spark, raw, "dev")
+    table = _fresh_raw(spark, "t-dev")
+    raw = elt.load_raw(green, "green", 2021, "1-3", table)
+    stg = elt.build_staging(spark, raw, "dev", table=table.replace("merged_tripdata_2021", "staged"))
     sample = spark.table(stg).collect()
     assert len(sample) == min(100, spark.table(raw).count())
     staged = Counter(staging.stage_trips(spark.table(raw)).collect())
     assert all(staged[r] >= c for r, c in Counter(sample).items())
     sample_df = spark.createDataFrame(sample, spark.table(stg).schema)
-    mart = elt.build_mart(spark, stg, 2021, table="fct.dev_mart_check")
+    mart = elt.build_mart(spark, stg, 2021, table=table.replace("merged_tripdata_2021", "mart"))
     assert normalized(spark.table(mart).collect()) == normalized(daily_revenue_mart(sample_df).collect())
     assert normalized(elt.staging_checks(spark, stg).collect()) == normalized(check_report(sample_df).collect())
 
 
-def test_fresh_table_never_drops_managed_tables_or_files(spark, tmp_path):
-    run = str(tmp_path / "run")
-    database_at(spark, "safety_db", run)
-    spark.range(3).write.format("parquet").saveAsTable("safety_db.managed_one")
-    with pytest.raises(ValueError, match="refusing"):
-        fresh_external_table(spark, "safety_db.managed_one", run)
-    assert spark.table("safety_db.managed_one").count() == 3
-    path = fresh_external_table(spark, "safety_db.external_one", run)
-    spark.range(2).write.format("parquet").option("path", path).saveAsTable("safety_db.external_one")
-    fresh_external_table(spark, "safety_db.external_one", run)
-    assert not spark.catalog.tableExists("safety_db.external_one")
-    assert spark.read.parquet(path).count() == 2
+def test_file_route_reads_months_whose_types_drift(spark, green, tmp_path):
+    plain = etl.extract(green, str(tmp_path / "plain"), "green", 2021, "1-1")
+    drifted = str(tmp_path / "green_tripdata_2021-01.parquet")
+    (spark.read.parquet(plain[1]).withColumn("total_amount", F.col("total_amount").cast("decimal(12,2)"))
+     .drop("src_year", "src_month").write.parquet(drifted))
+    assert (etl.month_report(spark, drifted, "green", 2021, 1).collect()
+            == etl.month_report(spark, plain[1], "green", 2021, 1).collect())
+
+
+def test_load_of_landed_months_needs_every_file(spark, green, tmp_path):
+    table = _fresh_raw(spark, "t-landed")
+    landing.land_months(green, str(tmp_path), "green", 2021, "1-2")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        rawtable.load_landed_months(spark, str(tmp_path), table, "green", 2021, "1-3")
+    assert not spark.catalog.tableExists(table)
+    rawtable.load_landed_months(spark, str(tmp_path), table, "green", 2021, "1-2")
+    assert normalized(spark.table(table).collect()) == normalized(select_files(green, 2021, [1, 2]).collect())
 
 
 def test_empty_month_replaces_its_table(spark, green, tmp_path):

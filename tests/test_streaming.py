@@ -20,18 +20,19 @@ def green(spark, small_dir):
 
 
 def _run_in_two_parts(spark, green, tmp_path, start, read=None):
-    """Land months 1-4, drain, 'stop', land 5-8, restart from the checkpoint, drain."""
-    land = str(tmp_path / "landing")
+    """Land months 1-4, drain, 'stop', land 5-8 and month 2 again, restart from the checkpoint, drain."""
+    land, out, cp = (str(tmp_path / d) for d in ("landing", "out", "cp"))
     land_months(green, land, "green", 2021, [3, 1, 4, 2])
-    start(monthly_file_stream(spark, land, "green", max_files_per_trigger=1),
-          str(tmp_path / "out"), str(tmp_path / "cp")).awaitTermination()
-    land_months(green, land, "green", 2021, [8, 5, 6, 7])
-    start(monthly_file_stream(spark, land, "green", max_files_per_trigger=1),
-          str(tmp_path / "out"), str(tmp_path / "cp")).awaitTermination()
+    start(monthly_file_stream(spark, land, "green", max_files_per_trigger=3), out, cp).awaitTermination()
+    land_months(green, land, "green", 2021, [8, 5, 6, 7, 2])
+    start(monthly_file_stream(spark, land, "green", max_files_per_trigger=3), out, cp).awaitTermination()
     # A third restart with nothing new changes nothing.
-    start(monthly_file_stream(spark, land, "green"), str(tmp_path / "out"), str(tmp_path / "cp")).awaitTermination()
-    out = read(spark, str(tmp_path / "out")) if read else spark.read.parquet(str(tmp_path / "out"))
-    return out, green.where(F.col("src_month") <= 8)
+    start(monthly_file_stream(spark, land, "green"), out, cp).awaitTermination()
+    return (read or _read_raw)(spark, out), green.where(F.col("src_month") <= 8)
+
+
+def _read_raw(spark, path):
+    return spark.read.parquet(path)
 
 
 def test_raw_ingest_exactly_once(spark, green, tmp_path):
@@ -89,16 +90,15 @@ def test_watermark_closes_days_and_drops_late_records(spark, tmp_path):
     assert "2021-02-28" not in days
 
 
-def test_versioned_table_keeps_latest_per_key_and_replays_in_place(spark, tmp_path):
-    path = str(tmp_path / "versioned")
-    write = sj._versioned_sink(path)
-    schema = "dropoff_date STRING, revenue DOUBLE, n_trips BIGINT"
-    write(spark.createDataFrame([("2021-01-01", 1.0, 1), ("2021-01-02", 2.0, 1)], schema), 0)
-    write(spark.createDataFrame([("2021-01-02", 5.0, 3)], schema), 1)
-    # A replay of batch 1 after a restart rewrites the same folder.
-    write(spark.createDataFrame([("2021-01-02", 5.0, 3)], schema), 1)
-    got = {r.dropoff_date: (r.revenue, r.n_trips) for r in sj.read_latest(spark, path, ["dropoff_date"]).collect()}
-    assert got == {"2021-01-01": (1.0, 1), "2021-01-02": (5.0, 3)}
+def test_misfiled_records_are_kept_aside(spark, green, tmp_path):
+    land, out = str(tmp_path / "landing"), str(tmp_path / "misfiled")
+    land_months(green, land, "green", 2021, "1-12")
+    sj.start_misfiled_records(monthly_file_stream(spark, land), out, str(tmp_path / "cp")).awaitTermination()
+    first = F.make_date("src_year", "src_month", F.lit(1))
+    day = F.to_date("lpep_dropoff_datetime")
+    expected = green.where(day.isNull() | (day < F.date_sub(first, 1)) | (day > F.add_months(first, 1)))
+    assert expected.count() > 0
+    assert normalized(spark.read.parquet(out).collect()) == normalized(expected.collect())
 
 
 def test_landed_glob_matches_both_layouts():

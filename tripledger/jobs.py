@@ -24,18 +24,15 @@ from tripledger.operators import (
     staging,
     timeseries,
     trim,
+    trips,
     zones,
 )
 from tripledger.plans import elt, etl, marts
 from tripledger.sources.landing import land_all_files, land_months
-from tripledger.sources.rawtable import raw_table_name
 from tripledger.sources.tables import read_load_runs, read_trips, read_zones
 from tripledger.streaming import jobs as stream_jobs
 from tripledger.streaming.sources import monthly_file_stream
-from tripledger.workspace import database_at, fresh_external_table, new_run_dir
-
-# Database that receives the per-month report tables of the table route.
-REPORT_DATABASE = "taxi_reports"
+from tripledger.workspace import new_run_dir, run_database
 
 
 # --- revenue reports and marts ------------------------------------------------
@@ -223,6 +220,27 @@ def etl_elt_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return timeseries.etl_elt_daily_reconciliation(read_trips(spark, data_dir, "green"), 2021)
 
 
+def mart_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green mart revenue per day as it stood after each monthly file."""
+    return timeseries.mart_revision_history(read_trips(spark, data_dir, "green"))
+
+
+def deployment_mart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deployment's yearly mart revenue against every monthly file loaded once."""
+    return loadlog.deployment_mart_audit(read_load_runs(spark, data_dir), {
+        "green": read_trips(spark, data_dir, "green"), "yellow": read_trips(spark, data_dir, "yellow")})
+
+
+def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green trips under way at the busiest moment of each day."""
+    return trips.peak_trips_in_progress(read_trips(spark, data_dir, "green"))
+
+
+def route_fare_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median fare, minutes and miles of green trips between any two zones."""
+    return trips.route_fare_profile(read_trips(spark, data_dir, "green"), read_zones(spark, data_dir))
+
+
 # --- landing and the file-based route -------------------------------------------
 
 def land_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +277,7 @@ def etl_three_stage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_cloud_monthly_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land in the bucket layout and overwrite one report table per month; read back."""
     run = new_run_dir(spark, "etl-tables")
-    db = database_at(spark, REPORT_DATABASE, run)
+    db = run_database(spark, "etl-report-tables")
     names = etl.etl_to_tables(spark, read_trips(spark, data_dir, "green"), f"{run}/landing", db,
                               "green", 2021, "1-3")
     parts = [spark.table(n).select(F.lit(n.split(".", 1)[1]).alias("table_name"), "dropoff_date",
@@ -272,62 +290,55 @@ def etl_cloud_monthly_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the load-and-transform route -------------------------------------------------
 
-def _fresh_raw_load(spark: SparkSession, data_dir: str, label: str, months: str = "1-3") -> str:
-    run = new_run_dir(spark, label)
-    table = raw_table_name("green", 2021)
-    path = fresh_external_table(spark, table, run)
-    for db in ("stg", "fct"):
-        database_at(spark, db, run)
-    return elt.load_raw(read_trips(spark, data_dir, "green"), "green", 2021, months, table, path)
+def _load_raw(spark: SparkSession, data_dir: str, db: str) -> str:
+    return elt.load_raw(read_trips(spark, data_dir, "green"), "green", 2021, "1-3", f"{db}.merged_tripdata_2021")
+
+
+def _load_and_stage(spark: SparkSession, data_dir: str, db: str, target: str = "prod") -> str:
+    return elt.build_staging(spark, _load_raw(spark, data_dir, db), target, table=f"{db}.stg_green_taxi")
 
 
 def elt_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append green files 2021-01 to 2021-03 to a new yearly raw table; the table."""
-    return spark.table(_fresh_raw_load(spark, data_dir, "elt-raw"))
+    return spark.table(_load_raw(spark, data_dir, run_database(spark, "elt-raw")))
 
 
 def elt_staging_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild stg.stg_green_taxi (prod) from the raw load; the staging table."""
-    raw = _fresh_raw_load(spark, data_dir, "elt-staging")
-    return spark.table(elt.build_staging(spark, raw, "prod"))
+    """Build the staging table (prod) from the raw load; the staging table."""
+    return spark.table(_load_and_stage(spark, data_dir, run_database(spark, "elt-staging")))
 
 
 def dev_sample_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild stg.stg_green_taxi for the dev target (any 100 rows); the staging table."""
-    raw = _fresh_raw_load(spark, data_dir, "elt-dev")
-    return spark.table(elt.build_staging(spark, raw, "dev"))
+    """Build the staging table for the dev target (any 100 rows); the staging table."""
+    return spark.table(_load_and_stage(spark, data_dir, run_database(spark, "elt-dev"), "dev"))
 
 
 def elt_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild fct.fct_daily_revenue from staging over the raw load; the mart table."""
-    raw = _fresh_raw_load(spark, data_dir, "elt-mart")
-    stg = elt.build_staging(spark, raw, "prod")
-    return spark.table(elt.build_mart(spark, stg, 2021)).orderBy("dropoff_date")
+    """Build the revenue mart from staging over the raw load; the mart table."""
+    db = run_database(spark, "elt-mart")
+    stg = _load_and_stage(spark, data_dir, db)
+    return spark.table(elt.build_mart(spark, stg, 2021, table=f"{db}.fct_daily_revenue")).orderBy("dropoff_date")
 
 
 def elt_staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fourteen checks on the staging table built from the raw load."""
-    raw = _fresh_raw_load(spark, data_dir, "elt-tests")
-    return elt.staging_checks(spark, elt.build_staging(spark, raw, "prod"))
+    return elt.staging_checks(spark, _load_and_stage(spark, data_dir, run_database(spark, "elt-tests")))
 
 
 def elt_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw load, staging, mart and checks for green 2021-01 to 2021-03; the mart."""
-    run = new_run_dir(spark, "elt-full")
-    table = raw_table_name("green", 2021)
-    path = fresh_external_table(spark, table, run)
-    for db in ("stg", "fct"):
-        database_at(spark, db, run)
+    db = run_database(spark, "elt-full")
     result = elt.elt_full_run(spark, read_trips(spark, data_dir, "green"), "green", 2021, "1-3",
-                              raw_table=table, raw_path=path)
+                              raw_table=f"{db}.merged_tripdata_2021", staging_table=f"{db}.stg_green_taxi",
+                              mart_table=f"{db}.fct_daily_revenue", checks_table=f"{db}.stg_green_taxi_checks")
     return spark.table(result.mart_table).orderBy("dropoff_date")
 
 
 def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split staged green records into staging and quarantine tables; the quarantine."""
-    database_at(spark, "stg", new_run_dir(spark, "quarantine"))
+    db = run_database(spark, "quarantine")
     staged = staging.stage_trips(read_trips(spark, data_dir, "green"))
-    _, bad = marts.quarantine_bad_rows(staged, "stg.stg_green_taxi", "stg.stg_green_taxi_quarantine")
+    _, bad = marts.quarantine_bad_rows(staged, f"{db}.stg_green_taxi", f"{db}.stg_green_taxi_quarantine")
     return spark.table(bad)
 
 
@@ -343,7 +354,7 @@ def streaming_raw_ingest_checkpointed(spark: SparkSession, data_dir: str) -> Dat
     """Stream all landed green files into the raw table; the table once drained."""
     run, stream = _stream_green(spark, data_dir, "stream-raw")
     stream_jobs.start_raw_ingest(stream, f"{run}/raw", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/raw")
+    return spark.read.schema(stream.schema).parquet(f"{run}/raw").select(*stream.columns)
 
 
 def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,9 +379,16 @@ def streaming_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_watermarked_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream landed green files into days closed by an event-time watermark."""
+    """Stream landed green files into days closed by an event-time watermark.
+
+    The last days stay open until later trips arrive. Records dated far from
+    their file go to a table of their own beside the days.
+    """
     run, stream = _stream_green(spark, data_dir, "stream-watermark")
-    stream_jobs.start_watermarked_daily_revenue(stream, f"{run}/days", f"{run}/checkpoint").awaitTermination()
+    queries = [stream_jobs.start_watermarked_daily_revenue(stream, f"{run}/days", f"{run}/checkpoint"),
+               stream_jobs.start_misfiled_records(stream, f"{run}/misfiled", f"{run}/checkpoint-misfiled")]
+    for query in queries:
+        query.awaitTermination()
     return spark.read.parquet(f"{run}/days").orderBy("dropoff_date")
 
 

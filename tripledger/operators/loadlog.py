@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.functions.dates import iso_year
+from tripledger.functions.money import round_amount
+from tripledger.sources.layouts import layout_for
+
 LOAD_KEY = ["deployment", "target", "color", "data_year", "data_month"]
 
 
@@ -71,6 +75,41 @@ def load_attempt_summary(runs: DataFrame) -> DataFrame:
     )
 
 
+def deployment_mart_audit(runs: DataFrame, trips_by_color: dict[str, DataFrame]) -> DataFrame:
+    """How far each deployment's yearly mart is off, from months appended repeatedly or never.
+
+    Every succeeded raw-table attempt appended its monthly file once more.
+    ``mart_revenue`` counts a file as often as it was appended,
+    ``true_revenue`` counts every file of the year once, both over drop-offs
+    in the ISO year. Attempts for files without records are ignored.
+
+    Trips shrink to one row per file before they meet the log. File totals are
+    decimals, so equal sets of files give equal revenue in any order.
+    """
+    parts = []
+    for color, trips in trips_by_color.items():
+        in_year = iso_year(layout_for(color).dropoff_col) == F.col("src_year")
+        parts.append(trips.groupBy(F.lit(color).alias("color"), F.col("src_year").alias("data_year"),
+                                   F.col("src_month").alias("data_month")).agg(
+            F.sum(F.when(in_year, F.col("total_amount"))).cast("decimal(26,6)").alias("revenue")))
+    files = parts[0]
+    for p in parts[1:]:
+        files = files.unionByName(p)
+    years = files.groupBy("color", "data_year").agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("revenue").alias("true_revenue"))
+    loads = (clean_load_runs(runs)
+             .where((F.col("target") == "raw_table") & (F.col("status") == "succeeded"))
+             .groupBy("deployment", "color", "data_year", "data_month")
+             .agg(F.count(F.lit(1)).cast("decimal(10,0)").alias("loads")))
+    marts = loads.join(files, ["color", "data_year", "data_month"]).groupBy("deployment", "color", "data_year").agg(
+        F.count(F.lit(1)).alias("n_loaded"), F.count_if(F.col("loads") > 1).alias("months_repeated"),
+        F.sum(F.col("revenue") * F.col("loads")).alias("mart_revenue"))
+    return marts.join(years, ["color", "data_year"]).select(
+        "deployment", "color", "data_year", (F.col("n_files") - F.col("n_loaded")).alias("months_missing"),
+        "months_repeated", round_amount("mart_revenue").cast("double").alias("mart_revenue"),
+        round_amount("true_revenue").cast("double").alias("true_revenue"))
+
+
 _CLEAN_RUNS_SQL = """
 WITH r AS (SELECT DISTINCT ON (run_id) * REPLACE (lower(trim(color)) AS color) FROM load_runs)
 """
@@ -107,3 +146,23 @@ SELECT deployment, target, count(*) AS attempts,
        CAST(max(length(message)) FILTER (WHERE status = 'failed') AS INTEGER) AS longest_error
 FROM r GROUP BY 1, 2
 """
+
+# Equivalent SQL (DuckDB): each deployment's yearly mart against every file loaded once.
+DEPLOYMENT_MART_AUDIT_SQL = _CLEAN_RUNS_SQL + """
+, f AS (
+  SELECT 'green' AS color, src_year AS data_year, src_month AS data_month,
+         sum(total_amount) FILTER (WHERE isoyear(lpep_dropoff_datetime) = src_year) AS revenue
+  FROM green_trips GROUP BY 1, 2, 3
+  UNION ALL
+  SELECT 'yellow', src_year, src_month,
+         sum(total_amount) FILTER (WHERE isoyear(tpep_dropoff_datetime) = src_year)
+  FROM yellow_trips GROUP BY 1, 2, 3)
+, y AS (SELECT color, data_year, count(*) AS n_files, sum(revenue) AS revenue FROM f GROUP BY 1, 2)
+, l AS (SELECT deployment, color, data_year, data_month, count(*) AS n
+        FROM r WHERE target = 'raw_table' AND status = 'succeeded' GROUP BY 1, 2, 3, 4)
+SELECT l.deployment, l.color, l.data_year, any_value(y.n_files) - count(*) AS months_missing,
+       count(*) FILTER (WHERE l.n > 1) AS months_repeated, round(sum(l.n * f.revenue), 2) AS mart_revenue,
+       round(any_value(y.revenue), 2) AS true_revenue
+FROM l JOIN f USING (color, data_year, data_month) JOIN y ON y.color = l.color AND y.data_year = l.data_year
+GROUP BY 1, 2, 3
+"""

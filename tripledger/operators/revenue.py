@@ -38,6 +38,16 @@ def sum_by_day(df: DataFrame, ts_col: str, amount_col: str = "total_amount",
     )
 
 
+def file_day_sums(trips: DataFrame, color: str = "green") -> DataFrame:
+    """Per monthly file and drop-off day: unrounded revenue and trips, null drop-offs included.
+
+    Every file with records has rows here, so replacing a file's rows is
+    enough to replace the file.
+    """
+    return trips.groupBy("src_year", "src_month", day_key(layout_for(color).dropoff_col).alias("dropoff_date")).agg(
+        F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("n_trips"))
+
+
 def file_month_records(trips: DataFrame, color: str = "green") -> DataFrame:
     """Records whose drop-off lies in the calendar month of their own file."""
     return trips.where(in_file_month(layout_for(color).dropoff_col))

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.functions.dates import day_key, iso_week, iso_year, week_start
+from tripledger.functions.dates import day_key, in_file_month, iso_week, iso_year, week_start
 from tripledger.functions.money import round_amount
-from tripledger.operators.revenue import file_month_records, filter_report_year
+from tripledger.operators.revenue import filter_report_year
 from tripledger.sources.layouts import layout_for
 from tripledger.sources.tables import select_files
 
@@ -87,22 +87,32 @@ def revenue_outlier_days(trips: DataFrame, year: int = 2021, threshold: float =
 
 
 def etl_elt_daily_reconciliation(trips: DataFrame, year: int = 2021, color: str = "green") -> DataFrame:
-    """Day-by-day revenue of the per-file reports against the yearly mart."""
+    """Day-by-day revenue of the per-file reports against the yearly mart, from one scan."""
     dropoff = layout_for(color).dropoff_col
-    report = day_totals(
-        file_month_records(select_files(trips, year, list(range(1, 13)))
-                           .select("src_year", "src_month", dropoff, "total_amount"), color),
-        dropoff)
-    mart = mart_day_totals(trips, year, color)
-    r = report.select("dropoff_date", F.col("revenue").alias("r"), F.lit(True).alias("in_report"))
-    m = mart.select("dropoff_date", F.col("revenue").alias("m"), F.lit(True).alias("in_mart"))
-    return r.join(m, "dropoff_date", "full_outer").select(
-        "dropoff_date",
-        round_amount("r").alias("report_revenue"),
-        round_amount("m").alias("mart_revenue"),
-        F.coalesce("in_report", F.lit(False)).alias("in_report"),
-        F.coalesce("in_mart", F.lit(False)).alias("in_mart"),
-    )
+    in_report, in_mart = in_file_month(dropoff), iso_year(dropoff) == F.lit(year)
+    amount = F.col("total_amount")
+    return select_files(trips, year).where(in_report | in_mart).groupBy(
+        day_key(dropoff).alias("dropoff_date")).agg(
+        round_amount(F.sum(F.when(in_report, amount))).alias("report_revenue"),
+        round_amount(F.sum(F.when(in_mart, amount))).alias("mart_revenue"),
+        F.bool_or(in_report).alias("in_report"), F.bool_or(in_mart).alias("in_mart"))
+
+
+def mart_revision_history(trips: DataFrame, color: str = "green") -> DataFrame:
+    """Each mart day's revenue as it stood after every monthly file that brought trips for it.
+
+    Each year's files are loaded in month order. Trips shrink to one row per
+    file and day first, so a day's window holds at most twelve rows.
+    """
+    dropoff = layout_for(color).dropoff_col
+    added = trips.where(iso_year(dropoff) == F.col("src_year")).groupBy(
+        "src_year", "src_month", day_key(dropoff).alias("dropoff_date")).agg(
+        F.count(F.lit(1)).alias("added_trips"), F.sum("total_amount").alias("added_revenue"))
+    day = Window.partitionBy("src_year", "dropoff_date").orderBy("src_month")
+    return added.select(
+        "src_year", "src_month", "dropoff_date", F.row_number().over(day).alias("revision"), "added_trips",
+        round_amount(F.sum("added_revenue").over(day)).alias("revenue"),
+        F.lead("src_month").over(day).isNull().alias("is_final"))
 
 
 _MART_DAYS_SQL = """
@@ -158,3 +168,15 @@ SELECT coalesce(rp.dropoff_date, d.dropoff_date) AS dropoff_date,
        rp.dropoff_date IS NOT NULL AS in_report, d.dropoff_date IS NOT NULL AS in_mart
 FROM rp FULL OUTER JOIN d ON rp.dropoff_date = d.dropoff_date
 """
+
+# Equivalent SQL (DuckDB): every revision of the mart days of each year.
+MART_REVISION_HISTORY_SQL = """
+WITH a AS (
+  SELECT src_year, src_month, strftime(lpep_dropoff_datetime, '%Y-%m-%d') AS dropoff_date,
+         count(*) AS added_trips, sum(total_amount) AS added
+  FROM green_trips WHERE isoyear(lpep_dropoff_datetime) = src_year GROUP BY 1, 2, 3)
+SELECT src_year, src_month, dropoff_date,
+       CAST(count(*) OVER w AS INTEGER) AS revision, added_trips, round(sum(added) OVER w, 2) AS revenue,
+       src_month = max(src_month) OVER (PARTITION BY src_year, dropoff_date) AS is_final
+FROM a WINDOW w AS (PARTITION BY src_year, dropoff_date ORDER BY src_month)
+"""

@@ -15,11 +15,11 @@ independent Spark jobs that ``load`` runs concurrently.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripledger.functions.months import MonthRange
 from tripledger.operators.revenue import daily_revenue_report
-from tripledger.sources.landing import as_month_range, land_months
+from tripledger.sources.landing import as_month_range, land_months, read_landed_file
 from tripledger.sources.layouts import layout_for
 from tripledger.sources.reports import (
     ensure_database,
@@ -37,11 +37,10 @@ def extract(trips: DataFrame, landing_root: str, color: str = "green", year: int
 
 
 def month_report(spark: SparkSession, landed_path: str, color: str, year: int, month: int) -> DataFrame:
-    """The formatted daily revenue report of one landed month."""
-    dropoff = layout_for(color).dropoff_col
-    df = spark.read.parquet(landed_path).select(dropoff, "total_amount")
-    tagged = df.withColumns({"src_year": F.lit(year).cast("int"), "src_month": F.lit(month).cast("int")})
-    return daily_revenue_report(tagged, year, [month], color)
+    """The formatted daily revenue report of one landed month, whatever types its file stores."""
+    needed = T.StructType([T.StructField(layout_for(color).dropoff_col, T.TimestampNTZType()),
+                           T.StructField("total_amount", T.DoubleType())])
+    return daily_revenue_report(read_landed_file(spark, landed_path, year, month, needed), year, [month], color)
 
 
 def transform(spark: SparkSession, landed: dict[int, str], color: str = "green",
@@ -84,7 +83,6 @@ def read_reports(spark: SparkSession, folders: dict[int, str], color: str, year:
     return read_report_folders(spark, folders, color, year).orderBy("dropoff_date")
 
 
-
 # Equivalent SQL (DuckDB): the written report folders of green 2021-01 to 2021-03.
 ETL_MONTHLY_REPORTS_SQL = """
 SELECT printf('green_tripdata_2021-%02d_daily_revenue', src_month) AS output_name,

@@ -1,26 +1,31 @@
 """Incremental mart upkeep and quarantine of rows that fail the checks.
 
 The mart stores rounded revenue, and rounded values cannot be added up
-exactly, so the merge keeps a companion state table of unrounded day sums
-and a ledger of the monthly files already merged. A merge combines the
-batch's day sums with the state by a full outer join on the day, rewrites
-the (small, one row per day) state and mart, and records the batch's files;
-a batch holding an already-merged file is rejected before anything changes.
+exactly, so the merge keeps a state table of unrounded day sums, partitioned
+by monthly file. A merge replaces the partitions of the files it brings and
+derives the mart from the whole state (a row per file and day). Merging a
+file again therefore changes nothing, a corrected file takes the place of
+the old one, and a merge stopped at any point is mended by running it again.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.functions.dates import day_key
 from tripledger.functions.money import round_amount
+from tripledger.functions.months import MonthRange
 from tripledger.operators.quality import failed_columns
-from tripledger.operators.revenue import filter_report_year
-from tripledger.sources.layouts import layout_for
-from tripledger.sources.reports import ensure_database
+from tripledger.operators.revenue import daily_revenue_report, file_day_sums, filter_report_year
+from tripledger.sources.landing import as_month_range
+from tripledger.sources.rawtable import (
+    create_raw_table,
+    overwrite_month,
+    replace_months_in_raw_table,
+    table_exists,
+)
+from tripledger.sources.reports import ensure_database, write_monthly_report_folders
+from tripledger.sources.tables import select_files
 from tripledger.workspace import cut_lineage
 
 
@@ -29,63 +34,54 @@ def _ensure_db_of(spark: SparkSession, table: str) -> None:
         ensure_database(spark, table.split(".")[0])
 
 
-def batch_day_sums(batch: DataFrame, year: int, calendar: str = "iso", color: str = "green") -> DataFrame:
-    """Per report-year day of a batch: unrounded revenue sum and trip count."""
-    dropoff = layout_for(color).dropoff_col
-    kept = filter_report_year(batch.select(dropoff, "total_amount"), dropoff, year, calendar)
-    return kept.groupBy(day_key(dropoff).alias("dropoff_date")).agg(
-        F.sum("total_amount").alias("revenue_sum"), F.count(F.lit(1)).alias("n_trips"))
-
-
-def _add_nullable(a, b):
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
-
-
 def merge_into_mart(spark: SparkSession, batch: DataFrame, year: int = 2021,
                     mart_table: str = "fct.fct_daily_revenue",
                     state_table: str = "fct.fct_daily_revenue_state",
-                    ledger_table: str = "fct.fct_daily_revenue_files",
                     calendar: str = "iso", color: str = "green") -> str:
-    """Upsert a batch of loaded records into the mart by drop-off day.
+    """Bring whole monthly files into the mart by drop-off day; returns the mart table.
 
-    Changed days are updated with the combined sum, new days inserted,
-    untouched days kept. Raises ``ValueError`` if the batch holds a monthly
-    file that was merged before, so merging a batch twice changes nothing.
+    Changed days get the new combined sum, new days are inserted, all others
+    keep theirs. The mart covers the files of ``year``.
     """
-    files = [(r["src_year"], r["src_month"]) for r in
-             batch.select("src_year", "src_month").distinct().collect()]
-    for t in (mart_table, state_table, ledger_table):
+    for t in (mart_table, state_table):
         _ensure_db_of(spark, t)
-    if spark.catalog.tableExists(ledger_table):
-        seen = {(r["src_year"], r["src_month"]) for r in spark.table(ledger_table).collect()}
-        again = sorted(set(files) & seen)
-        if again:
-            raise ValueError(f"files {again} were already merged into {mart_table}")
-    day_sums = batch_day_sums(batch, year, calendar, color)
-    if spark.catalog.tableExists(state_table):
-        old = spark.table(state_table).alias("o")
-        new = day_sums.alias("n")
-        state = old.join(new, "dropoff_date", "full_outer").select(
-            "dropoff_date",
-            _add_nullable(F.col("o.revenue_sum"), F.col("n.revenue_sum")).alias("revenue_sum"),
-            (F.coalesce(F.col("o.n_trips"), F.lit(0)) + F.coalesce(F.col("n.n_trips"), F.lit(0)))
-            .alias("n_trips"),
-        )
-    else:
-        state = day_sums
-    # The new state is read from the old one; materialize it before replacing.
-    state = cut_lineage(state)
-    state.write.format("parquet").mode("overwrite").saveAsTable(state_table)
-    (spark.table(state_table)
-     .select("dropoff_date", round_amount("revenue_sum").alias("revenue_daily_total_amount"))
+    day_sums = cut_lineage(file_day_sums(batch, color))
+    if not table_exists(spark, state_table):
+        create_raw_table(day_sums.limit(0), state_table)
+    for f in day_sums.select("src_year", "src_month").distinct().collect():
+        overwrite_month(day_sums, state_table, f["src_year"], f["src_month"])
+    days = select_files(spark.table(state_table), year).withColumn("day", F.col("dropoff_date").cast("timestamp_ntz"))
+    (filter_report_year(days, "day", year, calendar).groupBy("dropoff_date")
+     .agg(round_amount(F.sum("revenue")).alias("revenue_daily_total_amount"))
      .orderBy("dropoff_date").write.format("parquet").mode("overwrite").saveAsTable(mart_table))
-    merged_at = datetime.now()
-    ledger = spark.createDataFrame([(y, m, merged_at) for y, m in files],
-                                   "src_year INT, src_month INT, merged_at TIMESTAMP_NTZ")
-    ledger.write.format("parquet").mode("append").saveAsTable(ledger_table)
     return mart_table
 
 
+def refresh_republished_months(spark: SparkSession, corrected: DataFrame, raw_table: str, report_root: str,
+                               year: int = 2021, months: str | MonthRange | list[int] = "1-12",
+                               mart_table: str = "fct.fct_daily_revenue",
+                               state_table: str = "fct.fct_daily_revenue_state",
+                               calendar: str = "iso", color: str = "green") -> DataFrame:
+    """Put corrected monthly files in place of the old ones; returns the mart days that changed.
+
+    Replaces the months in the raw table, merges them into the mart and
+    rewrites their report folders under ``report_root``. Columns:
+    dropoff_date, old_revenue, new_revenue (null where the mart lacks the day
+    or has no amount). A second refresh with the same files returns no rows.
+    """
+    month_list = as_month_range(months)
+    old = cut_lineage(spark.table(mart_table))
+    replace_months_in_raw_table(corrected, raw_table, year, month_list)
+    loaded = select_files(spark.table(raw_table), year, month_list)
+    merge_into_mart(spark, loaded, year, mart_table, state_table, calendar, color)
+    write_monthly_report_folders({m: daily_revenue_report(loaded, year, [m], color) for m in month_list},
+                                 report_root, color, year)
+    before = old.select("dropoff_date", F.col("revenue_daily_total_amount").alias("old_revenue"))
+    after = spark.table(mart_table).select("dropoff_date", F.col("revenue_daily_total_amount").alias("new_revenue"))
+    return cut_lineage(before.join(after, "dropoff_date", "full_outer")
+                       .where(~F.col("old_revenue").eqNullSafe(F.col("new_revenue"))))
+
+
 def flag_failed_checks(staged: DataFrame) -> DataFrame:
     """Staged rows with ``failed_columns``: sorted names of the checks each fails."""
     return staged.withColumn("failed_columns", failed_columns())

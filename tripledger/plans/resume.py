@@ -8,6 +8,7 @@ one attempt per redone month is appended to the log.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,27 +45,28 @@ def resume_monthly_reports(spark: SparkSession, trips: DataFrame, runs: DataFram
                            target: str = "files") -> list[int]:
     """Redo the months that need it, log each attempt, and return the redone months.
 
-    ``runs`` is the log as read before the restart; the new attempts are
-    appended as Parquet to ``log_path``, with run ids after the log's largest.
+    ``runs`` is the log as read before the restart. Each new attempt is a
+    Parquet folder of its own under ``log_path``, with run ids after the log's
+    largest. It is written when the month starts, without a status, and again
+    when the month ends, so a hard stop leaves every finished month logged.
     """
-    month_list = as_month_range(months)
-    redo = months_to_redo(runs, deployment, color, year, month_list, target)
+    redo = months_to_redo(runs, deployment, color, year, as_month_range(months), target)
     next_id = (runs.agg(F.max("run_id")).first()[0] or 0) + 1
-    attempts = []
-    for i, m in enumerate(redo):
+    for run_id, m in enumerate(redo, next_id):
+        entry = f"{log_path.rstrip('/')}/attempt={run_id}-{uuid.uuid4().hex[:8]}"
         started = datetime.now()
-        report = daily_revenue_report(select_files(trips, year, [m]), year, [m], color)
+
+        def log(finished=None, status=None, rows=None, message=None):
+            attempt = (run_id, deployment, target, color, year, m, started, finished, status, rows, message)
+            spark.createDataFrame([attempt], LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(entry)
+
+        log()
         path = f"{output_root.rstrip('/')}/{report_folder_name(color, year, m)}"
         try:
-            write_report_folder(report, path)
+            write_report_folder(daily_revenue_report(select_files(trips, year, [m]), year, [m], color), path)
             rows = spark.read.parquet(path).count()
-            attempts.append((next_id + i, deployment, target, color, year, m, started, datetime.now(),
-                             "succeeded", rows, None))
         except Exception as exc:
-            attempts.append((next_id + i, deployment, target, color, year, m, started, datetime.now(),
-                             "failed", None, str(exc)))
-            spark.createDataFrame(attempts, LOG_SCHEMA).write.mode("append").parquet(log_path)
+            log(datetime.now(), "failed", message=str(exc))
             raise
-    if attempts:
-        spark.createDataFrame(attempts, LOG_SCHEMA).write.mode("append").parquet(log_path)
+        log(datetime.now(), "succeeded", rows)
     return redo

@@ -96,10 +96,16 @@ def scan_landed_month(spark: SparkSession, root: str, color: str, year: int, mon
                       layout: str = "flat", schema: T.StructType | None = None) -> DataFrame:
     """Read one landed month; a missing file is an error, not an empty result.
 
-    The month's ``src_year``/``src_month`` are set from the file's name, so the
+    ``src_year`` and ``src_month`` are set from the requested month, so the
     records are tagged with the file they came from.
     """
-    path = f"{root.rstrip('/')}/{landed_relative_path(color, year, month, layout)}"
+    return read_landed_file(spark, f"{root.rstrip('/')}/{landed_relative_path(color, year, month, layout)}",
+                            year, month, schema)
+
+
+def read_landed_file(spark: SparkSession, path: str, year: int, month: int,
+                     schema: T.StructType | None = None) -> DataFrame:
+    """The landed monthly file at ``path``, tagged with its month; with ``schema``, aligned to it by name."""
     df = spark.read.parquet(path)
     if schema is not None:
         df = align_to_schema(df, schema)

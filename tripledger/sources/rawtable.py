@@ -9,8 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tripledger.sources.landing import month_record_counts, require_months
+from pyspark.sql import types as T
+
+from tripledger.functions.months import MonthRange
+from tripledger.sources.landing import (
+    as_month_range,
+    month_record_counts,
+    require_months,
+    scan_landed_months,
+)
+from tripledger.sources.layouts import RAW_GREEN_SCHEMA
 from tripledger.sources.reports import ensure_database
 from tripledger.sources.tables import select_files
 from tripledger.workspace import cut_lineage
@@ -70,15 +78,30 @@ def replace_months_in_raw_table(trips: DataFrame, table: str, year: int, months:
     if not table_exists(spark, table):
         create_raw_table(select_files(trips, year, months), table, path)
         return
-    data_cols = [c for c in spark.table(table).columns if c not in PARTITION_COLS]
     for m in months:
-        view = f"_tripledger_replace_{abs(hash((table, m)))}"
-        select_files(trips, year, [m]).select(*data_cols).createOrReplaceTempView(view)
-        try:
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (src_year = {year}, src_month = {m}) "
-                      f"SELECT * FROM {view}")
-        finally:
-            spark.catalog.dropTempView(view)
+        overwrite_month(trips, table, year, m)
+
+
+def overwrite_month(rows: DataFrame, table: str, year: int, month: int) -> None:
+    """Replace one file's partition of ``table`` with that file's rows; other partitions stay."""
+    spark = rows.sparkSession
+    data_cols = [c for c in spark.table(table).columns if c not in PARTITION_COLS]
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (src_year = {year}, src_month = {month}) "
+              "SELECT * FROM {rows}", rows=select_files(rows, year, [month]).select(*data_cols))
+
+
+def load_landed_months(spark: SparkSession, landing_root: str, table: str, color: str = "green",
+                       year: int = 2021, months: str | MonthRange | list[int] = "1-12",
+                       layout: str = "flat", schema: T.StructType = RAW_GREEN_SCHEMA) -> str:
+    """Append landed monthly files to the raw table under one schema; returns the table.
+
+    Columns are matched by name and cast to ``schema``, so files whose types,
+    order or columns drift from month to month load alike. A month without a
+    file raises before anything is written.
+    """
+    files = scan_landed_months(spark, landing_root, color, year, as_month_range(months), layout, schema)
+    append_to_raw_table(files, table)
+    return table
 
 
 def merge_distinct_into_raw_table(trips: DataFrame, table: str, year: int, months: list[int],

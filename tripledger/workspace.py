@@ -53,26 +53,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def fresh_external_table(spark: SparkSession, table: str, run_dir: str) -> str:
-    """Prepare ``table`` to be created empty at a location inside ``run_dir``.
-
-    The table's database is created (at ``run_dir``) if absent. An existing
-    table of that name is detached from the catalog only when it is an
-    external table, which leaves its files in place; a managed table is never
-    dropped here, and raises instead. Returns the location for the new table.
-    """
-    if "." in table:
-        db = table.split(".")[0]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{run_dir}/{db}.db'")
-    if spark.catalog.tableExists(table):
-        kind = spark.catalog.getTable(table).tableType
-        if kind != "EXTERNAL":
-            raise ValueError(f"table {table} already exists as a {kind} table; refusing to replace it")
-        spark.sql(f"DROP TABLE {table}")
-    return f"{run_dir}/tables/{table.replace('.', '/')}"
-
-
 def database_at(spark: SparkSession, database: str, run_dir: str) -> str:
     """Create ``database`` at ``run_dir`` when the session does not have it yet."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{run_dir}/{database}.db'")
     return database
+
+
+def run_database(spark: SparkSession, label: str) -> str:
+    """A new, empty database for one run of a job, stored in that run's own folder.
+
+    Jobs that build tables only to return them use it, so they never touch
+    the tables of lasting databases.
+    """
+    run = new_run_dir(spark, label)
+    return database_at(spark, run.rsplit("/", 1)[1].replace("-", "_"), run)

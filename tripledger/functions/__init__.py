@@ -9,7 +9,6 @@ from tripledger.functions.dates import (
     iso_week,
     iso_year,
     iso_year_bounds,
-    month_key,
     week_start,
 )
 from tripledger.functions.money import format_amount, round_amount
@@ -26,7 +25,6 @@ __all__ = [
     "iso_week",
     "iso_year",
     "iso_year_bounds",
-    "month_key",
     "parse_month_range",
     "round_amount",
     "week_start",

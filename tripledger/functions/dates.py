@@ -46,11 +46,6 @@ def day_key(ts: str | Column) -> Column:
     return F.date_format(_col(ts), "yyyy-MM-dd")
 
 
-def month_key(ts: str | Column) -> Column:
-    """Calendar month as text, ``yyyy-MM``."""
-    return F.date_format(_col(ts), "yyyy-MM")
-
-
 def in_file_month(
     ts: str | Column, year_col: str = "src_year", month_col: str = "src_month"
 ) -> Column:

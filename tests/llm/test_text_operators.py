@@ -96,7 +96,9 @@ def test_host_measures_and_verdicts(docs, spark):
     assert kept == set(range(40, 100))  # the hint counts on the bad host only, and clean documents stay there too
 
 
-def test_mix_meets_targets_and_repeats_itself(docs):
+@pytest.mark.parametrize("block_words", [mixing.BLOCK_WORDS, 300])
+def test_mix_meets_targets_and_repeats_itself(docs, monkeypatch, block_words):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", block_words)
     columns = ["row.doc_id", "row.source", "size", "source_size", "target", "taken"]
     run = [sorted(mixing.mix(docs).select(*columns).collect(), key=lambda r: r[0]) for _ in range(2)]
     assert run[0] == run[1] and len(run[0]) == len(ROWS)

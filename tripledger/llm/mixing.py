@@ -3,8 +3,9 @@
 Every source is put in a random order that depends on its documents alone, and
 is read from the start until its budget of words is spent; a budget beyond the
 source's own size starts further passes over it. The order is cut into blocks
-of similar size, so that running totals need only one block in a task: totals
-per block first, then positions inside each block.
+of similar size. Running totals of the blocks show in which one a budget ends,
+and only that block has to be sorted to find the document at the border. All
+others lie before or after it, so the documents themselves never move.
 """
 
 from __future__ import annotations
@@ -66,27 +67,40 @@ def mix(docs: DataFrame, source: str = "source", text: str = "text", carry: list
     sized = stored(docs.select(
         F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.col(source).cast("string").alias("source"),
         count_words(F.col(text)).alias("size"),
-        F.xxhash64(F.lit(17), *[F.col(f"`{c}`") for c in carry]).alias("key")), "mix-sizes")
+        F.shiftrightunsigned(F.xxhash64(F.lit(17), *[F.col(f"`{c}`") for c in carry]), 1).alias("key"),
+        F.monotonically_increasing_id().alias("tie")), "mix-sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     ranked = sizes.withColumn("weight", cycled_weights(
         F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))))
-    targets = source_targets(ranked, max_epochs).withColumn(
-        "blocks", F.ceil(F.col("source_size") / BLOCK_WORDS) + 1).withColumnRenamed("source", "target_source")
-    targets = stored(targets, "mix-targets")
+    targets = stored(source_targets(ranked, max_epochs).select(
+        F.col("source").alias("target_source"), "source_size", "target",
+        F.expr("coalesce(budget div nullif(source_size, 0), 0)").alias("passes"),
+        F.expr("coalesce(budget % nullif(source_size, 0), 0)").alias("rest"),
+        F.ceil(F.col("source_size") / BLOCK_WORDS).alias("blocks")), "mix-targets")
+    cuts = stored(targets.join(
+        _borders(sized, targets), F.col("target_source").eqNullSafe(F.col("border_source")), "left"), "mix-cuts")
 
+    place = F.struct("key", "size", "tie")
+    last_pass = F.when(place < F.col("border"), F.col("size")).when(place == F.col("border"), F.col("part")).otherwise(0)
+    return sized.join(cuts, F.col("source").eqNullSafe(F.col("target_source"))).select(
+        "row", "size", "source_size", "target", (F.col("passes") * F.col("size") + last_pass).alias("taken"))
+
+
+def _borders(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """For every source with words, the document in which its last pass ends and the words taken of it."""
     # The upper bits of the key name the block, so blocks follow each other in the order of the keys.
-    block = F.floor((F.shiftrightunsigned("key", 32) / F.lit(2.0**32)) * F.col("blocks"))
-    placed = sized.join(targets, F.col("source").eqNullSafe(F.col("target_source"))).withColumn("block", block)
-    starts = placed.groupBy("target_source", "block").agg(F.sum("size").alias("block_size")).select(
-        F.col("target_source").alias("block_source"), F.col("block").alias("start_block"),
-        (F.sum("block_size").over(Window.partitionBy("target_source").orderBy("block")) - F.col("block_size"))
-        .alias("block_start"))
-    starts = stored(starts, "mix-starts")  # its size is then known, and the documents need no second shuffle
-    inside = Window.partitionBy("source", "block").orderBy(F.shiftrightunsigned("key", 0), "size").rowsBetween(
-        Window.unboundedPreceding, -1)
-    df = placed.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(
-        starts, F.col("source").eqNullSafe(F.col("block_source")) & (F.col("block") == F.col("start_block")))
-    rest = F.expr("budget % source_size") - F.col("block_start") - F.col("before")
-    taken = F.when(F.col("size") == 0, F.lit(0)).otherwise(
-        F.expr("budget div source_size") * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size"))))
-    return df.select("row", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    block = F.floor(F.shiftright("key", 31) / F.lit(2.0**32) * F.col("blocks"))
+    placed = sized.where("size > 0").select("source", "key", "size", "tie").join(
+        targets, F.col("source").eqNullSafe(F.col("target_source"))).withColumn("block", block)
+    in_order = Window.partitionBy("source").orderBy("block")
+    ends = placed.groupBy("source", "rest", "block").agg(F.sum("size").alias("block_size")).withColumn(
+        "start", F.sum("block_size").over(in_order) - F.col("block_size")).where(
+        "start <= rest AND rest < start + block_size")
+    ends = stored(ends.select(F.col("source").alias("end_source"), F.col("block").alias("end_block"), "start"), "mix-ends")
+
+    inside = Window.partitionBy("source").orderBy("key", "size", "tie")
+    return placed.join(
+        ends, F.col("source").eqNullSafe(F.col("end_source")) & (F.col("block") == F.col("end_block"))).withColumn(
+        "before", F.col("start") + F.sum("size").over(inside) - F.col("size")).where(
+        "before <= rest AND rest < before + size").select(
+        F.col("source").alias("border_source"), F.struct("key", "size", "tie").alias("border"), (F.col("rest") - F.col("before")).alias("part"))

@@ -50,12 +50,14 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The document at the border of a source's budget is cut to the words that
     are left. Documents without words cost nothing and stay.
     """
-    taken = mixing.mix(docs).withColumn("whole", F.when(F.col("size") == 0, F.lit(1)).otherwise(F.expr("taken div size")))
-    taken = taken.withColumn("part", F.when(F.col("size") == 0, F.lit(0)).otherwise(F.expr("taken % size")).cast("int"))
-    whole = taken.where("whole > 0").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("whole").cast("long"))))
-    part = taken.where("part > 0")
-    return whole.select("row.*").unionByName(
-        _with_text(part, docs.columns, F.array_join(F.slice(words(F.col("row.text")), F.lit(1), F.col("part")), " ")))
+    size, taken = F.col("size"), F.col("taken")
+    rest = F.filter(F.array(taken % size), lambda n: n > 0)
+    copies = F.when(size == 0, F.array(size)).otherwise(
+        F.concat(F.array_repeat(size, F.expr("int(taken div size)")), rest))
+    df = mixing.mix(docs).select("row", "size", F.explode(copies).alias("n"))
+    text = F.col("row.text")
+    return _with_text(df, docs.columns, F.when(F.col("n") == size, text).otherwise(
+        F.array_join(F.slice(words(text), F.lit(1), F.col("n").cast("int")), " ")))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -62,6 +63,18 @@ def test_ngram_components(docs, block_rows):
     assert sum(r.kept for r in got) == len(set(label))
 
 
+@pytest.mark.parametrize("block_rows", [2048, 50])
+def test_near_copies_made_of_common_passages_link(spark, block_rows):
+    # Made-up forms: every passage is in about a hundred documents, and only the copies share most of theirs.
+    rng = random.Random(3)
+    passages = [" ".join(f"p{k}w{j}" for j in range(30)) for k in range(40)]
+    forms = [" ".join(rng.sample(passages, 10)) for _ in range(400)]
+    rows = list(enumerate(forms + [f"{x} signed by number {i}" for i, x in enumerate(forms[::10])]))
+    got = ngram_join.join_by_ngrams(
+        spark.createDataFrame(rows, "doc_id long, text string"), n=4, percent=85, block_rows=block_rows).collect()
+    assert {r.id: r.component_id for r in got} == {i: i if i < 400 else 10 * (i - 400) for i, _ in rows}
+
+
 def test_shared_lines(docs):
     def key(line):
         return ascii_lower(line.strip(" \t\n\x0b\f\r"))

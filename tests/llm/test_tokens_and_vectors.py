@@ -96,3 +96,16 @@ def test_vector_copies(spark, block_rows):
     assert [got[i].n_links for i in range(len(unit))] == (linked.sum(axis=1) - 1).tolist()
     assert [got[i].component_id for i in range(len(unit))] == label.tolist()
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _ in odd)
+
+
+@pytest.mark.parametrize("neighbours", [512, 16])
+def test_near_copies_in_a_dense_topic(spark, neighbours):
+    rng = np.random.default_rng(8)
+    topic = np.sqrt(0.8) * np.eye(64)[0] + np.sqrt(0.2 / 63) * rng.standard_normal((4000, 64))
+    copies = topic[:200] + 0.045 * rng.standard_normal((200, 64))
+    x = np.float32(np.vstack([topic, copies]))
+    got = {r.id: r.n_links for r in vector_dedup.near_copies(spark.createDataFrame(
+        [(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, embedding array<float>"), neighbours=neighbours).collect()}
+    unit = x.astype("f8") / np.linalg.norm(x.astype("f8"), axis=1)[:, None]
+    linked = np.flatnonzero((unit @ unit.T >= 0.9).sum(axis=1) > 1)
+    assert len(linked) >= 300 and np.mean([got[i] > 0 for i in linked]) >= 0.99

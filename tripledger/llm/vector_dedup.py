@@ -3,9 +3,14 @@
 Each pass gives every vector a key of random-projection signs and sorts all
 vectors by it. Vectors that point almost the same way share long key prefixes
 and stand close together, so each is compared with its neighbours only. Pairs
-over the threshold from all passes are united. The number of passes follows
-from the number of vectors, so that a pair right at the threshold is met with
-the set probability; closer pairs are met sooner.
+over the threshold from all passes are united.
+
+In a dense topic many vectors share a prefix, and a pair needs a longer one to
+stand close together. So every pass also measures, for each vector, how long a
+prefix its near copies had to share. A vector stays in further passes until a
+near copy right at the threshold was met with the set probability; closer ones
+are met sooner. Where passes would take more work than comparing all vectors
+that are left with one another, these are compared in full.
 
 Inside the components found, links are then counted in full, block by block.
 """
@@ -35,6 +40,8 @@ BLOCK_ROWS = 2048
 def passes_needed(n: int, cosine: float, neighbours: int, recall: float) -> int:
     """Passes until a pair at ``cosine`` stood within ``neighbours`` of each other once with chance ``recall``.
 
+    This holds for vectors spread evenly, and is where the passes start.
+
     That takes an equal prefix of about log2(n / neighbours) signs, each equal
     with chance 1 - angle / pi.
     """
@@ -56,16 +63,32 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "f8").reshape(len(column), -1)
 
 
-def neighbour_links(vectors: DataFrame, passes: int, cosine: float, neighbours: int) -> DataFrame:
-    """Links ``a``, ``b`` between ``key``s of ``vectors`` whose unit vectors stand close in any pass."""
+def _planes(k: int, dim: int) -> np.ndarray:
+    """The random planes of pass ``k``."""
+    return np.random.Generator(np.random.PCG64([k, dim])).standard_normal((dim, KEY_BITS))
+
+
+def _shared_signs(signs: np.ndarray, other: int) -> np.ndarray:
+    """How many leading signs each key has in common with another."""
+    differ = signs ^ other
+    return KEY_BITS - (differ[:, None] >> np.arange(KEY_BITS) > 0).sum(axis=1)
+
+
+def neighbour_links(vectors: DataFrame, passes: range, cosine: float, neighbours: int) -> DataFrame:
+    """Links ``a``, ``b`` between ``key``s of ``vectors`` whose unit vectors stand close in any of the ``passes``.
+
+    Rows with a ``chance`` have that of ``pass`` to bring vector ``a`` together
+    with another one right at the threshold.
+    """
+    spread = math.sqrt(2 * (1 / cosine**2 - 1))
+
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for dim in set(batch["dim"].to_pylist()):
                 rows = batch.filter(pa.compute.equal(batch["dim"], dim))
                 x = _matrix(rows["unit"])
-                for k in range(passes):
-                    planes = np.random.Generator(np.random.PCG64([k, dim])).standard_normal((dim, KEY_BITS))
-                    signs = (x @ planes > 0) @ (1 << np.arange(KEY_BITS - 1, -1, -1, dtype="i8"))
+                for k in passes:
+                    signs = (x @ _planes(k, dim) > 0) @ (1 << np.arange(KEY_BITS - 1, -1, -1, dtype="i8"))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(rows), k, "i4")), rows["dim"], pa.array(signs), rows["key"], rows["unit"]],
                         ["pass", "dim", "signs", "key", "unit"])
@@ -87,21 +110,62 @@ def neighbour_links(vectors: DataFrame, passes: int, cosine: float, neighbours:
             yield block(pa.Table.from_batches(waiting))
 
     def block(rows: pa.Table) -> pa.RecordBatch:
-        keys, a, b = rows["key"].to_numpy(), [np.zeros(0, "i8")], [np.zeros(0, "i8")]
+        keys, signs, out = rows["key"].to_numpy(), rows["signs"].to_numpy(), []
         group = rows["pass"].to_numpy().astype("i8") << 32 | rows["dim"].to_numpy()
         for one in np.unique(group):
             own = np.flatnonzero(group == one)
             x = _matrix(rows["unit"].take(pa.array(own)))
             label = block_components(x @ x.T >= cosine)
             other = np.flatnonzero(label != np.arange(len(own)))
-            a.append(keys[own[other]])
-            b.append(keys[own[label[other]]])
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+            out.append((keys[own[other]], keys[own[label[other]]], np.full(len(other), one >> 32), np.full(len(other), -1.0)))
+            # Whatever shares more signs with a vector than the first and the last row do stands between them.
+            inside = signs[own]
+            depth = 1 + np.maximum(_shared_signs(inside, inside[0]), _shared_signs(inside, inside[-1]))
+            # The further a vector is from a plane, the surer its near copies are on the same side.
+            same = (1 + np.frompyfunc(math.erf, 1, 1)(np.abs(x @ _planes(int(one >> 32), int(one & 0xFFFFFFFF))) / spread).astype("f8")) / 2
+            same = np.column_stack([np.ones(len(own)), np.cumprod(same, axis=1), np.zeros(len(own))])
+            chance = np.minimum(same[np.arange(len(own)), depth], 1 - 1e-9)
+            out.append((keys[own], keys[own], np.full(len(own), one >> 32), chance))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["a", "b", "pass", "chance"])
 
     placed = vectors.select("key", "dim", "unit").mapInArrow(
         order, "pass int, dim int, signs long, key long, unit binary")
     by = ["pass", "dim", "signs", "key"]
-    return placed.repartitionByRange(*by).sortWithinPartitions(*by).mapInArrow(compare, "a long, b long").distinct()
+    return placed.repartitionByRange(*by).sortWithinPartitions(*by).mapInArrow(
+        compare, "a long, b long, pass long, chance double")
+
+
+def all_links(vectors: DataFrame, n: int, cosine: float, block_rows: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect the ``n`` ``vectors`` as comparing each with every other does."""
+    def meet(table: pa.Table) -> pa.Table:
+        keys, x = table["key"].to_numpy(), _matrix(table["unit"])
+        label = block_components(x @ x.T >= cosine)
+        other = np.flatnonzero(label != np.arange(len(keys)))
+        return pa.table({"a": keys[other], "b": keys[label[other]]})
+
+    blocks = -(-n // block_rows)
+    rows = vectors.select("key", "dim", "unit", F.pmod(F.xxhash64("key"), F.lit(blocks)).alias("block"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    return rows.groupBy("dim", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).applyInArrow(
+        meet, "a long, b long")
+
+
+def near_links(vectors: DataFrame, cosine: float, neighbours: int, recall: float, block_rows: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect near copies, each met with chance ``recall`` at least."""
+    links, left, done, n = vectors.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0), vectors, 0, vectors.count()
+    passes = passes_needed(n, cosine, neighbours, recall)
+    left = left.withColumn("missed", F.lit(0.0))
+    while n > 2 * neighbours * passes:
+        found = stored(neighbour_links(left, range(done, done + passes), cosine, neighbours), "vector-passes")
+        links = links.unionByName(found.where("chance < 0").select("a", "b").distinct())
+        met = found.where("chance >= 0").groupBy("a", "pass").agg(F.max("chance").alias("chance")).groupBy(
+            F.col("a").alias("key")).agg(F.sum(F.log1p(-F.col("chance"))).alias("new"))
+        left = stored(left.drop("new").join(met, "key").withColumn("missed", F.col("missed") + F.col("new")).where(
+            F.col("missed") > math.log(1 - recall)), "vector-left")
+        n, missed, new = left.agg(F.count("*"), F.avg("missed"), F.avg("new")).first()
+        if n:  # as many passes as these vectors still need at the rate measured
+            done, passes = done + passes, math.ceil(passes * min(n, (math.log(1 - recall) - missed) / min(new, -1e-9)))
+    return links.unionByName(all_links(left, n, cosine, block_rows)) if n else links
 
 
 def count_links(members: DataFrame, cosine: float, block_rows: int) -> DataFrame:
@@ -153,7 +217,7 @@ def near_copies(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "em
     distinct = stored(rows.where("dim > 0").groupBy("key").agg(
         F.first("unit").alias("unit"), F.first("dim").alias("dim"), F.count("*").alias("copies"),
         F.min("id").alias("id")), "vector-keys")
-    links = neighbour_links(distinct, passes_needed(distinct.count(), cosine, neighbours, recall), cosine, neighbours)
+    links = near_links(distinct, cosine, neighbours, recall, block_rows)
     parts = connected_components(links).withColumnRenamed("node", "key")
     members = stored(distinct.join(parts, "key"), "vector-members")
     names = members.groupBy("component").agg(F.min("id").alias("component_id"))

@@ -147,6 +147,16 @@ def test_scores_tell_held_out_documents_apart(spark):
     assert max(got[i] for i in held_out if i % 2) < min(got[i] for i in held_out if not i % 2)
 
 
+def test_scores_know_the_words_of_a_small_target(spark):
+    # Made-up texts: the target has under 1% of all words, and one in 600 of its words is its own.
+    common = [" ".join(f"both{(i * 31 + j * j) % 40}" for j in range(600)) for i in range(600)]
+    rows = [(i, f"{x[6:]} special" if i < 4 else x) for i, x in enumerate(common)]
+    rows += [(900, "special special"), (901, "unseen unseen")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in lm_scoring.score(docs, docs.where("doc_id < 4").select("doc_id")).collect()}
+    assert got[900] < got[901] - 0.1
+
+
 @pytest.mark.parametrize("run", [
     passages.remove_repeated_passages, ngram_join.join_by_ngrams, line_dedup.drop_shared_lines, host_rules.judge,
     mixing.mix, secret_scan.find_secrets, lambda d: lm_scoring.score(d, d.select("doc_id"))])

@@ -6,13 +6,15 @@ scaled to the size of the target, so that smoothing weighs the same in both. A
 document's score is its mean loss per word under the target model less that
 under the background model: the lower, the more it resembles the target.
 
-Counts cover all documents. The vocabulary has the words that make up at least
-one in 50,000 of all words, and the models keep the pairs that make up at least
-one in a million, so by their definition neither can outgrow those numbers.
+The models keep every word and pair that occurs at least twice in the target or
+in the background, so they grow with the documents; single occurrences stand for
+what is unknown. Counts and losses stay in tables, which are joined to the words
+and pairs of each document.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,52 +22,74 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.llm.storage import attach, stored
-from tripledger.llm.words import text_parts, word_hashes
+from tripledger.llm.storage import attach, row_id, stored, text_key
+from tripledger.llm.words import mixed, text_parts, word_hashes
 
-VOCABULARY, PAIRS = 50_000, 1_000_000
+#: Occurrences in either model from which a word or pair is known.
+LEAST = 2
 
 #: Weight of the pair counts against the word counts.
 PAIR_WEIGHT = 0.7
 
+#: What stands before a text's first word, and in place of the previous word where a word is counted alone.
+START, ALONE = 0, -1
 
-def _pairs(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word its number, the number of (previous, word), and where each text starts.
 
-    Words outside the vocabulary share one number; the next stands before each text.
-    """
-    hashes, bounds = word_hashes(texts, lower=True)
-    size = len(vocabulary)
-    at = np.minimum(np.searchsorted(vocabulary, hashes), max(0, size - 1))
-    word = np.where(vocabulary[at] == hashes, at, size) if size else np.zeros(len(hashes), "i8")
-    before = np.concatenate([[size + 1], word[:-1]]) if len(word) else word
-    starts = bounds[:-1][np.diff(bounds) > 0]
-    before[starts] = size + 1
-    return word, before * (size + 2) + word, bounds
-
-
-def _count(docs: DataFrame, numbers) -> DataFrame:
-    """How often each number occurs in target and other documents: ``key``, ``target``, ``other``."""
+def _items(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word alone and with the word before it: ``before``, ``word``, and the number of the text."""
+    word, bounds = word_hashes(texts, lower=True)
+    before = np.concatenate([np.zeros(1, "u8"), word])[:-1]
+    before[bounds[:-1][np.diff(bounds) > 0]] = START
+    owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    alone = np.full(len(word), ALONE, "i8").view("u8")
+    return np.concatenate([alone, before]), np.concatenate([word, word]), np.concatenate([owner, owner])
+
+
+def _count(docs: DataFrame) -> DataFrame:
+    """How often each known word and pair occurs in target and other documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_parts(batch):
-                keys, bounds = numbers(part["text"])
-                target = np.repeat(part["target"].to_numpy(zero_copy_only=False).astype("f8"), np.diff(bounds))
-                found, place, total = np.unique(keys, return_inverse=True, return_counts=True)
-                own = np.bincount(place, target, len(found)).astype("i8")
+                before, word, owner = _items(part["text"])
+                target = part["target"].to_numpy(zero_copy_only=False).astype("f8")[owner]
+                _, first, place, total = np.unique(
+                    mixed(before) + word, return_index=True, return_inverse=True, return_counts=True)
+                own = np.bincount(place, target, len(first)).astype("i8")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view("i8")), pa.array(own), pa.array(total - own)], ["key", "target", "other"])
+                    [pa.array(before[first].view("i8")), pa.array(word[first].view("i8")), pa.array(own), pa.array(total - own)],
+                    ["before", "word", "target", "other"])
 
-    return docs.mapInArrow(count, "key long, target long, other long").groupBy("key").agg(
-        F.sum("target").alias("target"), F.sum("other").alias("other"))
+    return docs.mapInArrow(count, "before long, word long, target long, other long").groupBy("before", "word").agg(
+        F.sum("target").alias("target"), F.sum("other").alias("other")).where(F.greatest("target", "other") >= LEAST)
 
 
-def _frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys with at least one in ``most`` of all occurrences, at most ``most`` of them, with all sums."""
-    sums = counts.agg(F.sum("target"), F.sum("other")).first()
-    total = np.array([x or 0 for x in sums], "f8")
-    table = counts.where((F.col("target") + F.col("other")) * most >= total.sum()).toArrow()
-    return table["key"].to_numpy(), np.column_stack([table["target"].to_numpy(), table["other"].to_numpy()]), total
+def _per_document(docs: DataFrame) -> DataFrame:
+    """How often each document has each word and pair."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_parts(batch):
+                before, word, owner = _items(part["text"])
+                _, first, times = np.unique(
+                    mixed(mixed(before) + word) + owner.astype("u8"), return_index=True, return_counts=True)
+                rows = pa.array(owner[first])
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"].take(rows), part["text_key"].take(rows), pa.array(before[first].view("i8")),
+                     pa.array(word[first].view("i8")), pa.array(times)], ["id", "text_key", "before", "word", "times"])
+
+    return docs.select("id", "text_key", "text").mapInArrow(
+        count, "id long, text_key long, before long, word long, times long")
+
+
+def _lengths(docs: DataFrame) -> DataFrame:
+    """The number of words of every document."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_parts(batch):
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], part["id"], part["text_key"], part["target"], pa.array(np.diff(word_hashes(part["text"])[1]))],
+                    ["doc_id", "id", "text_key", "target", "n_words"])
+
+    return docs.mapInArrow(count, "doc_id long, id long, text_key long, target boolean, n_words long")
 
 
 def score(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -75,49 +99,48 @@ def score(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str
     A document without words has no losses. Rows without an id are never target
     documents.
     """
-    chosen = stored(target.select(F.col(doc_id).cast("long").alias("id")).where("id IS NOT NULL").distinct().withColumn(
+    chosen = stored(target.select(F.col(doc_id).cast("long").alias("doc_id")).where("doc_id IS NOT NULL").distinct().withColumn(
         "target", F.lit(True)), "scoring-target")
-    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    rows = attach(rows, chosen, ["id"]).select("id", "text", F.coalesce("target", F.lit(False)).alias("target"))
-
-    words = stored(_count(rows, lambda texts: word_hashes(texts, lower=True)), "scoring-words")
-    keys, counts, total = _frequent(words, VOCABULARY)
-    order = np.argsort(keys.view("u8"))
-    vocabulary, counts = keys.view("u8")[order], counts[order]
-    pairs = stored(_count(rows, lambda texts: _pairs(texts, vocabulary)[1:]), "scoring-pairs")
-    pair_keys, pair_counts, _ = _frequent(pairs, PAIRS)
-    order = np.argsort(pair_keys)
-    pair_keys, pair_counts = pair_keys[order], pair_counts[order].astype("f8")
-
-    size = len(vocabulary)
-    scale = np.array([1.0, total[0] / total[1] if total.min() > 0 else 1.0])
-    counts = np.vstack([counts, total - counts.sum(axis=0)]) * scale
-    single = (counts + 1) / (total * scale + size + 1)
-    previous, word = pair_keys // (size + 2), pair_keys % (size + 2)
-    first = np.bincount(previous[previous > size], minlength=size + 2)[size + 1:]
-    begins = np.array([pair_counts[previous > size].sum(axis=0)]) * scale if len(first) else np.zeros((1, 2))
-    history = np.vstack([counts, begins])[previous]
-    joint = PAIR_WEIGHT * pair_counts * scale / np.maximum(history, pair_counts * scale + 1) + (1 - PAIR_WEIGHT) * single[word]
-    model = rows.sparkSession.sparkContext.broadcast(
-        (vocabulary, pair_keys, -np.log(joint), -np.log((1 - PAIR_WEIGHT) * single)))
-
-    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, pair_keys, pair_loss, word_loss = model.value
-        for batch in batches:
-            for part in text_parts(batch):
-                word, pair, bounds = _pairs(part["text"], vocabulary)
-                at = np.minimum(np.searchsorted(pair_keys, pair), max(0, len(pair_keys) - 1))
-                known = pair_keys[at] == pair if len(pair_keys) else np.zeros(len(pair), bool)
-                n, out = np.diff(bounds), []
-                for k in (0, 1):
-                    loss = word_loss[word, k]
-                    loss[known] = pair_loss[at[known], k]
-                    sums = np.concatenate([[0.0], np.cumsum(loss)])
-                    mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(n, 1)
-                    out.append(pa.array(mean, mask=n == 0))
-                yield pa.RecordBatch.from_arrays([part["id"], pa.array(n), *out],
-                                                 ["doc_id", "n_words", "target_loss", "background_loss"])
-
-    return rows.select("id", "text").mapInArrow(
-        losses, "doc_id long, n_words long, target_loss double, background_loss double").withColumn(
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), row_id(doc_id).alias("id"), text_key(text).alias("text_key"),
+                       F.col(text).alias("text"))
+    rows = attach(rows, chosen, ["doc_id"]).withColumn("target", F.coalesce("target", F.lit(False)))
+
+    lengths = stored(_lengths(rows), "scoring-lengths")
+    counts = stored(_count(rows), "scoring-counts")
+    words = counts.where(F.col("before") == ALONE).select("word", "target", "other")
+    size, *known = (x or 0 for x in words.agg(F.count("*"), F.sum("target"), F.sum("other")).first())
+    sums = {r.target: (r.words, r.texts) for r in lengths.groupBy("target").agg(
+        F.sum("n_words").alias("words"), F.count_if(F.col("n_words") > 0).alias("texts")).collect()}
+    (total, texts), (other, other_texts) = sums.get(True, (0, 0)), sums.get(False, (0, 0))
+    models = {"target": (total, known[0], 1.0), "other": (other, known[1], total / other if total and other else 1.0)}
+
+    def single(count, model):
+        total, _, scale = models[model]
+        return (count * scale + 1) / (total * scale + size + 1)
+
+    # Losses are kept as differences: of a known word to an unknown one, and of a known pair to its word alone.
+    unknown = {m: single(models[m][0] - models[m][1], m) for m in models}
+    history = words.unionByName(rows.sparkSession.createDataFrame([(START, texts, other_texts)], words.schema))
+    history = history.select(F.col("word").alias("before"), *[F.col(m).alias(f"{m}_before") for m in models])
+    pairs = counts.where(F.col("before") != ALONE).join(history, "before").join(
+        words.select("word", *[F.col(m).alias(f"{m}_word") for m in models]), "word")
+
+    def gain(m):
+        count, alone = F.col(m) * models[m][2], (1 - PAIR_WEIGHT) * single(F.col(f"{m}_word"), m)
+        joint = PAIR_WEIGHT * count / F.greatest(F.col(f"{m}_before") * models[m][2], count + 1) + alone
+        return F.log(alone / joint).alias(m)
+
+    model = stored(words.select(F.lit(ALONE).cast("long").alias("before"), "word", *[
+        F.log(unknown[m] / single(F.col(m), m)).alias(m) for m in models]).unionByName(
+        pairs.select("before", "word", *[gain(m) for m in models])), "scoring-model")
+    found = attach(_per_document(rows), model, ["before", "word"], how="inner").groupBy("id", "text_key").agg(
+        *[F.sum(F.col("times") * F.col(m)).alias(f"{m}_gain") for m in models])
+    copies = lengths.groupBy("id", "text_key").agg(F.count("*").alias("copies"))
+    df = lengths.join(copies.join(found, ["id", "text_key"], "left"), ["id", "text_key"])
+
+    def loss(m):
+        mean = F.coalesce(f"{m}_gain", F.lit(0.0)) / F.col("copies") / F.col("n_words")
+        return F.when(F.col("n_words") > 0, mean - math.log((1 - PAIR_WEIGHT) * unknown[m]))
+
+    return df.select("doc_id", "n_words", loss("target").alias("target_loss"), loss("other").alias("background_loss")).withColumn(
         "score", F.col("target_loss") - F.col("background_loss"))

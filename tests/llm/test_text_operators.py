@@ -92,6 +92,13 @@ def test_shared_lines(docs):
     assert {r[0]: tuple(r[1:]) for r in got} == want
 
 
+def test_shared_lines_of_repeated_rows(spark):
+    rows = [(i, f"{NOTICE}\nbody {i}\n{NOTICE}") for i in range(6)]
+    docs = spark.createDataFrame(rows + rows[:3] + [(2, "another text")], "doc_id long, text string")
+    got = sorted(line_dedup.drop_shared_lines(docs).select("row.doc_id", "n_dropped", "kept_text").collect())
+    assert got == sorted([(i, 2, f"body {i}") for i in (0, 0, 1, 1, 2, 2, 3, 4)] + [(5, 0, rows[5][1]), (2, 0, "another text")])
+
+
 def test_host_measures_and_verdicts(docs, spark):
     got = {r.doc_id: r for r in host_rules.judge(docs).select("row.doc_id", "*").drop("row").collect()}
     for i, text, *_ in ROWS:

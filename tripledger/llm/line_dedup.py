@@ -22,17 +22,17 @@ def shared_lines(docs: DataFrame, doc_id: str, text: str, min_chars: int = MIN_K
     """The positions to drop: ``id``, ``text_key``, ``dropped`` (ascending, from 0).
 
     Only hashes travel: 128 bits a line, so that two lines do not meet by
-    chance in any corpus.
+    chance in any corpus. The shared ones are few and go to where the lines are.
     """
     lines = docs.select(row_id(doc_id).alias("id"), text_key(text).alias("text_key"),
                         F.posexplode(F.split(text, "\n")).alias("at", "line"))
     keys = lines.select("id", "text_key", "at", lower_ascii(strip(F.col("line"))).alias("key"))
     keys = keys.where(F.length("key") >= min_chars).select(
         "id", "text_key", "at", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
-    shared = (keys.groupBy("h1", "h2").agg(F.count_distinct("id").alias("n"), F.max("id").alias("keeper"))
-              .where(F.col("n") >= min_documents).drop("n"))
-    return (keys.join(shared, ["h1", "h2"]).where(F.col("id") != F.col("keeper"))
-            .groupBy("id", "text_key").agg(F.sort_array(F.collect_list("at")).alias("dropped")))
+    shared = stored(keys.groupBy("h1", "h2").agg(F.count_distinct("id").alias("n"), F.max("id").alias("keeper"))
+                    .where(F.col("n") >= min_documents).drop("n"), "shared-line-keys")
+    return (attach(keys, shared, ["h1", "h2"], how="inner").where(F.col("id") != F.col("keeper"))
+            .groupBy("id", "text_key").agg(F.sort_array(F.collect_set("at")).alias("dropped")))
 
 
 def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",

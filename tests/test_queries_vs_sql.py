@@ -19,7 +19,9 @@ from tripledger.operators import (
 )
 from tripledger.plans import elt, etl, marts
 from tripledger.sources import landing
+from tripledger.sources.tables import read_trips
 from tripledger.streaming import jobs as stream_jobs
+from tripledger.workspace import run_database
 
 PAIRS = [
     (jobs.daily_revenue_report, revenue.DAILY_REVENUE_REPORT_SQL),
@@ -65,11 +67,6 @@ PAIRS = [
     (jobs.etl_local_monthly_reports, etl.ETL_MONTHLY_REPORTS_SQL),
     (jobs.etl_three_stage_reports, etl.ETL_MONTHLY_REPORTS_SQL),
     (jobs.etl_cloud_monthly_tables, etl.ETL_MONTHLY_TABLES_SQL),
-    (jobs.elt_raw_load, elt.ELT_RAW_LOAD_SQL),
-    (jobs.elt_staging_build, elt.ELT_STAGING_BUILD_SQL),
-    (jobs.elt_mart_build, elt.ELT_MART_BUILD_SQL),
-    (jobs.elt_staging_tests, quality.ELT_STAGING_TESTS_SQL),
-    (jobs.elt_full_run, elt.ELT_MART_BUILD_SQL),
     (jobs.quarantine_bad_trips, marts.QUARANTINE_BAD_TRIPS_SQL),
     (jobs.streaming_daily_revenue, stream_jobs.STREAMING_DAILY_REVENUE_SQL),
     (jobs.streaming_monthly_report_refresh, revenue.MONTHLY_REPORTS_FULL_HISTORY_SQL),
@@ -88,6 +85,18 @@ def test_job_matches_sql(spark, data_root, folder, job, sql):
     assert normalized(got.collect()) == normalized(expected.fetchall())
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_full_run_builds_every_table_as_sql_does(spark, data_root, folder):
+    path, db = f"{data_root}/{folder}", run_database(spark, "t-elt")
+    made = elt.elt_full_run(spark, read_trips(spark, path, "green"), "green", 2021, "1-3", raw_table=f"{db}.raw",
+                            staging_table=f"{db}.stg", mart_table=f"{db}.mart", checks_table=f"{db}.checks")
+    for table, sql in [(made.raw_table, elt.ELT_RAW_LOAD_SQL), (made.staging_table, elt.ELT_STAGING_BUILD_SQL),
+                       (made.mart_table, elt.ELT_MART_BUILD_SQL), (made.checks_table, quality.ELT_STAGING_TESTS_SQL)]:
+        expected = duck_for(path).execute(sql)
+        assert spark.table(table).columns == [d[0] for d in expected.description]
+        assert normalized(spark.table(table).collect()) == normalized(expected.fetchall())
+
+
 ZONE_SENSITIVE = [
     (jobs.daily_revenue_report, revenue.DAILY_REVENUE_REPORT_SQL),
     (jobs.daily_revenue_mart, revenue.DAILY_REVENUE_MART_SQL),

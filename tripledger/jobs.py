@@ -4,7 +4,8 @@ Each function takes a SparkSession and the folder holding the input tables
 (``green_trips.parquet``, ``yellow_trips.parquet``, ``taxi_zones.parquet``,
 ``load_runs.parquet``) and returns the job's result as a DataFrame. Jobs that
 write files or tables put them in a fresh run folder under the session's
-shared checkpoint folder and return what they wrote, read back.
+shared checkpoint folder and return what they wrote, read back; only
+``elt_full_run`` writes to lasting tables.
 """
 
 from __future__ import annotations
@@ -290,47 +291,12 @@ def etl_cloud_monthly_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the load-and-transform route -------------------------------------------------
 
-def _load_raw(spark: SparkSession, data_dir: str, db: str) -> str:
-    return elt.load_raw(read_trips(spark, data_dir, "green"), "green", 2021, "1-3", f"{db}.merged_tripdata_2021")
-
-
-def _load_and_stage(spark: SparkSession, data_dir: str, db: str, target: str = "prod") -> str:
-    return elt.build_staging(spark, _load_raw(spark, data_dir, db), target, table=f"{db}.stg_green_taxi")
-
-
-def elt_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append green files 2021-01 to 2021-03 to a new yearly raw table; the table."""
-    return spark.table(_load_raw(spark, data_dir, run_database(spark, "elt-raw")))
-
-
-def elt_staging_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the staging table (prod) from the raw load; the staging table."""
-    return spark.table(_load_and_stage(spark, data_dir, run_database(spark, "elt-staging")))
-
-
-def dev_sample_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the staging table for the dev target (any 100 rows); the staging table."""
-    return spark.table(_load_and_stage(spark, data_dir, run_database(spark, "elt-dev"), "dev"))
-
-
-def elt_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the revenue mart from staging over the raw load; the mart table."""
-    db = run_database(spark, "elt-mart")
-    stg = _load_and_stage(spark, data_dir, db)
-    return spark.table(elt.build_mart(spark, stg, 2021, table=f"{db}.fct_daily_revenue")).orderBy("dropoff_date")
-
-
-def elt_staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fourteen checks on the staging table built from the raw load."""
-    return elt.staging_checks(spark, _load_and_stage(spark, data_dir, run_database(spark, "elt-tests")))
-
-
 def elt_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw load, staging, mart and checks for green 2021-01 to 2021-03; the mart."""
-    db = run_database(spark, "elt-full")
-    result = elt.elt_full_run(spark, read_trips(spark, data_dir, "green"), "green", 2021, "1-3",
-                              raw_table=f"{db}.merged_tripdata_2021", staging_table=f"{db}.stg_green_taxi",
-                              mart_table=f"{db}.fct_daily_revenue", checks_table=f"{db}.stg_green_taxi_checks")
+    """Append green files 2021-01 to 2021-03 to the raw table, rebuild staging, mart and checks; the mart.
+
+    The tables keep their lasting names, so another run adds the files to the raw table again.
+    """
+    result = elt.elt_full_run(spark, read_trips(spark, data_dir, "green"), "green", 2021, "1-3")
     return spark.table(result.mart_table).orderBy("dropoff_date")
 
 

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from tripledger.llm import (
     host_rules,
+    license_scan,
     line_dedup,
     lm_scoring,
     mixing,
     ngram_join,
     packing,
     passages,
+    ranked_search,
     secret_scan,
     token_blocks,
     vector_dedup,
@@ -109,3 +111,23 @@ def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     none = F.lit(NO_ID)
     return df.select(F.nullif("id", none).alias("vec_id"), "n_links",
                      F.nullif("component_id", none).alias("component_id"), "kept")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or is put under, and the share of its words that say so."""
+    df = license_scan.find_licenses(documents(spark, data_dir))
+    names = F.filter("matches", lambda x: x["label"].isin([label for label, _ in license_scan.NAMES]))
+
+    def labels(found):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda x: x["label"]))), ",")
+
+    starts = F.transform(names, lambda x: x["start"])
+    return df.select(
+        "doc_id", "n_words", F.size(names).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(names).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+        (F.col("n_covered") / F.greatest("n_words", F.lit(1))).alias("score"))
+
+
+def best_documents_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match every benchmark item best, by the terms they share."""
+    return ranked_search.search(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: Bytes between terms: all ASCII bytes but letters and digits.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], "u1")
 
 #: An odd multiplier, so that it has an inverse modulo 2**64.
@@ -56,17 +58,17 @@ def utf8_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, lower: bool = False, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of a column, and where each text's words start.
 
-    ``lower`` compares A to Z in lower case.
+    ``lower`` compares A to Z in lower case; ``gaps`` tells which bytes stand between words.
     """
     data, offsets = utf8_buffers(texts)
     hashes, starts, a = [], [], 0
     while a < len(data):
-        b = _cut(data, offsets, a + CHUNK)
+        b = _cut(data, offsets, a + CHUNK, gaps)
         part = LOWER[data[a:b]] if lower else data[a:b]
-        inside = ~SPACE[part]
+        inside = ~gaps[part]
         edge = np.zeros(len(part) + 1, bool)
         edge[offsets[np.searchsorted(offsets, a):np.searchsorted(offsets, b, side="right")] - a] = True
         edge[0] = edge[-1] = True
@@ -82,13 +84,13 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
 
 
-def _cut(data: np.ndarray, offsets: np.ndarray, b: int) -> int:
+def _cut(data: np.ndarray, offsets: np.ndarray, b: int, gaps: np.ndarray) -> int:
     """The first place from ``b`` on where no word is cut."""
     if b >= len(data):
         return len(data)
     end = int(offsets[np.searchsorted(offsets, b)])
     while b < end:
-        spaces = np.flatnonzero(SPACE[data[b:min(end, b + CHUNK)]])
+        spaces = np.flatnonzero(gaps[data[b:min(end, b + CHUNK)]])
         if len(spaces):
             return b + int(spaces[0])
         b = min(end, b + CHUNK)

@@ -8,7 +8,9 @@ from tests.conftest import duck_for, normalized
 from tripledger import jobs
 from tripledger.operators import (
     approx,
+    changes,
     diagnostics,
+    forecast,
     loadlog,
     quality,
     revenue,
@@ -67,6 +69,10 @@ PAIRS = [
     (jobs.etl_local_monthly_reports, etl.ETL_MONTHLY_REPORTS_SQL),
     (jobs.etl_three_stage_reports, etl.ETL_MONTHLY_REPORTS_SQL),
     (jobs.etl_cloud_monthly_tables, etl.ETL_MONTHLY_TABLES_SQL),
+    (jobs.revenue_change_drivers, changes.REVENUE_CHANGE_DRIVERS_SQL),
+    (jobs.column_drift_between_files, changes.COLUMN_DRIFT_BETWEEN_FILES_SQL),
+    (jobs.final_revenue_estimate, forecast.FINAL_REVENUE_ESTIMATE_SQL),
+    (jobs.gated_month_publish, marts.GATED_MONTH_PUBLISH_SQL),
     (jobs.quarantine_bad_trips, marts.QUARANTINE_BAD_TRIPS_SQL),
     (jobs.streaming_daily_revenue, stream_jobs.STREAMING_DAILY_REVENUE_SQL),
     (jobs.streaming_monthly_report_refresh, revenue.MONTHLY_REPORTS_FULL_HISTORY_SQL),

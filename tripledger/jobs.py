@@ -10,11 +10,14 @@ shared checkpoint folder and return what they wrote, read back; only
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.operators import (
     approx,
+    changes,
     diagnostics,
     forecast,
     graph,
@@ -308,6 +311,17 @@ def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(bad)
 
 
+def gated_month_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every green file that passes its checks into its year's mart, hold back the others; the decisions."""
+    green = read_trips(spark, data_dir, "green")
+    db = run_database(spark, "gated")
+    years = sorted(r["src_year"] for r in green.select("src_year").distinct().collect())
+    found = [marts.publish_checked_files(
+        spark, green, year, mart_table=f"{db}.fct_daily_revenue_{year}", state_table=f"{db}.fct_daily_revenue_state",
+        held_table=f"{db}.held_files") for year in years]
+    return reduce(DataFrame.unionByName, found)
+
+
 # --- streaming -----------------------------------------------------------------
 
 def _stream_green(spark: SparkSession, data_dir: str, label: str):
@@ -358,6 +372,33 @@ def streaming_watermarked_daily_revenue(spark: SparkSession, data_dir: str) -> D
     return spark.read.parquet(f"{run}/days").orderBy("dropoff_date")
 
 
+# --- changes over time ---------------------------------------------------------
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green revenue change per month, split into volume, zone mix and charge per trip."""
+    return changes.revenue_change_drivers(read_trips(spark, data_dir, "green"))
+
+
+def column_drift_between_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per green file and numeric column: how far its values are from those of the file before."""
+    return changes.column_drift_between_files(read_trips(spark, data_dir, "green"))
+
+
+def revenue_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a green pickup zone's daily revenue moved to a lasting new level."""
+    return changes.revenue_level_shifts(read_trips(spark, data_dir, "green"))
+
+
+def zone_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone: how long a green taxi waits from a drop-off to its next fare there."""
+    return trips.zone_waiting_times(read_trips(spark, data_dir, "green"))
+
+
+def final_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final revenue of the latest green month's days, before late records arrive."""
+    return forecast.final_revenue_estimate(read_trips(spark, data_dir, "green"))
+
+
 # --- estimates, statistics, graph and models ------------------------------------
 
 def approx_distinct_zones_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

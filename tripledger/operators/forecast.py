@@ -1,4 +1,4 @@
-"""Forecast of daily revenue from the mart's history.
+"""Forecasts of daily revenue: days to come, and recent days whose late records are still to arrive.
 
 The history is one row per drop-off day, as in the revenue mart: all records
 that end on the day, whichever file they came in. It is small and is
@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.operators.revenue import file_day_sums
 from tripledger.sources.layouts import layout_for
 from tripledger.workspace import cut_lineage
 
@@ -34,6 +35,30 @@ def revenue_history(trips: DataFrame, color: str = "green") -> DataFrame:
         F.lit(span["first"]), F.lit(span["last"]))).select("day", "revenue")
 
 
+def final_revenue_estimate(trips: DataFrame, color: str = "green") -> DataFrame:
+    """What the days of the latest file's month will earn once late records arrive in later files.
+
+    Trips that end late in a month are more likely to come in a later file. So
+    for every number of days left in the month, the earlier months tell by what
+    factor revenue grew after a day's own file (the chain-ladder method).
+    """
+    month = F.col("src_year") * 12 + F.col("src_month")
+    days = cut_lineage(file_day_sums(trips, color).select(  # one row per file and day
+        month.alias("file"), F.to_date("dropoff_date").alias("day"), "revenue"))
+    first, last = days.agg(F.min("file"), F.max("file")).first()
+    day_month = F.year("day") * 12 + F.month("day")
+    days = days.where("revenue IS NOT NULL AND day IS NOT NULL").select(
+        "*", day_month.alias("month"), F.datediff(F.last_day("day"), "day").alias("days_left"))
+    early = F.sum(F.when(F.col("file") <= F.col("month"), F.col("revenue")))
+    factors = days.where((F.col("month") >= first) & (F.col("month") < last)).groupBy("days_left").agg(
+        F.when(early > 0, F.sum("revenue") / early).otherwise(1.0).alias("late_factor"))
+    recent = days.where(F.col("month") == last).groupBy("day", "days_left").agg(F.sum("revenue").alias("revenue_so_far"))
+    factor = F.coalesce("late_factor", F.lit(1.0))
+    return recent.join(factors, "days_left", "left").select(
+        F.date_format("day", "yyyy-MM-dd").alias("dropoff_date"), "days_left", "revenue_so_far",
+        factor.alias("late_factor"), (F.col("revenue_so_far") * factor).alias("estimated_revenue"))
+
+
 def _calendar_features(df: DataFrame, origin) -> DataFrame:
     return df.select("*", F.datediff("day", origin).cast("double").alias("t"),
                      (F.dayofweek("day") - 1).cast("double").alias("dow"),
@@ -70,3 +95,20 @@ def daily_revenue_forecast(trips: DataFrame, horizon_days: int = 28, color: str
         F.round(F.col("prediction") - band, 2).alias("lower_95"),
         F.round(F.col("prediction") + band, 2).alias("upper_95"),
     ).orderBy("dropoff_date")
+
+
+# Equivalent SQL (DuckDB): revenue so far, times how much earlier months grew after their own files.
+FINAL_REVENUE_ESTIMATE_SQL = """
+WITH t AS (
+  SELECT src_year * 12 + src_month AS f, CAST(lpep_dropoff_datetime AS DATE) AS d, total_amount AS r,
+         year(lpep_dropoff_datetime) * 12 + month(lpep_dropoff_datetime) AS m,
+         CAST(last_day(lpep_dropoff_datetime) - CAST(lpep_dropoff_datetime AS DATE) AS INT) AS days_left
+  FROM green_trips WHERE lpep_dropoff_datetime IS NOT NULL AND total_amount IS NOT NULL),
+b AS (SELECT min(src_year * 12 + src_month) AS lo, max(src_year * 12 + src_month) AS hi FROM green_trips),
+k AS (
+  SELECT days_left, CASE WHEN sum(r) FILTER (f <= m) > 0 THEN sum(r) / sum(r) FILTER (f <= m) ELSE 1 END AS late_factor
+  FROM t, b WHERE m >= lo AND m < hi GROUP BY 1)
+SELECT strftime(d, '%Y-%m-%d') AS dropoff_date, t.days_left, sum(r) AS revenue_so_far,
+       coalesce(any_value(late_factor), 1) AS late_factor, sum(r) * coalesce(any_value(late_factor), 1) AS estimated_revenue
+FROM t CROSS JOIN b LEFT JOIN k USING (days_left) WHERE m = hi GROUP BY d, t.days_left
+"""

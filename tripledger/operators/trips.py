@@ -1,11 +1,11 @@
-"""Trips as journeys: how many run at once, and what a route usually costs."""
+"""Trips as journeys: how many run at once, what a route usually costs, and how long taxis wait between them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.functions.dates import day_key
+from tripledger.functions.dates import day_key, wall_clock_instant
 from tripledger.operators.lookup import zone_names
 from tripledger.operators.staging import rename_columns
 from tripledger.sources.layouts import layout_for
@@ -73,6 +73,81 @@ def route_fare_profile(trips: DataFrame, zones: DataFrame, color: str = "green")
         "n_trips", "median_fare", "median_minutes", "median_miles")
 
 
+def zone_waiting_times(trips: DataFrame, color: str = "green") -> DataFrame:
+    """Per pickup zone: how long a taxi waits there from a drop-off to its next fare.
+
+    Trips do not name their taxi, so every pickup takes the taxi that has waited
+    longest in its zone, and every day starts with none. Exact copies are one
+    trip; trips without both times, that do not end after they start, or that
+    last over 24 hours do not count.
+
+    Taxis leave in the order in which they came, so the k-th pickup that finds a
+    taxi takes that of the day's k-th drop-off. A pickup finds none exactly when
+    it brings drop-offs minus pickups to a new low.
+    """
+    layout = layout_for(color)
+    pick, drop = F.col(layout.pickup_col), F.col(layout.dropoff_col)
+    runs = trips.where((drop > pick) & (drop <= pick + F.expr("INTERVAL 24 HOURS"))).distinct()
+
+    def event(zone: str, at, by: int):
+        return F.struct(F.col(zone).alias("location_id"), at.alias("at"), F.lit(by).alias("by"))
+
+    events = runs.select(F.inline(F.array(event("DOLocationID", drop, 1), event("PULocationID", pick, -1))))
+    events = events.where("location_id IS NOT NULL").withColumn("day", F.to_date("at"))
+    order = Window.partitionBy("location_id", "day").orderBy("at", F.desc("by"))
+    rows = order.rowsBetween(Window.unboundedPreceding, 0)
+    events = events.withColumns({"balance": F.sum("by").over(rows), "arrived": F.count_if(F.col("by") > 0).over(rows),
+                                 "left": F.count_if(F.col("by") < 0).over(rows)})
+    events = events.withColumn("missed", -F.least(F.lit(0), F.min("balance").over(rows)))
+    found = F.col("missed") == F.lag("missed", 1, 0).over(order)
+    events = events.withColumn("taxi", F.when(F.col("by") > 0, F.col("arrived")).when(found, F.col("left") - F.col("missed")))
+    taxis = events.groupBy("location_id", "day", "taxi").agg(
+        F.count_if(F.col("by") < 0).alias("pickups"), F.max(F.when(F.col("by") > 0, F.col("at"))).alias("came"),
+        F.max(F.when(F.col("by") < 0, F.col("at"))).alias("went"))
+    minutes = (F.col("went") - F.col("came")).cast("interval second").cast("decimal(20,6)").cast("double") / 60
+    return taxis.withColumn("wait", minutes).groupBy("location_id").agg(
+        F.sum("pickups").alias("n_pickups"), F.count("wait").alias("n_matched"), F.avg("wait").alias("mean_wait_minutes"),
+        F.percentile("wait", 0.5).alias("median_wait_minutes")).where("n_pickups > 0")
+
+
+def redelivered_trips_with_changes(trips: DataFrame, color: str = "green", seconds: int = 60) -> DataFrame:
+    """Pairs of records that look like one trip, delivered again with another time or amount.
+
+    Exact copies within a file are one delivery. Two deliveries are a pair if
+    vendor and both zones agree and their pickups and drop-offs are at most
+    ``seconds`` apart, and a time or the total differs. The ``first_`` one is in
+    the earlier file or, within one file, starts earlier.
+
+    Records meet by zones and by stretches of ``seconds``, each with its own
+    and the two next to it, so a busy route is spread over its minutes.
+    """
+    layout = layout_for(color)
+    same = ["vendor_id", "pickup_location_id", "dropoff_location_id"]
+    own = ["src_year", "src_month", "pickup", "dropoff", "total"]
+    rows = rename_columns(trips, {
+        "VendorID": same[0], "PULocationID": same[1], "DOLocationID": same[2], layout.pickup_col: "pickup",
+        layout.dropoff_col: "dropoff", "total_amount": "total"}).select(*same, *own)
+    rows = rows.dropna(subset=[*same, "pickup", "dropoff"]).distinct().withColumn(
+        "stretch", F.floor(F.unix_seconds(wall_clock_instant("pickup")) / seconds))
+    first = rows.withColumnsRenamed({c: f"first_{c}" for c in own}).withColumn(
+        "stretch", F.explode(F.sequence(F.col("stretch") - 1, F.col("stretch") + 1)))
+    second = rows.withColumnsRenamed({c: f"second_{c}" for c in own})
+    apart = F.make_dt_interval(secs=F.lit(seconds))
+
+    def near(c: str):
+        return F.col(f"second_{c}").between(F.col(f"first_{c}") - apart, F.col(f"first_{c}") + apart)
+
+    def changed(c: str):
+        return ~F.col(f"first_{c}").eqNullSafe(F.col(f"second_{c}"))
+
+    # Structs compare field by field, null before any value.
+    earlier = F.struct(*[f"first_{c}" for c in own]) < F.struct(*[f"second_{c}" for c in own])
+    return first.join(second, [*same, "stretch"]).where(
+        near("pickup") & near("dropoff") & earlier & (changed("pickup") | changed("dropoff") | changed("total"))).select(
+        *same, *[f"first_{c}" for c in own], *[f"second_{c}" for c in own],
+        (F.col("second_total") - F.col("first_total")).alias("revenue_change"))
+
+
 # Equivalent SQL (DuckDB): counts the trips around every trip's entry into a day, one by one.
 PEAK_TRIPS_IN_PROGRESS_SQL = """
 WITH t AS (
@@ -108,3 +183,19 @@ SELECT * FROM (
   LEFT JOIN taxi_zones p ON p.LocationID = r.pickup_location_id
   LEFT JOIN taxi_zones d ON d.LocationID = r.dropoff_location_id)
 """
+
+# Equivalent SQL (DuckDB): compares every two deliveries of a route.
+REDELIVERED_TRIPS_SQL = """
+WITH d AS (
+  SELECT DISTINCT src_year, src_month, VendorID AS v, PULocationID AS p, DOLocationID AS q,
+         lpep_pickup_datetime AS s, lpep_dropoff_datetime AS e, total_amount AS t FROM green_trips)
+SELECT a.v AS vendor_id, a.p AS pickup_location_id, a.q AS dropoff_location_id,
+       a.src_year AS first_src_year, a.src_month AS first_src_month, a.s AS first_pickup, a.e AS first_dropoff, a.t AS first_total,
+       b.src_year AS second_src_year, b.src_month AS second_src_month, b.s AS second_pickup, b.e AS second_dropoff,
+       b.t AS second_total, b.t - a.t AS revenue_change
+FROM d a JOIN d b ON a.v = b.v AND a.p = b.p AND a.q = b.q
+  AND abs(epoch_us(a.s) - epoch_us(b.s)) <= 60000000 AND abs(epoch_us(a.e) - epoch_us(b.e)) <= 60000000
+  AND (a.s <> b.s OR a.e <> b.e OR a.t IS DISTINCT FROM b.t)
+  AND (a.src_year, a.src_month, a.s, a.e, a.t IS NOT NULL, coalesce(a.t, 0))
+    < (b.src_year, b.src_month, b.s, b.e, b.t IS NOT NULL, coalesce(b.t, 0))
+"""

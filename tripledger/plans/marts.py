@@ -10,15 +10,17 @@ the old one, and a merge stopped at any point is mended by running it again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripledger.functions.money import round_amount
 from tripledger.functions.months import MonthRange
 from tripledger.operators.quality import failed_columns
 from tripledger.operators.revenue import daily_revenue_report, file_day_sums, filter_report_year
+from tripledger.operators.staging import stage_trips
 from tripledger.sources.landing import as_month_range
 from tripledger.sources.rawtable import (
+    PARTITION_COLS,
     create_raw_table,
     overwrite_month,
     replace_months_in_raw_table,
@@ -82,6 +84,45 @@ def refresh_republished_months(spark: SparkSession, corrected: DataFrame, raw_ta
                        .where(~F.col("old_revenue").eqNullSafe(F.col("new_revenue"))))
 
 
+def publish_checked_files(spark: SparkSession, trips: DataFrame, year: int = 2021, max_failing_per_thousand: int = 2,
+                          mart_table: str = "fct.fct_daily_revenue", state_table: str = "fct.fct_daily_revenue_state",
+                          held_table: str = "stg.held_files", calendar: str = "iso", color: str = "green") -> DataFrame:
+    """Bring the files of ``year`` into the mart, but hold back whole files with too many bad records.
+
+    A record is bad if it fails any staging check. All files are checked before
+    the first one is published. Files held back go to ``held_table``, partitioned by
+    file, and leave the mart as it is: an earlier version of the file stays.
+
+    One row per file, in month order: n_records, n_failing, published, and the
+    days and revenue of the year's mart once it had the files up to this one.
+    """
+    files = select_files(trips, year)
+    checked = stage_trips(files, color, PARTITION_COLS).groupBy(*PARTITION_COLS).agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_if(F.size(failed_columns()) > 0).alias("n_failing"))
+    checked = cut_lineage(checked.withColumn(
+        "published", 1000 * F.col("n_failing") <= max_failing_per_thousand * F.col("n_records")))
+    by_verdict = {True: [], False: []}
+    for r in checked.collect():  # twelve files at most
+        by_verdict[r["published"]].append(r["src_month"])
+    merge_into_mart(spark, select_files(files, year, by_verdict[True]), year, mart_table, state_table, calendar, color)
+    _ensure_db_of(spark, held_table)
+    if not table_exists(spark, held_table):
+        create_raw_table(files.limit(0), held_table)
+    for month in sorted(by_verdict[False]):
+        overwrite_month(files, held_table, year, month)
+
+    days = select_files(spark.table(state_table), year).withColumn("day", F.col("dropoff_date").cast("timestamp_ntz"))
+    days = filter_report_year(days, "day", year, calendar)
+    revenue = days.groupBy("src_month").agg(F.sum("revenue").alias("revenue"))
+    new_days = days.groupBy("day").agg(F.min("src_month").alias("src_month")).groupBy("src_month").agg(
+        F.count(F.lit(1)).alias("new_days"))
+    so_far = Window.orderBy("src_month")
+    return checked.join(revenue, "src_month", "left").join(new_days, "src_month", "left").select(
+        *PARTITION_COLS, "n_records", "n_failing", "published",
+        F.coalesce(F.sum("new_days").over(so_far), F.lit(0)).alias("mart_days"),
+        round_amount(F.sum("revenue").over(so_far)).alias("mart_revenue"))
+
+
 def flag_failed_checks(staged: DataFrame) -> DataFrame:
     """Staged rows with ``failed_columns``: sorted names of the checks each fails."""
     return staged.withColumn("failed_columns", failed_columns())
@@ -137,3 +178,23 @@ SELECT * FROM (
   FROM green_trips)
 WHERE len(failed_columns) > 0
 """
+
+# Equivalent SQL (DuckDB): per file, its checks and the year's mart over the published files up to it.
+GATED_MONTH_PUBLISH_SQL = """
+WITH f AS (
+  SELECT src_year, src_month, count(*) AS n_records, count(*) FILTER (
+           VendorID IS NULL OR lpep_pickup_datetime IS NULL OR lpep_dropoff_datetime IS NULL OR trip_distance IS NULL
+           OR PULocationID IS NULL OR DOLocationID IS NULL OR fare_amount IS NULL OR extra IS NULL OR mta_tax IS NULL
+           OR tip_amount IS NULL OR tolls_amount IS NULL OR improvement_surcharge IS NULL OR total_amount IS NULL
+           OR coalesce(store_and_fwd_flag NOT IN ('Y', 'N'), false)) AS n_failing
+  FROM green_trips GROUP BY ALL),
+p AS (SELECT *, 1000 * n_failing <= 2 * n_records AS published FROM f)
+SELECT src_year, src_month, n_records, n_failing, published,
+       (SELECT count(DISTINCT CAST(lpep_dropoff_datetime AS DATE)) FROM green_trips g JOIN p q USING (src_year, src_month)
+        WHERE q.published AND q.src_year = p.src_year AND q.src_month <= p.src_month
+          AND isoyear(lpep_dropoff_datetime) = p.src_year) AS mart_days,
+       (SELECT round(sum(total_amount), 2) FROM green_trips g JOIN p q USING (src_year, src_month)
+        WHERE q.published AND q.src_year = p.src_year AND q.src_month <= p.src_month
+          AND isoyear(lpep_dropoff_datetime) = p.src_year) AS mart_revenue
+FROM p
+"""

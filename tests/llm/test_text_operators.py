@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -154,6 +155,36 @@ def test_scores_tell_held_out_documents_apart(spark):
     assert max(got[i] for i in held_out if i % 2) < min(got[i] for i in held_out if not i % 2)
 
 
+@pytest.mark.parametrize("common_share", [lm_scoring.COMMON_SHARE, 10**9])
+def test_scores_match_two_models_without_the_document(spark, monkeypatch, common_share):
+    monkeypatch.setattr(lm_scoring, "COMMON_SHARE", common_share)
+    monkeypatch.setattr(lm_scoring, "SAMPLED", 1 if common_share > 10**6 else 3)
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices("abcdefghij", range(1, 11), k=rng.randrange(1, 30))) + f" only{i} {i % 20}" for i in range(80)]
+    texts += [None, "", texts[3], "A b"]
+    target = set(range(0, 80, 3))
+    words = [WORD.findall(ascii_lower(t or "")) for t in texts]
+    items = [Counter([(w,) for w in own] + list(zip(own, [*own[1:], None]))) for own in words]
+    size = len({w for own in words for w in own})
+    scale = sum(len(words[i]) for i in target) / sum(len(w) for i, w in enumerate(words) if i not in target)
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, target int").repartition(3)
+    got = {r.doc_id: r for r in lm_scoring.score(docs, docs.where(docs.doc_id.isin(target))).collect()}
+    for i, own in enumerate(words):
+        losses = []
+        for inside, by in ((True, 1.0), (False, scale)):
+            others = [k for k in range(len(texts)) if k != i and (k in target) == inside]
+            count = sum((items[k] for k in others), Counter())
+            total, prior = sum(len(words[k]) for k in others) * by, lm_scoring.PRIOR
+            loss = 0.0
+            for w, after in zip(own, [*own[1:], None]):
+                alone = (count[w,] * by + 1) / (total + size + 1)
+                then = (count[w, after] * by + prior / size) / (count[w,] * by + prior)
+                loss -= (1 - lm_scoring.PAIR_WEIGHT) * math.log(alone) + lm_scoring.PAIR_WEIGHT * math.log(then)
+            losses.append(loss / len(own) if own else None)
+        assert got[i].n_words == len(own)
+        assert [got[i].target_loss, got[i].background_loss] == (pytest.approx(losses) if own else losses)
+
+
 def test_scores_know_the_words_of_a_small_target(spark):
     # Made-up texts: the target has under 1% of all words, and one in 600 of its words is its own.
     common = [" ".join(f"both{(i * 31 + j * j) % 40}" for j in range(600)) for i in range(600)]

@@ -1,146 +1,184 @@
 """Score documents by how much better a target model predicts them than a background model.
 
-Both models count the same words and word pairs, one over the target documents,
-one over all others, and share vocabulary and smoothing. Background counts are
-scaled to the size of the target, so that smoothing weighs the same in both. A
-document's score is its mean loss per word under the target model less that
-under the background model: the lower, the more it resembles the target.
-
-The models keep every word and pair that occurs at least twice in the target or
-in the background, so they grow with the documents; single occurrences stand for
-what is unknown. Counts and losses stay in tables, which are joined to the words
-and pairs of each document.
+Both are word-pair models, one of the target documents, one of all others. They
+share vocabulary and smoothing, and background counts are scaled to the size of
+the target, so that smoothing weighs the same in both. A document's score is its
+mean loss per word under the target model less that under the background model:
+the lower, the more it resembles the target. A document is never scored by
+counts of its own.
+
+A word is predicted by how often it occurs, and by how often it follows the word
+before it. Both losses are sums of terms that depend on one count each, so every
+word and pair of the corpus can be counted where its occurrences meet, and only
+the terms travel back to the documents. Common words and pairs occur in too many
+documents for that: they are counted first and looked up where the texts are. A
+sample decides which way an item goes, not what it counts.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.llm.storage import attach, row_id, stored, text_key
-from tripledger.llm.words import mixed, text_parts, word_hashes
+from tripledger.llm.storage import attach, row_id, stored
+from tripledger.llm.words import document_of, mixed, text_parts, word_hashes
 
-#: Occurrences in either model from which a word or pair is known.
-LEAST = 2
+#: Weight of the losses given the word before against those of the word alone.
+PAIR_WEIGHT = 0.5
 
-#: Weight of the pair counts against the word counts.
-PAIR_WEIGHT = 0.7
+#: Occurrences that a word's followers are credited with before any is seen.
+PRIOR = 4.0
 
-#: What stands before a text's first word, and in place of the previous word where a word is counted alone.
-START, ALONE = 0, -1
+#: One in so many documents is read to find common items: those in at least one of ``COMMON_SHARE`` documents.
+SAMPLED, COMMON_SHARE = 16, 1000
 
+#: Least word hashes kept to tell how many distinct words there are; exact up to this number.
+LEAST_HASHES = 4096
 
-def _items(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every word alone and with the word before it: ``before``, ``word``, and the number of the text."""
-    word, bounds = word_hashes(texts, lower=True)
-    before = np.concatenate([np.zeros(1, "u8"), word])[:-1]
-    before[bounds[:-1][np.diff(bounds) > 0]] = START
-    owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    alone = np.full(len(word), ALONE, "i8").view("u8")
-    return np.concatenate([alone, before]), np.concatenate([word, word]), np.concatenate([owner, owner])
+#: The key under which all words of a document are counted. Other keys are even for words and odd for pairs.
+ALL, END = 0, 1
 
 
-def _count(docs: DataFrame) -> DataFrame:
-    """How often each known word and pair occurs in target and other documents."""
+def _items(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words and pairs of every text: number of the text, key and times. A text's last pair has its end."""
+    word, bounds = word_hashes(texts, lower=True)
+    after = np.append(word[1:], np.zeros(min(1, len(word)), "u8"))
+    after[bounds[1:][np.diff(bounds) > 0] - 1] = END
+    key = np.concatenate([mixed(word) & ~np.uint64(1), mixed(mixed(word) + after) | np.uint64(1)])
+    owner = np.tile(document_of(bounds), 2)
+    _, first, times = np.unique(key + mixed(owner.astype("u8")), return_index=True, return_counts=True)
+    rows = np.flatnonzero(np.diff(bounds))
+    return (np.concatenate([rows, owner[first]]), np.concatenate([np.full(len(rows), ALL, "u8"), key[first]]),
+            np.concatenate([np.diff(bounds)[rows], times]))
+
+
+def _common_items(rows: DataFrame) -> np.ndarray:
+    """Sorted keys of the words and pairs that many documents of a sample share, and ``ALL``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_parts(batch):
-                before, word, owner = _items(part["text"])
-                target = part["target"].to_numpy(zero_copy_only=False).astype("f8")[owner]
-                _, first, place, total = np.unique(
-                    mixed(before) + word, return_index=True, return_inverse=True, return_counts=True)
-                own = np.bincount(place, target, len(first)).astype("i8")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(before[first].view("i8")), pa.array(word[first].view("i8")), pa.array(own), pa.array(total - own)],
-                    ["before", "word", "target", "other"])
+                keys, n = np.unique(_items(part["text"])[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view("i8")), pa.array(n)], ["key", "n"])
 
-    return docs.mapInArrow(count, "before long, word long, target long, other long").groupBy("before", "word").agg(
-        F.sum("target").alias("target"), F.sum("other").alias("other")).where(F.greatest("target", "other") >= LEAST)
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLED)) == 0).select("text")
+    least = max(4, sample.count() // COMMON_SHARE)
+    found = sample.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return np.union1d(found.select("key").toArrow()["key"].to_numpy().view("u8"), np.array([ALL], "u8"))
 
 
-def _per_document(docs: DataFrame) -> DataFrame:
-    """How often each document has each word and pair."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_parts(batch):
-                before, word, owner = _items(part["text"])
-                _, first, times = np.unique(
-                    mixed(mixed(before) + word) + owner.astype("u8"), return_index=True, return_counts=True)
-                rows = pa.array(owner[first])
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"].take(rows), part["text_key"].take(rows), pa.array(before[first].view("i8")),
-                     pa.array(word[first].view("i8")), pa.array(times)], ["id", "text_key", "before", "word", "times"])
+def _place(keys: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each ``key`` stands in sorted ``keys``, and whether it does."""
+    place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+    return place, keys[place] == key
 
-    return docs.select("id", "text_key", "text").mapInArrow(
-        count, "id long, text_key long, before long, word long, times long")
 
+def _count_common(rows: DataFrame, common: np.ndarray) -> tuple[np.ndarray, float]:
+    """Target and other occurrences of the ``common`` items, and the number of distinct words."""
+    keys = rows.sparkSession.sparkContext.broadcast(common)
 
-def _lengths(docs: DataFrame) -> DataFrame:
-    """The number of words of every document."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, least = np.zeros((2, len(keys.value)), "i8"), np.zeros(0, "u8")
         for batch in batches:
             for part in text_parts(batch):
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], part["id"], part["text_key"], part["target"], pa.array(np.diff(word_hashes(part["text"])[1]))],
-                    ["doc_id", "id", "text_key", "target", "n_words"])
-
-    return docs.mapInArrow(count, "doc_id long, id long, text_key long, target boolean, n_words long")
+                row, key, times = _items(part["text"])
+                least = np.union1d(least, key[(key & np.uint64(1) == 0) & (key != ALL)])[:LEAST_HASHES]
+                place, known = _place(keys.value, key)
+                target = part["target"].to_numpy(zero_copy_only=False)[row]
+                for side, own in enumerate((known & target, known & ~target)):
+                    np.add.at(total[side], place[own], times[own])
+        used = np.flatnonzero(total.any(axis=0))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([keys.value[used], least]).view("i8")), pa.array([False] * len(used) + [True] * len(least)),
+             *(pa.array(np.append(side[used], np.zeros(len(least), "i8"))) for side in total)], ["key", "least", "target", "other"])
+
+    found = stored(rows.mapInArrow(count, "key long, least boolean, target long, other long"), "scoring-common")
+    counts = np.zeros((2, len(common)), "i8")
+    table = found.where("NOT least").groupBy("key").agg(F.sum("target").alias("target"), F.sum("other").alias("other")).toArrow()
+    place, _ = _place(common, table["key"].to_numpy().view("u8"))
+    counts[:, place] = table["target"].to_numpy(), table["other"].to_numpy()
+    # As unsigned numbers, negative keys come after all others.
+    least = found.where("least").select("key").distinct().orderBy(F.col("key") < 0, "key").limit(LEAST_HASHES).toArrow()
+    last = int(least["key"].to_numpy().view("u8").max(initial=0))
+    return counts, float(len(least)) if len(least) < LEAST_HASHES else (LEAST_HASHES - 1) * 2.0**64 / last
+
+
+def _gain(log1p, pair, count, size: float):
+    """By how much ``count`` occurrences elsewhere raise an item's logarithmic probability over none.
+
+    For a word, that is as a word less what it costs its followers; for a pair, as that pair. Works on arrays and columns.
+    """
+    return pair * PAIR_WEIGHT * log1p(count * size / PRIOR) + (1 - pair) * (
+        (1 - PAIR_WEIGHT) * log1p(count) - PAIR_WEIGHT * log1p(count / PRIOR))
 
 
 def score(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's ``n_words``, ``target_loss``, ``background_loss`` and ``score``, their difference.
 
     ``target`` has the ids of the target documents. Losses are in nats per word.
-    A document without words has no losses. Rows without an id are never target
-    documents.
+    A document without words has no losses. Rows that repeat an id get the mean
+    loss of all their words, each row scored by the counts of the others; so do
+    rows without an id, which are never target documents. Texts of any length are
+    read whole; other columns are not read; an empty table gives an empty result.
     """
     chosen = stored(target.select(F.col(doc_id).cast("long").alias("doc_id")).where("doc_id IS NOT NULL").distinct().withColumn(
         "target", F.lit(True)), "scoring-target")
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), row_id(doc_id).alias("id"), text_key(text).alias("text_key"),
-                       F.col(text).alias("text"))
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), row_id(doc_id).alias("id"), F.col(text).alias("text"))
     rows = attach(rows, chosen, ["doc_id"]).withColumn("target", F.coalesce("target", F.lit(False)))
+    common = _common_items(rows)
+    counts, size = _count_common(rows, common)
+    total, other = (int(n) for n in counts[:, 0])  # ALL is the least key
+    scale = total / other if total and other else 1.0
+    shared = rows.sparkSession.sparkContext.broadcast((common, counts))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every row's words and what its common items add, without the row's own occurrences."""
+        common, counts = shared.value
+        for batch in batches:
+            for part in text_parts(batch):
+                row, key, times = _items(part["text"])
+                place, known = _place(common, key)
+                row, key, times, place = row[known], key[known], times[known], place[known]
+                words = np.bincount(row[key == ALL], times[key == ALL], len(part)).astype("i8")
+                row, key, times, place = (x[key != ALL] for x in (row, key, times, place))
+                own = part["target"].to_numpy(zero_copy_only=False)[row]
+                pair = (key & np.uint64(1)).astype("f8")
+                gains = [np.bincount(row, times * _gain(np.log1p, pair, np.maximum(0, side[place] - times * mine) * by, size), len(part))
+                         for side, mine, by in ((counts[0], own, 1.0), (counts[1], ~own, scale))]
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], part["id"], part["target"], pa.array(words), *(pa.array(x.astype("f8")) for x in gains)],
+                    ["doc_id", "id", "target", "n_words", "target_gain", "other_gain"])
 
-    lengths = stored(_lengths(rows), "scoring-lengths")
-    counts = stored(_count(rows), "scoring-counts")
-    words = counts.where(F.col("before") == ALONE).select("word", "target", "other")
-    size, *known = (x or 0 for x in words.agg(F.count("*"), F.sum("target"), F.sum("other")).first())
-    sums = {r.target: (r.words, r.texts) for r in lengths.groupBy("target").agg(
-        F.sum("n_words").alias("words"), F.count_if(F.col("n_words") > 0).alias("texts")).collect()}
-    (total, texts), (other, other_texts) = sums.get(True, (0, 0)), sums.get(False, (0, 0))
-    models = {"target": (total, known[0], 1.0), "other": (other, known[1], total / other if total and other else 1.0)}
-
-    def single(count, model):
-        total, _, scale = models[model]
-        return (count * scale + 1) / (total * scale + size + 1)
-
-    # Losses are kept as differences: of a known word to an unknown one, and of a known pair to its word alone.
-    unknown = {m: single(models[m][0] - models[m][1], m) for m in models}
-    history = words.unionByName(rows.sparkSession.createDataFrame([(START, texts, other_texts)], words.schema))
-    history = history.select(F.col("word").alias("before"), *[F.col(m).alias(f"{m}_before") for m in models])
-    pairs = counts.where(F.col("before") != ALONE).join(history, "before").join(
-        words.select("word", *[F.col(m).alias(f"{m}_word") for m in models]), "word")
-
-    def gain(m):
-        count, alone = F.col(m) * models[m][2], (1 - PAIR_WEIGHT) * single(F.col(f"{m}_word"), m)
-        joint = PAIR_WEIGHT * count / F.greatest(F.col(f"{m}_before") * models[m][2], count + 1) + alone
-        return F.log(alone / joint).alias(m)
-
-    model = stored(words.select(F.lit(ALONE).cast("long").alias("before"), "word", *[
-        F.log(unknown[m] / single(F.col(m), m)).alias(m) for m in models]).unionByName(
-        pairs.select("before", "word", *[gain(m) for m in models])), "scoring-model")
-    found = attach(_per_document(rows), model, ["before", "word"], how="inner").groupBy("id", "text_key").agg(
-        *[F.sum(F.col("times") * F.col(m)).alias(f"{m}_gain") for m in models])
-    copies = lengths.groupBy("id", "text_key").agg(F.count("*").alias("copies"))
-    df = lengths.join(copies.join(found, ["id", "text_key"], "left"), ["id", "text_key"])
-
-    def loss(m):
-        mean = F.coalesce(f"{m}_gain", F.lit(0.0)) / F.col("copies") / F.col("n_words")
-        return F.when(F.col("n_words") > 0, mean - math.log((1 - PAIR_WEIGHT) * unknown[m]))
-
-    return df.select("doc_id", "n_words", loss("target").alias("target_loss"), loss("other").alias("background_loss")).withColumn(
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_parts(batch):
+                row, key, times = _items(part["text"])
+                row, key, times = (x[~_place(shared.value[0], key)[1]] for x in (row, key, times))
+                own = part["target"].to_numpy(zero_copy_only=False)[row]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key.view("i8")), part["id"].take(pa.array(row)), pa.array(times * own), pa.array(times * ~own)],
+                    ["key", "id", "target", "other"])
+
+    everywhere = Window.partitionBy("key")
+    found = rows.mapInArrow(rare, "key long, id long, target long, other long").select("*", *[
+        (F.sum(m).over(everywhere) - F.col(m)).alias(f"{m}_count") for m in ("target", "other")])
+    pair, times = F.col("key").bitwiseAND(F.lit(1)), F.col("target") + F.col("other")
+    gains = found.where("target_count + other_count > 0").groupBy("id").agg(*[
+        F.sum(times * _gain(F.log1p, pair, F.col(f"{m}_count") * F.lit(by), size)).alias(f"{m}_rare")
+        for m, by in (("target", 1.0), ("other", scale))])
+    lines = stored(rows.mapInArrow(
+        look_up, "doc_id long, id long, target boolean, n_words long, target_gain double, other_gain double"), "scoring-rows")
+    whole = lines.groupBy("id").agg(F.sum("n_words").alias("words"), *[F.sum(f"{m}_gain").alias(m) for m in ("target", "other")])
+    df = lines.select("doc_id", "id", "n_words", F.col("target").alias("chosen")).join(whole.join(gains, "id", "left"), "id")
+
+    def loss(m: str, n: int, by: float, own):
+        left = F.lit(n) - F.when(own, F.col("words")).otherwise(0)
+        known = (F.col(m) + F.coalesce(f"{m}_rare", F.lit(0.0))) / F.col("words")
+        return F.when(F.col("words") > 0, (1 - PAIR_WEIGHT) * F.log(left * by + size + 1) + PAIR_WEIGHT * F.log(F.lit(size)) - known)
+
+    return df.select("doc_id", "n_words", loss("target", total, 1.0, F.col("chosen")).alias("target_loss"),
+                     loss("other", other, scale, ~F.col("chosen")).alias("background_loss")).withColumn(
         "score", F.col("target_loss") - F.col("background_loss"))

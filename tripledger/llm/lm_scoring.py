@@ -39,35 +39,51 @@ SAMPLED, COMMON_SHARE = 16, 1000
 #: Least word hashes kept to tell how many distinct words there are; exact up to this number.
 LEAST_HASHES = 4096
 
+#: Bits for the number of a text among those read together; the others of 64 are left for an item's key.
+TEXT_BITS = 12
+
 #: The key under which all words of a document are counted. Other keys are even for words and odd for pairs.
 ALL, END = 0, 1
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that are read together."""
+    for batch in batches:
+        for part in text_parts(batch):
+            for first in range(0, len(part), 1 << TEXT_BITS):
+                yield part.slice(first, 1 << TEXT_BITS)
+
+
 def _items(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words and pairs of every text: number of the text, key and times. A text's last pair has its end."""
+    """The distinct words and pairs of every text: number of the text, key and times, by key.
+
+    A text's last pair has its end. Keys have 52 bits: among a million million
+    items, one in 4,500 shares its key with another.
+    """
     word, bounds = word_hashes(texts, lower=True)
     after = np.append(word[1:], np.zeros(min(1, len(word)), "u8"))
     after[bounds[1:][np.diff(bounds) > 0] - 1] = END
-    key = np.concatenate([mixed(word) & ~np.uint64(1), mixed(mixed(word) + after) | np.uint64(1)])
-    owner = np.tile(document_of(bounds), 2)
-    _, first, times = np.unique(key + mixed(owner.astype("u8")), return_index=True, return_counts=True)
-    rows = np.flatnonzero(np.diff(bounds))
-    return (np.concatenate([rows, owner[first]]), np.concatenate([np.full(len(rows), ALL, "u8"), key[first]]),
+    kind, owner = np.uint64(1 << TEXT_BITS), document_of(bounds).astype("u8")
+    free = ~np.uint64((2 << TEXT_BITS) - 1)
+    items = np.sort(np.concatenate([mixed(word) & free | owner, mixed(mixed(word) + after) & free | kind | owner]))
+    first = np.flatnonzero(np.append(True, items[1:] != items[:-1])[:len(items)])
+    times, items, rows = np.diff(first, append=len(items)), items[first], np.flatnonzero(np.diff(bounds))
+    return (np.concatenate([rows, (items & (kind - np.uint64(1))).astype("i8")]),
+            np.concatenate([np.full(len(rows), ALL), (items >> np.uint64(TEXT_BITS)).astype("i8")]),
             np.concatenate([np.diff(bounds)[rows], times]))
 
 
 def _common_items(rows: DataFrame) -> np.ndarray:
     """Sorted keys of the words and pairs that many documents of a sample share, and ``ALL``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_parts(batch):
-                keys, n = np.unique(_items(part["text"])[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view("i8")), pa.array(n)], ["key", "n"])
+        for part in _parts(batches):
+            keys, n = np.unique(_items(part["text"])[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
 
     sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLED)) == 0).select("text")
     least = max(4, sample.count() // COMMON_SHARE)
     found = sample.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return np.union1d(found.select("key").toArrow()["key"].to_numpy().view("u8"), np.array([ALL], "u8"))
+    return np.union1d(found.select("key").toArrow()["key"].to_numpy(), [ALL])
 
 
 def _place(keys: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,29 +97,26 @@ def _count_common(rows: DataFrame, common: np.ndarray) -> tuple[np.ndarray, floa
     keys = rows.sparkSession.sparkContext.broadcast(common)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, least = np.zeros((2, len(keys.value)), "i8"), np.zeros(0, "u8")
-        for batch in batches:
-            for part in text_parts(batch):
-                row, key, times = _items(part["text"])
-                least = np.union1d(least, key[(key & np.uint64(1) == 0) & (key != ALL)])[:LEAST_HASHES]
-                place, known = _place(keys.value, key)
-                target = part["target"].to_numpy(zero_copy_only=False)[row]
-                for side, own in enumerate((known & target, known & ~target)):
-                    np.add.at(total[side], place[own], times[own])
+        total, least = np.zeros((2, len(keys.value)), "i8"), np.zeros(0, "i8")
+        for part in _parts(batches):
+            row, key, times = _items(part["text"])
+            least = np.union1d(least, key[(key & 1 == 0) & (key != ALL)])[:LEAST_HASHES]
+            place, known = _place(keys.value, key)
+            target = part["target"].to_numpy(zero_copy_only=False)[row]
+            for side, own in enumerate((known & target, known & ~target)):
+                np.add.at(total[side], place[own], times[own])
         used = np.flatnonzero(total.any(axis=0))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([keys.value[used], least]).view("i8")), pa.array([False] * len(used) + [True] * len(least)),
+            [pa.array(np.concatenate([keys.value[used], least])), pa.array([False] * len(used) + [True] * len(least)),
              *(pa.array(np.append(side[used], np.zeros(len(least), "i8"))) for side in total)], ["key", "least", "target", "other"])
 
     found = stored(rows.mapInArrow(count, "key long, least boolean, target long, other long"), "scoring-common")
     counts = np.zeros((2, len(common)), "i8")
     table = found.where("NOT least").groupBy("key").agg(F.sum("target").alias("target"), F.sum("other").alias("other")).toArrow()
-    place, _ = _place(common, table["key"].to_numpy().view("u8"))
+    place, _ = _place(common, table["key"].to_numpy())
     counts[:, place] = table["target"].to_numpy(), table["other"].to_numpy()
-    # As unsigned numbers, negative keys come after all others.
-    least = found.where("least").select("key").distinct().orderBy(F.col("key") < 0, "key").limit(LEAST_HASHES).toArrow()
-    last = int(least["key"].to_numpy().view("u8").max(initial=0))
-    return counts, float(len(least)) if len(least) < LEAST_HASHES else (LEAST_HASHES - 1) * 2.0**64 / last
+    least = [r.key for r in found.where("least").select("key").distinct().orderBy("key").limit(LEAST_HASHES).collect()]
+    return counts, float(len(least)) if len(least) < LEAST_HASHES else (LEAST_HASHES - 1) * 2.0**(64 - TEXT_BITS) / least[-1]
 
 
 def _gain(log1p, pair, count, size: float):
@@ -137,35 +150,33 @@ def score(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id", text: str
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every row's words and what its common items add, without the row's own occurrences."""
         common, counts = shared.value
-        for batch in batches:
-            for part in text_parts(batch):
-                row, key, times = _items(part["text"])
-                place, known = _place(common, key)
-                row, key, times, place = row[known], key[known], times[known], place[known]
-                words = np.bincount(row[key == ALL], times[key == ALL], len(part)).astype("i8")
-                row, key, times, place = (x[key != ALL] for x in (row, key, times, place))
-                own = part["target"].to_numpy(zero_copy_only=False)[row]
-                pair = (key & np.uint64(1)).astype("f8")
-                gains = [np.bincount(row, times * _gain(np.log1p, pair, np.maximum(0, side[place] - times * mine) * by, size), len(part))
-                         for side, mine, by in ((counts[0], own, 1.0), (counts[1], ~own, scale))]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], part["id"], part["target"], pa.array(words), *(pa.array(x.astype("f8")) for x in gains)],
-                    ["doc_id", "id", "target", "n_words", "target_gain", "other_gain"])
+        for part in _parts(batches):
+            row, key, times = _items(part["text"])
+            place, known = _place(common, key)
+            row, key, times, place = row[known], key[known], times[known], place[known]
+            words = np.bincount(row[key == ALL], times[key == ALL], len(part)).astype("i8")
+            row, key, times, place = (x[key != ALL] for x in (row, key, times, place))
+            own = part["target"].to_numpy(zero_copy_only=False)[row]
+            gains = [np.bincount(row, times * _gain(np.log1p, key & 1, np.maximum(0, side[place] - times * mine) * by, size), len(part))
+                     for side, mine, by in ((counts[0], own, 1.0), (counts[1], ~own, scale))]
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], part["id"], part["target"], pa.array(words), *(pa.array(x.astype("f8")) for x in gains)],
+                ["doc_id", "id", "target", "n_words", "target_gain", "other_gain"])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_parts(batch):
-                row, key, times = _items(part["text"])
-                row, key, times = (x[~_place(shared.value[0], key)[1]] for x in (row, key, times))
-                own = part["target"].to_numpy(zero_copy_only=False)[row]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view("i8")), part["id"].take(pa.array(row)), pa.array(times * own), pa.array(times * ~own)],
-                    ["key", "id", "target", "other"])
+        """Every row's other items; ``times`` is negative outside the target."""
+        for part in _parts(batches):
+            row, key, times = _items(part["text"])
+            row, key, times = (x[~_place(shared.value[0], key)[1]] for x in (row, key, times))
+            own = part["target"].to_numpy(zero_copy_only=False)[row]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key), part["id"].take(pa.array(row)), pa.array(np.where(own, times, -times))], ["key", "id", "times"])
 
     everywhere = Window.partitionBy("key")
-    found = rows.mapInArrow(rare, "key long, id long, target long, other long").select("*", *[
-        (F.sum(m).over(everywhere) - F.col(m)).alias(f"{m}_count") for m in ("target", "other")])
-    pair, times = F.col("key").bitwiseAND(F.lit(1)), F.col("target") + F.col("other")
+    sides = {"target": F.greatest("times", F.lit(0)), "other": F.greatest(-F.col("times"), F.lit(0))}
+    found = rows.mapInArrow(rare, "key long, id long, times long").select("*", *[
+        (F.sum(own).over(everywhere) - own).alias(f"{m}_count") for m, own in sides.items()])
+    pair, times = F.col("key").bitwiseAND(F.lit(1)), F.abs("times")
     gains = found.where("target_count + other_count > 0").groupBy("id").agg(*[
         F.sum(times * _gain(F.log1p, pair, F.col(f"{m}_count") * F.lit(by), size)).alias(f"{m}_rare")
         for m, by in (("target", 1.0), ("other", scale))])

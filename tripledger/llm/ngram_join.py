@@ -14,15 +14,15 @@ pairs that no group brought together:
    block are first multiplied block by block, with some rows common to all
    blocks; then only rows outside the group's largest component still have to
    meet all others.
-4. With all n-grams in one order, two rows over the threshold share one of the
-   first (1 - threshold) * size + 1 of either. All rows that share one of these
-   meet, unless they are connected already. A bound on their overlap from
-   n-gram counts per bucket leaves few pairs, and these are compared in full.
-   The order puts common n-grams last, so that few rows meet at each.
+4. Two sets over the threshold differ in few n-grams. Dealt into more buckets
+   than that, some buckets have the same content in both. Rows of different
+   groups meet by these contents, and pairs with enough equal buckets are
+   compared in full.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,14 +46,8 @@ SIMILAR = 8
 #: Rows of one block, rows common to all blocks of a large group, and columns added up at once.
 BLOCK_ROWS, COMMON_ROWS, BLOCK_COLUMNS = 2048, 64, 4096
 
-#: Buckets of the n-gram counts that bound an overlap, and rows of short columns that one task takes.
-BUCKETS, TASK_ROWS = 64, 32_768
-
-#: Buckets for the pairs that are left, before their n-grams are compared.
-FINE_BUCKETS = 4096
-
-#: One in so many documents is read to find common n-grams: those in at least one of ``COMMON_SHARE`` documents.
-SAMPLED, COMMON_SHARE = 16, 2000
+#: Rows of short columns that one task takes.
+TASK_ROWS = 32_768
 
 _SKETCH_SEEDS = mixed(np.arange(1, SKETCH + 1, dtype="u8") * np.uint64(0xD6E8FEB86659FD93))
 
@@ -74,39 +68,36 @@ def _sketch(grams: np.ndarray) -> bytes:
     return (mixed(least) & np.uint64(255)).astype("u1").tobytes()
 
 
-def _bucket_counts(grams: np.ndarray, buckets: int) -> bytes:
-    """How many n-grams fall into each bucket; two sets share at most the sum of the smaller counts."""
-    return np.bincount((grams % np.uint64(buckets)).astype("i8"), minlength=buckets).astype("u4").tobytes()
-
+def _bucket_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of which a set shares enough with every set that it links with: key, scale, and how many are enough.
 
-def _first_ngrams(grams: np.ndarray, percent: int, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The n-grams of which a set shares at least one with every set that it links with.
-
-    The order is by ``counts`` of the ``common`` n-grams, then by hash; all others come before these.
+    Linked sets are on the same scale or on the next one, so each has keys for
+    two. ``most`` is in how many n-grams two sets of a scale may differ; with a
+    tenth more buckets than that, at least a tenth have equal content. A bucket
+    without n-grams has no key. A set with so many of these that no shared key is
+    certain adds its first n-grams by hash: two such sets share one of them.
     """
-    size = len(grams)
-    needed = size - -(-percent * size // 100) + 1 if size else 0
-    if not len(common):
-        return grams[:needed]
-    at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
-    return grams[np.argsort(np.where(common[at] == grams, counts[at], 0), kind="stable")[:needed]]
-
-
-def _common_ngrams(rows: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams that many documents of a sample share, sorted, and in how many they are. They only set an order."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_parts(batch):
-                found, times = np.unique(np.concatenate(list(ngram_sets(part["text"], n))), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view("i8")), pa.array(times)], ["gram", "times"])
-
-    sample = rows.where(F.pmod("text_key", F.lit(SAMPLED)) == 0)
-    least = max(4, sample.count() // COMMON_SHARE)
-    table = sample.select("text").mapInArrow(count, "gram long, times long").groupBy("gram").agg(
-        F.sum("times").alias("times")).where(F.col("times") >= least).toArrow()
-    grams = table["gram"].to_numpy().view("u8")
-    order = np.argsort(grams)
-    return grams[order], table["times"].to_numpy()[order]
+    size, step = len(grams), 100 / percent
+    keys, scales, enough = [np.zeros(0, "u8")], [np.zeros(0, "i8")], [np.zeros(0, "i8")]
+    first = math.floor(math.log(size) / math.log(step) + 1e-9) if size else 0
+    for scale in (first, first + 1) if size else ():
+        most = math.floor((100 - percent) / (100 + percent) * 2 * step ** (scale + 1) + 1e-6)
+        if not most:
+            continue  # only equal sets link
+        buckets = most + 2 + most // 10
+        bucket = (grams % np.uint64(buckets)).astype("i8")
+        content = np.zeros(buckets, "u8")
+        np.bitwise_xor.at(content, bucket, mixed(grams))
+        used = np.unique(bucket)
+        shared = buckets - most - (buckets - len(used))
+        keys.append(mixed(content[used] + mixed(used.astype("u8") * np.uint64(1 << 20) + np.uint64(scale))))
+        scales.append(np.full(len(used), scale))
+        enough.append(np.full(len(used), max(1, shared)))
+        if shared < 1:
+            keys.append(grams[:size - -(-percent * size // 100) + 1])
+            scales.append(np.full(len(keys[-1]), -1))
+            enough.append(np.ones(len(keys[-1]), "i8"))
+    return np.concatenate(keys), np.concatenate(scales), np.concatenate(enough)
 
 
 def multiply(rows: list[np.ndarray], percent: int) -> np.ndarray:
@@ -140,74 +131,83 @@ def _linked_rows(grams: DataFrame, keys: list[str], percent: int) -> DataFrame:
     return grams.groupBy(*keys).applyInArrow(block, "a long, b long")
 
 
-def _possible_pairs(sets: DataFrame, parts: DataFrame, percent: int, block_rows: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of sets in different parts that share a first n-gram and may overlap enough.
+def _possible_pairs(sets: DataFrame, groups: DataFrame, rows: DataFrame, n: int, percent: int, block_rows: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets in different groups that have enough bucket contents in common.
 
-    An n-gram with many sets is cut into blocks, and every two blocks meet in one task.
+    A content that many sets have is cut into blocks, and every two blocks meet in one task.
     """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_parts(batch):
+                found = [_bucket_keys(grams, percent) for grams in ngram_sets(part["text"], n)]
+                own = pa.array(np.repeat(np.arange(len(part)), [len(keys) for keys, *_ in found]))
+                keys, scales, enough = (np.concatenate(x) for x in zip(*found))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.view("i8")), pa.array(scales), pa.array(enough), *(part[c].take(own) for c in ("set", "group", "size"))],
+                    ["key", "scale", "enough", "set", "group", "size"])
+
     def meet(table: pa.Table) -> pa.Table:
-        table = table.sort_by("gram")
-        gram, one, part, size, block = (table[c].to_numpy() for c in ("gram", "set", "part", "size", "block"))
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "u4").reshape(-1, BUCKETS)
+        table = table.sort_by("key")
+        key, one, group, size, scale, enough, block = (
+            table[c].to_numpy() for c in ("key", "set", "group", "size", "scale", "enough", "block"))
         low, high = table["low"][0].as_py(), table["high"][0].as_py()
-        i, a, b = np.arange(len(gram)), [np.zeros(0, "i8")], [np.zeros(0, "i8")]
-        for step in range(1, len(gram)):
-            i = i[i + step < len(gram)]
-            i = i[gram[i] == gram[i + step]]
+        i, found = np.arange(len(key)), [np.zeros((0, 4), "i8")]
+        for step in range(1, len(key)):
+            i = i[i + step < len(key)]
+            i = i[key[i] == key[i + step]]
             if not len(i):
                 break
             j = i + step
-            able = (part[i] != part[j]) & (np.minimum(block[i], block[j]) == low) & (np.maximum(block[i], block[j]) == high)
+            able = (group[i] != group[j]) & (np.minimum(block[i], block[j]) == low) & (np.maximum(block[i], block[j]) == high)
             able &= 100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j])
             x, y = i[able], j[able]
-            most = np.minimum(counts[x], counts[y]).sum(axis=1, dtype="i8")
-            near = 100 * most >= percent * (size[x] + size[y] - most)
-            a.append(np.minimum(one[x[near]], one[y[near]]))
-            b.append(np.maximum(one[x[near]], one[y[near]]))
-        pairs = np.unique(np.column_stack([np.concatenate(a), np.concatenate(b)]), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    placed = stored(attach(sets, parts, ["set"]).select(
-        "set", F.coalesce("part", "set").alias("part"), "size", "counts", "first"), "ngram-placed")
-    columns = stored(placed.select("part", F.explode("first").alias("gram")).groupBy("gram").agg(
-        F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("rows")).where("low < high").select(
-        "gram", "rows", F.ceil(F.col("rows") / block_rows).alias("blocks")), "ngram-columns")
+            found.append(np.column_stack([np.minimum(one[x], one[y]), np.maximum(one[x], one[y]), scale[x],
+                                          np.maximum(enough[x], enough[y])]))
+        a, b, scale, enough = np.concatenate(found).T
+        return pa.table({"a": a, "b": b, "scale": scale, "enough": enough})
+
+    placed = stored(attach(sets.select("set", "size", "one.*"), groups, ["set"]).withColumn(
+        "group", F.coalesce("group", "set")), "ngram-placed")
+    keys = attach(rows, placed, ["id", "text_key"], F.lit(96), "inner").mapInArrow(
+        read, "key long, scale long, enough long, set long, group long, size long")
+    columns = stored(keys.groupBy("key").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("rows")).where("low < high").select(
+        "key", "rows", F.ceil(F.col("rows") / block_rows).alias("blocks")), "ngram-columns")
     tasks = 1 + (columns.agg(F.sum("rows")).first()[0] or 0) // TASK_ROWS
-    rows = attach(placed.select("set", F.explode("first").alias("gram")), columns.drop("rows"), ["gram"], how="inner")
-    rows = rows.join(placed.drop("first"), "set").withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    rows = rows.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    task = F.when(F.col("blocks") > 1, F.col("gram")).otherwise(F.pmod(F.xxhash64("gram"), F.lit(tasks)))
-    return rows.withColumn("task", task).drop("blocks", "other").groupBy("task", "low", "high").applyInArrow(
-        meet, "a long, b long").distinct()
-
-
-def _compared(pairs: DataFrame, sets: DataFrame, rows: DataFrame, n: int, percent: int, exact: bool) -> DataFrame:
-    """Those of ``pairs`` whose sets overlap enough, or may do so by their fine bucket counts if not ``exact``."""
+    shared = attach(keys, columns.drop("rows"), ["key"], how="inner").withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
+    shared = shared.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    shared = shared.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    task = F.when(F.col("blocks") > 1, F.col("key")).otherwise(F.pmod(F.xxhash64("key"), F.lit(tasks)))
+    pairs = shared.withColumn("task", task).drop("blocks", "other").groupBy("task", "low", "high").applyInArrow(
+        meet, "a long, b long, scale long, enough long")
+    return pairs.groupBy("a", "b", "scale").agg(F.count("*").alias("n"), F.max("enough").alias("enough")).where(
+        "n >= enough").select("a", "b").distinct()
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` whose sets overlap enough."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_parts(batch):
-                content = [x.tobytes() if exact else _bucket_counts(x, FINE_BUCKETS) for x in ngram_sets(part["text"], n)]
-                yield pa.RecordBatch.from_arrays([part["set"], part["size"], pa.array(content, pa.binary())],
-                                                 ["set", "size", "content"])
+                content = pa.array([x.tobytes() for x in ngram_sets(part["text"], n)], pa.binary())
+                yield pa.RecordBatch.from_arrays([part["set"], content], ["set", "content"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for x, y, total in zip(batch["one"], batch["two"], batch["total"].to_pylist()):
-                x, y = (np.frombuffer(v.as_py(), "u8" if exact else "u4") for v in (x, y))
-                common = len(np.intersect1d(x, y, assume_unique=True)) if exact else int(np.minimum(x, y).sum(dtype="i8"))
-                linked.append(100 * common >= percent * (total - common))
+            for x, y in zip(batch["one"], batch["two"]):
+                x, y = np.frombuffer(x.as_py(), "u8"), np.frombuffer(y.as_py(), "u8")
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                linked.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    ends = stored(sets.select("set", "size", "one.*").join(ends, "set"), "ngram-ends")
-    content = stored(attach(rows, ends, ["id", "text_key"], how="inner").mapInArrow(
-        read, "set long, size long, content binary"), "ngram-contents")
-    one = content.select(F.col("set").alias("a"), F.col("size").alias("size_a"), F.col("content").alias("one"))
-    two = content.select(F.col("set").alias("b"), F.col("size").alias("size_b"), F.col("content").alias("two"))
-    both = pairs.join(one, "a").join(two, "b").withColumn("total", F.col("size_a") + F.col("size_b"))
-    return stored(both.select("a", "b", "one", "two", "total").mapInArrow(compare, "a long, b long"), "ngram-compared")
+    ends = stored(sets.select("set", "one.*").join(ends, "set"), "ngram-ends")
+    content = stored(attach(rows, ends, ["id", "text_key"], how="inner").mapInArrow(read, "set long, content binary"), "ngram-contents")
+    one = content.select(F.col("set").alias("a"), F.col("content").alias("one"))
+    two = content.select(F.col("set").alias("b"), F.col("content").alias("two"))
+    return stored(pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(
+        compare, "a long, b long").distinct(), "ngram-compared")
 
 
 def join_by_ngrams(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = NGRAM,
@@ -222,21 +222,17 @@ def join_by_ngrams(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     the lowest id.
     """
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, times = order.value
         for batch in batches:
             for part in text_parts(batch):
                 out = []
                 for grams in ngram_sets(part["text"], n):
                     key = int(mixed(np.array([len(grams)], "u8") ^ np.bitwise_xor.reduce(mixed(grams)))[0]) if len(grams) else 0
-                    out.append((len(grams), np.uint64(key).astype("i8"), grams[:LEAST_HASHES].view("i8"), _sketch(grams),
-                                _first_ngrams(grams, percent, common, times).view("i8"),
-                                _bucket_counts(grams, BUCKETS)))
-                sizes, keys, least, sketches, first, counts = zip(*out)
+                    out.append((len(grams), np.uint64(key).astype("i8"), grams[:LEAST_HASHES].view("i8"), _sketch(grams)))
+                sizes, keys, least, sketches = zip(*out)
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], part["text_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                     pa.array(least, pa.list_(pa.int64())), pa.array(sketches, pa.binary()),
-                     pa.array(first, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
-                    ["id", "text_key", "n_shingles", "set", "least", "sketch", "first", "counts"])
+                     pa.array(least, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                    ["id", "text_key", "n_shingles", "set", "least", "sketch"])
 
     def in_full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,14 +243,11 @@ def join_by_ngrams(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     ["group", "blocks", "set", "grams"])
 
     rows = docs.select(row_id(doc_id).alias("id"), text_key(text).alias("text_key"), F.col(text).alias("text"))
-    order = rows.sparkSession.sparkContext.broadcast(_common_ngrams(rows, n))
     found = stored(rows.mapInArrow(
-        summarize, "id long, text_key long, n_shingles long, set long, least array<long>, sketch binary, "
-        "first array<long>, counts binary"), "ngram-rows")
+        summarize, "id long, text_key long, n_shingles long, set long, least array<long>, sketch binary"), "ngram-rows")
     sets = stored(found.where("n_shingles > 0").groupBy("set").agg(
         F.min(F.struct("id", "text_key")).alias("one"), F.first("n_shingles").alias("size"),
-        F.first("least").alias("least"), F.first("sketch").alias("sketch"),
-        F.first("first").alias("first"), F.first("counts").alias("counts")), "ngram-sets")
+        F.first("least").alias("least"), F.first("sketch").alias("sketch")), "ngram-sets")
 
     # Sizes of linked sets differ by less than one step of this scale, so they meet in one of two classes.
     scale = F.floor(F.log("size") / F.log(F.lit(100 / percent)) + 1e-9)
@@ -285,13 +278,10 @@ def join_by_ngrams(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     large = stored(grams.where("blocks > 1").select("group", "set").distinct(), "ngram-large")
     if not large.isEmpty():
         links = links.unionByName(_outside_largest(grams.where("blocks > 1"), large, links, percent, block_rows))
-    parts = connected_components(links).withColumnsRenamed({"node": "set", "component": "part"})
-    pairs = stored(_possible_pairs(sets, parts, percent, block_rows), "ngram-possible")
-    for exact in (False, True):
-        if not pairs.isEmpty():
-            pairs = _compared(pairs, sets, rows, n, percent, exact)
+    pairs = stored(_possible_pairs(sets, groups, rows, n, percent, block_rows), "ngram-possible")
     if not pairs.isEmpty():
-        parts = connected_components(links.unionByName(pairs)).withColumnsRenamed({"node": "set", "component": "part"})
+        links = links.unionByName(_compared(pairs, sets, rows, n, percent))
+    parts = connected_components(links).withColumnsRenamed({"node": "set", "component": "part"})
     member = found.select("id", "text_key", "n_shingles", "set").join(parts, "set", "left").withColumn(
         "part", F.coalesce("part", "set"))
     row = F.struct("id", "text_key")

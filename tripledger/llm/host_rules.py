@@ -6,8 +6,9 @@ it comes from. The others are only hints on a single document (a price list has
 many symbols, a poem has short lines), so they count only where the whole host
 shows the fault: the documents' failures are summed per host, each rate is
 shrunk towards the rate of all hosts with a beta prior fitted to the hosts
-themselves, and a rule is enforced on the hosts whose shrunk rate is high. A
-document that breaks no rule is never dropped, whatever its host.
+themselves, and a rule is enforced on the hosts that fail it clearly more often
+than all documents do. A document that breaks no rule is never dropped, whatever
+its host.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from tripledger.llm.storage import stored
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-#: Shrunk failure rate from which a host's documents have to keep a rule.
-ENFORCED_RATE = 0.3
+#: Standard deviations by which a host's shrunk failure rate must exceed the mean before its documents have to keep a rule.
+CLEARLY_WORSE = 2.0
 
 #: Bounds of the prior's weight, in documents.
 LEAST_WEIGHT, MOST_WEIGHT = 2.0, 10_000.0
@@ -87,8 +88,8 @@ def host_verdicts(measured: DataFrame) -> DataFrame:
         weight = mean * (1 - mean) / var - 1 if var else MOST_WEIGHT
         weight = min(max(weight, LEAST_WEIGHT), MOST_WEIGHT)
         rate = (F.col(f"{name}_failed") + mean * weight) / (F.col("n_docs") + weight)
-        hosts = hosts.withColumn(f"{name}_rate", rate).withColumn(
-            f"{name}_enforced", F.col(f"{name}_rate") >= ENFORCED_RATE)
+        doubt = F.sqrt(rate * (1 - rate) / (F.col("n_docs") + weight + 1))
+        hosts = hosts.withColumn(f"{name}_rate", rate).withColumn(f"{name}_enforced", rate - CLEARLY_WORSE * doubt > mean)
     return hosts
 
 

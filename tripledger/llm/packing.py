@@ -2,13 +2,15 @@
 
 Each source is a queue of documents. The queues are served in turn, and each
 turn a queue is owed its share of one sequence; it is served once it is owed a
-piece worth cutting, and what it is owed until then stays with it. So every
-stretch of the output has the sources in their target proportions.
+piece worth cutting, and what it is owed until then stays with it. A document
+that is nearly served is finished, and its queue waits for longer afterwards. So
+every stretch of the output has the sources in their target proportions.
 
 To pack in parallel, every queue is cut into the same number of equal slices.
 Slice k of all queues together has the overall proportions, so each slice is
-packed by one task on its own, and what a queue is owed at the border of two
-slices, a part of a token, goes into the next.
+packed by one task on its own. A document belongs to the slice in which it
+starts; only very long ones are cut at the border. So documents of small sources
+stay whole however many slices there are.
 """
 
 from __future__ import annotations
@@ -28,8 +30,11 @@ from tripledger.llm.words import text_parts
 WINDOW = 1024
 SLICE_TOKENS = 1 << 21
 
-#: Least tokens that a queue with more to give is served at once.
-LEAST_PIECE = 128
+#: Least tokens that a queue with more to give is served at once, and the end of a document that is not left for later.
+LEAST_PIECE = 512
+
+#: Tokens from which a document is cut between slices.
+LONG = 1 << 16
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
@@ -71,9 +76,15 @@ def serve(queues: list[list[tuple]], owed: list[float], shares: list[float]) ->
             take = min(int(owed[i]), left[i])
             if take < min(LEAST_PIECE, left[i]):
                 continue
+            item, used = waiting[i]
+            end, last = queues[i][item][0] - used, item
+            while end < take:
+                last += 1
+                end += queues[i][last][0]
+            if end - take < LEAST_PIECE:
+                take = end
             owed[i] -= take
             left[i] -= take
-            item, used = waiting[i]
             while take:
                 now = min(take, queues[i][item][0] - used)
                 yield i, item, now
@@ -151,11 +162,13 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, doc_id: str = "doc_id
 
     df = attach(found, parts.drop("part_tokens"), ["source", "part"], F.length("source") + 64, "inner")
     df = df.withColumn("stream_start", F.col("first") + F.col("place"))
+    cut = F.col("n_tokens") >= LONG
+    stop = F.col("stream_start") + F.col("n_tokens")
     df = df.withColumn("slice", F.explode(F.sequence(
-        slice_of("stream_start"), slice_of("stream_start + n_tokens - 1"))))
+        slice_of("stream_start"), F.when(cut, slice_of("stream_start + n_tokens - 1")).otherwise(slice_of("stream_start")))))
     df = df.withColumn("slice_start", slice_start("slice")).withColumn(
         "begin", F.greatest(F.col("slice_start"), F.col("stream_start"))).withColumn(
-        "end", F.least(slice_start("slice + 1"), F.col("stream_start") + F.col("n_tokens")))
+        "end", F.when(cut, F.least(slice_start("slice + 1"), stop)).otherwise(stop))
     ideal = F.col("source_tokens") / F.lit(float(slices)) * F.col("slice")
     df = df.select(
         "slice", "source", "source_tokens", "doc_id", F.col("n_tokens").alias("doc_tokens"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.workspace import new_run_dir
@@ -14,6 +14,24 @@ BROADCAST_BYTES = 96 * 1024 * 1024
 NO_ID = -(2**63)
 
 
+#: Folders that ``stored`` has made in this process and that nobody has taken over with ``take_stored``.
+_made: list[str] = []
+
+
+def take_stored() -> list[str]:
+    """The folders made by ``stored`` since the last call."""
+    taken, _made[:] = list(_made), []
+    return taken
+
+
+def remove_stored(spark: SparkSession, folders: list[str]) -> None:
+    """Delete ``folders``, which ``take_stored`` gave, once nothing reads them any more."""
+    sc = spark.sparkContext
+    for folder in folders:
+        path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
@@ -21,6 +39,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     executor costs its running tasks only.
     """
     path = new_run_dir(df.sparkSession, label)
+    _made.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

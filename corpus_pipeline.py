@@ -2,38 +2,67 @@
 
 Every stage takes the session, the documents that the stage before it left and
 the folder of tables. Its result is written as Parquet and read again before
-the next stage, so a run can be resumed or inspected at each of them. All but
+the next stage, so a run can be resumed or inspected at each of them. A stage
+therefore begins by deleting the intermediate tables of the one before. All but
 the last return the columns of the documents.
+
+Rows may repeat, have nulls in any column and carry columns of any name besides
+``doc_id``, ``text`` and ``source``; an empty table passes through every stage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.llm import host_rules, line_dedup, mixing, ngram_join, packing
 from tripledger.llm.native_text import words
-from tripledger.llm.storage import attach, row_id, stored, text_key
+from tripledger.llm.storage import attach, remove_stored, row_id, stored, take_stored, text_key
 from tripledger.llm.tokenizing import tokenizer_json
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+#: Intermediate tables of the stage that ran last.
+_left: list[str] = []
+
+
+def _stage(work: Stage) -> Stage:
+    """``work``, which first deletes what the stage before it left behind and remembers its own tables."""
+    @wraps(work)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        remove_stored(spark, _left)
+        take_stored()
+        result = work(spark, docs, sf_dir)
+        _left[:] = take_stored()
+        return result
+
+    return run_stage
+
+
 def _with_text(docs: DataFrame, columns: list[str], text) -> DataFrame:
     """The columns of ``row`` with a new text, and its length where the documents state one."""
     new = {"text": text, "n_chars": F.length(text).cast("long")}
     return docs.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in columns])
 
 
+@_stage
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break the quality rules of their source."""
     return host_rules.judge(docs).where("kept").select("row.*")
 
 
+@_stage
 def shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that many documents share."""
     text = F.when(F.col("n_dropped") > 0, F.col("kept_text")).otherwise(F.col("row.text"))
     return _with_text(line_dedup.drop_shared_lines(docs), docs.columns, text)
 
 
+@_stage
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies; documents without words all stay."""
     kept = stored(ngram_join.join_by_ngrams(docs).where("kept").groupBy("id", "text_key").agg(
@@ -44,6 +73,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return found.where("rows <= 1").unionByName(once).select("row.*")
 
 
+@_stage
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, keep or leave out documents so that the sources have their target sizes.
 
@@ -60,6 +90,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         F.array_join(F.slice(words(text), F.lit(1), F.col("n").cast("int")), " ")))
 
 
+@_stage
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token sequences of 1,024 ids with the sources in proportion."""
     return packing.pack(docs, tokenizer_json())

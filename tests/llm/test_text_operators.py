@@ -117,6 +117,37 @@ def test_host_measures_and_verdicts(docs, spark):
     assert kept == set(range(40, 100))  # the hint counts on the bad host only, and clean documents stay there too
 
 
+def test_host_verdicts_follow_from_the_rates(spark):
+    # Made-up documents: hosts differ in how many of their documents are full of symbols or repeat a line.
+    rng, rows = random.Random(11), []
+    for host, (symbols, repeats) in {"a": (0.02, 0.02), "b": (0.05, 0.3), "c": (0.2, 0.02), None: (0.03, 0.03)}.items():
+        for _ in range(60):
+            lines = rng.choice(PROSE[:9]).replace(" ", "\n", 3).split("\n")
+            lines += [lines[0]] * 3 if rng.random() < repeats else []
+            rows.append((len(rows), "\n".join(lines) + " # $" * (10 if rng.random() < symbols else 0), host))
+    failed = []
+    for _, text, _ in rows:
+        lines, n = text.split("\n"), len(WORD.findall(text))
+        failed.append((len(re.findall(r"[#*$%&|<>]", text)) * 10 > n, (len(lines) - len(set(lines))) * 10 > 3 * len(lines)))
+    hosts = sorted({r[2] for r in rows}, key=str)
+    enforced = set()
+    for rule in (0, 1):
+        rates = [[f[rule] for f, r in zip(failed, rows) if r[2] == h] for h in hosts]
+        mean = sum(map(sum, rates)) / len(rows)
+        spread = sum((sum(x) / len(x) - mean) ** 2 for x in rates) / len(rates)
+        weight = min(max(mean * (1 - mean) / spread - 1, host_rules.LEAST_WEIGHT), host_rules.MOST_WEIGHT)
+        for host, x in zip(hosts, rates):
+            rate = (sum(x) + mean * weight) / (len(x) + weight)
+            if rate - 2 * math.sqrt(rate * (1 - rate) / (len(x) + weight + 1)) > mean:
+                enforced.add((host, rule))
+    assert enforced == {("b", 1), ("c", 0)}
+    got = {r.doc_id: r for r in host_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).select(
+        "row.doc_id", "n_dup_lines", "base_failed", "kept").collect()}
+    for (i, text, host), own in zip(rows, failed):
+        assert got[i].n_dup_lines == len(text.split("\n")) - len(set(text.split("\n")))
+        assert got[i].kept == (not got[i].base_failed and not any(own[rule] and (host, rule) in enforced for rule in (0, 1)))
+
+
 @pytest.mark.parametrize("block_words", [mixing.BLOCK_WORDS, 300])
 def test_mix_meets_targets_and_repeats_itself(docs, monkeypatch, block_words):
     monkeypatch.setattr(mixing, "BLOCK_WORDS", block_words)

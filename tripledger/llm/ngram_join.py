@@ -170,11 +170,20 @@ def _possible_pairs(sets: DataFrame, groups: DataFrame, rows: DataFrame, n: int,
         "group", F.coalesce("group", "set")), "ngram-placed")
     keys = attach(rows, placed, ["id", "text_key"], F.lit(96), "inner").mapInArrow(
         read, "key long, scale long, enough long, set long, group long, size long")
-    columns = stored(keys.groupBy("key").agg(
-        F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("rows")).where("low < high").select(
-        "key", "rows", F.ceil(F.col("rows") / block_rows).alias("blocks")), "ngram-columns")
-    tasks = 1 + (columns.agg(F.sum("rows")).first()[0] or 0) // TASK_ROWS
-    shared = attach(keys, columns.drop("rows"), ["key"], how="inner").withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
+
+    def columns(df: DataFrame) -> DataFrame:
+        """The contents that sets of different groups have."""
+        return stored(df.groupBy("key").agg(
+            F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("rows")).where("low < high").select(
+            "key", F.ceil(F.col("rows") / block_rows).alias("blocks")), "ngram-columns")
+
+    shared = stored(attach(keys, columns(keys).drop("blocks"), ["key"], how="inner"), "ngram-shared")
+    # A set that has too few such contents links with none of the others, however many these are.
+    able = stored(shared.groupBy("set", "scale").agg(F.count("*").alias("n"), F.max("enough").alias("least")).where(
+        "n >= least").select("set", "scale"), "ngram-able")
+    shared = stored(attach(shared, able, ["set", "scale"], how="inner"), "ngram-shared")
+    tasks = 1 + shared.count() // TASK_ROWS
+    shared = attach(shared, columns(shared), ["key"], how="inner").withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
     shared = shared.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     shared = shared.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
     task = F.when(F.col("blocks") > 1, F.col("key")).otherwise(F.pmod(F.xxhash64("key"), F.lit(tasks)))

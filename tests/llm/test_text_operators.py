@@ -173,6 +173,28 @@ def test_secrets(spark):
                    4: [], 5: [], 6: [("private_key", 0, 31)]}
 
 
+def test_secrets_match_regular_expressions(spark):
+    # Text made up for the test, from parts of credentials in any order.
+    parts = ["password", "PassWd", "secret", "token", "api_key", "APIKEY", '"', "'", " ", "  ", ":", "=", "AKIA", "Q7X9", "deadbeef",
+             "0123456789abcdef", "\n", ",", "é", "-----", "BEGIN ", "RSA ", "PRIVATE KEY", "ghp_", "xoxb-", "aB3" * 12, "_", "z"]
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(4000)]
+    texts += ["-----BEGIN RSA PRIVATE KEY-----" * 3, "token=" * 30_000, "token" + " " * 200_000 + ":" + "a" * 300_000, "é0f" * 100_000]
+    rules = [("assign", r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""", 2, 12),
+             ("access", r"AKIA[A-Z0-9]+", 0, 18), ("hex", r"[0-9a-f]+", 0, 16),
+             ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0),
+             ("repo_token", r"gh[opsu]_[A-Za-z0-9]{36,}", 0, 0), ("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}", 0, 0)]
+    got = {r.doc_id: [tuple(x) for x in r.spans] for r in secret_scan.find_secrets(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        want = sorted((m.start(), k, m.end()) for k, (_, pattern, group, least) in enumerate(rules)
+                      for m in re.finditer(pattern, text, re.ASCII) if len(m[group]) >= least)
+        assert got[i] == [(rules[k][0], a, b) for a, k, b in want]
+        seen.update(k for _, k, _ in want)
+    assert len(seen) == len(rules)
+
+
 def test_scores_tell_held_out_documents_apart(spark):
     def text(kind, i):
         return " ".join(f"{kind if j % 3 else 'both'}{(i * 31 + j * j) % 40}" for j in range(80))

@@ -4,35 +4,45 @@ Patterns are written as regular expressions over ASCII. All of them go into one
 non-deterministic automaton; subset construction makes it deterministic, and
 merging states that behave alike makes it small. The result is a transition
 array that reads each byte of a text once, whatever the number of patterns.
+
+Read backwards, a text shows where matches begin. An automaton that starts
+there and reads forwards shows where they end.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 from re import _constants as ops
 from re import _parser
 
 import numpy as np
 
+#: Pieces of text from which on reading them side by side is faster than one after another.
+SIDE_BY_SIDE = 64
+
 
 @dataclass(frozen=True)
 class Automaton:
     """``step[state, byte_class[b]]`` is the next state; ``found[state]`` has a bit per pattern that ends there.
 
-    State 0 is the start. ``resets`` marks bytes after which every state is the
-    start again: no match spans them.
+    State 0 is the start. ``able[state]`` has a bit per pattern that can still
+    end. ``resets`` marks bytes after which every state is the start again: no
+    match spans them.
     """
 
     step: np.ndarray
     byte_class: np.ndarray
     found: np.ndarray
+    able: np.ndarray
     resets: np.ndarray
 
 
 class _Nfa:
-    """States with byte-set edges and empty edges."""
+    """States with byte-set edges and empty edges; ``backward`` turns the patterns round."""
 
-    def __init__(self):
+    def __init__(self, backward: bool):
+        self.backward = backward
         self.edges: list[list[tuple[frozenset, int]]] = []
         self.empty: list[list[int]] = []
 
@@ -43,7 +53,7 @@ class _Nfa:
 
     def add(self, tree, at: int, any_case: bool) -> int:
         """Append a parsed pattern behind ``at``; returns its last state."""
-        for op, value in tree:
+        for op, value in reversed(tree) if self.backward else tree:
             if op in (ops.LITERAL, ops.IN):
                 chars = _chars([(op, value)] if op is ops.LITERAL else value, any_case)
                 self.edges[at].append((chars, end := self.state()))
@@ -103,9 +113,13 @@ def _chars(items, any_case: bool) -> frozenset:
     return frozenset(chars)
 
 
-def compile_patterns(patterns: list[tuple[str, bool]]) -> Automaton:
-    """The automaton that finds any of ``patterns``, each with whether letters match in either case."""
-    nfa = _Nfa()
+def compile_patterns(patterns: list[tuple[str, bool]], backward: bool = False) -> Automaton:
+    """The automaton for ``patterns``, each with whether letters match in either case.
+
+    Read ``backward``, it finds matches anywhere; else only those that begin
+    with the first byte read.
+    """
+    nfa = _Nfa(backward)
     start = nfa.state()
     ends = []
     for pattern, any_case in patterns:
@@ -122,7 +136,7 @@ def compile_patterns(patterns: list[tuple[str, bool]]) -> Automaton:
     states, step = {closures[start]: 0}, []
     todo = [closures[start]]
     for now in todo:  # grows while new states are found
-        following = [closures[start]] * len(kinds)
+        following = [closures[start] if backward else 0] * len(kinds)
         rest = now
         while rest:
             bit = rest & -rest
@@ -148,37 +162,70 @@ def compile_patterns(patterns: list[tuple[str, bool]]) -> Automaton:
     name = np.empty(len(order), "i4")
     name[order] = np.arange(len(order))
     small, found = name[group[table[first[order]]]], found[first[order]]
-    return Automaton(small, byte_class, found, (small == 0).all(axis=0)[byte_class])
+    able, before = found, None
+    while before is None or (able != before).any():
+        before, able = able, able | np.bitwise_or.reduce(able[small], axis=1)
+    return Automaton(small, byte_class, found, able, (small == 0).all(axis=0)[byte_class])
 
 
-def scan(automaton: Automaton, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The patterns found in each text, as bits; text i is ``data[offsets[i]:offsets[i + 1]]``.
+def match_starts(automaton: Automaton, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For every byte, the patterns with a match that begins there, as bits; text i is ``data[offsets[i]:offsets[i + 1]]``.
 
-    Texts are cut where no match can pass, and all pieces are read side by
-    side, one byte of each at a time.
+    ``automaton`` reads backwards. Texts are cut where no match can pass, and
+    the pieces are read side by side, one byte of each at a time. When few are
+    left, these are read one after another.
     """
-    result = np.zeros(len(offsets) - 1, "i8")
+    starts = np.zeros(len(data), np.min_scalar_type(int(automaton.found.max())))
     if not len(data):
-        return result
+        return starts
     classes = automaton.byte_class[data]
-    cuts = np.unique(np.concatenate([offsets[:-1], np.flatnonzero(automaton.resets[data]) + 1]))
-    cuts = cuts[cuts < offsets[-1]]
-    lengths = np.diff(np.append(cuts, offsets[-1]))
+    ends = np.unique(np.concatenate([offsets[1:], np.flatnonzero(automaton.resets[data]) + 1]))
+    ends = ends[ends > 0]
+    lengths = np.diff(ends, prepend=0)
     order = np.argsort(-lengths, kind="stable")
-    at, lengths = cuts[order].astype("i8"), lengths[order]
+    last, lengths = ends[order].astype("i8") - 1, lengths[order]
     active = len(lengths) - np.cumsum(np.bincount(lengths, minlength=lengths[0] + 1))
     width = automaton.step.shape[1]
     step = (automaton.step * width).ravel().astype("i4")
-    found = np.repeat(automaton.found, width)
-    ending = np.repeat(automaton.found > 0, width)
-    state, bits = np.zeros(len(at), "i4"), np.zeros(len(at), "i8")
-    for i in range(lengths[0]):
-        n = active[i]
-        now = step[state[:n] + classes[at[:n] + i]]
+    found = np.repeat(automaton.found, width).astype(starts.dtype)
+    state, done = np.zeros(len(last), "i4"), 0
+    while (n := active[done]) >= SIDE_BY_SIDE:
+        now = step[state[:n] + classes[last[:n] - done]]
         state[:n] = now
-        if (hit := ending[now]).any():
-            where = np.flatnonzero(hit)
-            bits[where] |= found[now[where]]
-    hits = np.flatnonzero(bits)
-    np.bitwise_or.at(result, np.searchsorted(offsets, at[hits], side="right") - 1, bits[hits])
-    return result
+        hit = np.flatnonzero(found[now])
+        starts[last[hit] - done] = found[now[hit]]
+        done += 1
+    following = step.tolist()
+    for i in range(active[done]):
+        first, behind = last[i] + 1 - lengths[i], last[i] + 1 - done
+        states = accumulate(classes[first:behind][::-1].tobytes(), lambda now, kind: following[now + kind], initial=int(state[i]))
+        starts[first:behind] = found[np.fromiter(states, "i4", behind - first + 1)[:0:-1]]
+    return starts
+
+
+def longest_matches(automaton: Automaton, number: int, data: np.ndarray, offsets: np.ndarray,
+                    starts: np.ndarray) -> list[tuple[int, int, int]]:
+    """Leftmost longest matches of one pattern that do not overlap: first byte, end of the shortest match there, end.
+
+    ``automaton`` reads forwards, from ``starts`` (ascending) only.
+    """
+    width, bit = automaton.step.shape[1], 1 << number
+    step = (automaton.step * width).ravel().tolist()
+    found, able = ((np.repeat(x, width) & bit > 0).tolist() for x in (automaton.found, automaton.able))
+    classes = memoryview(automaton.byte_class[data])
+    text_ends = offsets[np.searchsorted(offsets, starts, side="right")].tolist()
+    matches, free = [], 0
+    for start, text_end in zip(starts.tolist(), text_ends):
+        if start < free:
+            continue
+        now, shortest, end = 0, 0, 0
+        for at, kind in enumerate(classes[start:text_end], start + 1):
+            now = step[now + kind]
+            if found[now]:
+                shortest, end = shortest or at, at
+            elif not able[now]:
+                break
+        if end:
+            matches.append((start, shortest, end))
+            free = end
+    return matches

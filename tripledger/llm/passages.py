@@ -22,11 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.llm.storage import attach, row_id, stored, text_key
-from tripledger.llm.words import document_of, inside_documents, text_parts, window_hashes, word_hashes
+from tripledger.llm.words import document_of, inside_documents, mixed, text_parts, window_hashes, word_hashes
 
 WINDOW = 50
 RUN = 16
 
+#: Changes the words' hashes for a second hash of every window; windows are equal if both are (96 bits).
+SECOND = np.uint64(0x9E3779B97F4A7C15)
+
 
 def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` consecutive values."""
@@ -39,15 +42,15 @@ def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def _windows(texts: pa.Array, width: int) -> tuple[np.ndarray, ...]:
-    """Of every window: number of its text, first word, representative and hash."""
+    """Of every window: number of its text, first word, representative and place; then the hashes of all words."""
     hashes, bounds = word_hashes(texts)
     inside = np.flatnonzero(inside_documents(bounds, width))
     if not len(inside):
-        return inside, inside, inside, inside
+        return inside, inside, inside, inside, hashes
     run = min(RUN, width)
     least = sliding_minimum(window_hashes(hashes, run), width - run + 1)
     owner = document_of(bounds)[inside]
-    return owner, inside - bounds[owner], least[inside].view("i8"), window_hashes(hashes, width)[inside].view("i8")
+    return owner, inside - bounds[owner], least[inside].view("i8"), inside, hashes
 
 
 def repeated_intervals(docs: DataFrame, width: int = WINDOW) -> DataFrame:
@@ -58,7 +61,7 @@ def repeated_intervals(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     def represent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_parts(batch):
-                owner, _, least, _ = _windows(part["text"], width)
+                owner, _, least, *_ = _windows(part["text"], width)
                 new = np.flatnonzero(np.diff(owner, prepend=-1) | (np.diff(least, prepend=0) != 0))
                 yield pa.RecordBatch.from_arrays(
                     [part["id"].take(pa.array(owner[new])), part["text_key"].take(pa.array(owner[new])),
@@ -67,7 +70,7 @@ def repeated_intervals(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_parts(batch):
-                owner, first, least, window = _windows(part["text"], width)
+                owner, first, least, place, hashes = _windows(part["text"], width)
                 shared = part["shared"]
                 hits = [np.zeros(0, "i8")]
                 borders = np.searchsorted(owner, np.arange(len(part) + 1))
@@ -75,10 +78,12 @@ def repeated_intervals(docs: DataFrame, width: int = WINDOW) -> DataFrame:
                     own = least[borders[i]:borders[i + 1]]
                     hits.append(borders[i] + np.flatnonzero(np.isin(own, shared[i].values.to_numpy())))
                 at = np.concatenate(hits).astype("i8")
+                window, check = (window_hashes(x, width)[place[at]] for x in (hashes, mixed(hashes ^ SECOND)))
                 yield pa.RecordBatch.from_arrays(
                     [part["id"].take(pa.array(owner[at])), part["text_key"].take(pa.array(owner[at])),
-                     pa.array(first[at], pa.int32()), pa.array(window[at], pa.int64())],
-                    ["id", "text_key", "first", "window"])
+                     pa.array(first[at], pa.int32()), pa.array(window.view("i8")),
+                     pa.array((check >> np.uint64(32)).astype("u4").view("i4"))],
+                    ["id", "text_key", "first", "window", "check"])
 
     keys = "id long, text_key long"
     runs = stored(docs.mapInArrow(represent, f"{keys}, least long"), "passage-runs")
@@ -86,9 +91,9 @@ def repeated_intervals(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     shared = stored(runs.join(several.select("least"), "least").groupBy("id", "text_key").agg(
         F.collect_set("least").alias("shared")), "passage-shared")
     windows = stored(attach(docs, shared, ["id", "text_key"], 48 + 8 * F.size("shared"), "inner").mapInArrow(
-        count, f"{keys}, first int, window long"), "passage-windows")
-    earliest = windows.groupBy("window").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    repeated = windows.join(earliest.select("window", "low"), "window").where("id > low").groupBy(
+        count, f"{keys}, first int, window long, check int"), "passage-windows")
+    earliest = windows.groupBy("window", "check").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    repeated = windows.join(earliest.select("window", "check", "low"), ["window", "check"]).where("id > low").groupBy(
         "id", "text_key").agg(F.sort_array(F.collect_set("first")).alias("at"))
     apart = F.lit(width)
     return repeated.select(

@@ -9,8 +9,9 @@ In a dense topic many vectors share a prefix, and a pair needs a longer one to
 stand close together. So every pass also measures, for each vector, how long a
 prefix its near copies had to share. A vector stays in further passes until a
 near copy right at the threshold was met with the set probability; closer ones
-are met sooner. Where passes would take more work than comparing all vectors
-that are left with one another, these are compared in full.
+are met sooner. Every table goes through the first passes, whatever its size.
+Where further ones would take more work than comparing the vectors that are
+left, whose prefixes stay crowded, with one another, these are compared in full.
 
 Inside the components found, links are then counted in full, block by block.
 """
@@ -155,7 +156,7 @@ def near_links(vectors: DataFrame, cosine: float, neighbours: int, recall: float
     links, left, done, n = vectors.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0), vectors, 0, vectors.count()
     passes = passes_needed(n, cosine, neighbours, recall)
     left = left.withColumn("missed", F.lit(0.0))
-    while n > 2 * neighbours * passes:
+    while n and (not done or n > 2 * neighbours * passes):
         found = stored(neighbour_links(left, range(done, done + passes), cosine, neighbours), "vector-passes")
         links = links.unionByName(found.where("chance < 0").select("a", "b").distinct())
         met = found.where("chance >= 0").groupBy("a", "pass").agg(F.max("chance").alias("chance")).groupBy(

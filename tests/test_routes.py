@@ -176,6 +176,30 @@ def test_republished_month_replaces_the_old_one_everywhere(spark, green, tmp_pat
     assert normalized(report.collect()) == normalized(daily_revenue_report(corrected, 2021, [2]).collect())
 
 
+def test_refresh_stopped_before_the_reports_lists_its_days_when_run_again(spark, green, tmp_path, monkeypatch):
+    names, raw = _mart_tables(spark, "t-refresh-stop"), _fresh_raw(spark, "t-refresh-stop-raw")
+    elt.load_raw(green, "green", 2021, "1-3", raw)
+    marts.merge_into_mart(spark, spark.table(raw), 2021, **names)
+    before = {r[0]: r[1] for r in spark.table(names["mart_table"]).collect()}
+    # Made-up correction: every February charge is 1.00 higher.
+    corrected = select_files(green, 2021, [2]).withColumn("total_amount", F.col("total_amount") + 1.0)
+
+    def refresh():
+        return marts.refresh_republished_months(spark, corrected, raw, str(tmp_path), 2021, "2-2", **names)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(marts, "write_monthly_report_folders", stop)
+    with pytest.raises(RuntimeError):
+        refresh()
+    monkeypatch.undo()
+    after = {r[0]: r[1] for r in spark.table(names["mart_table"]).collect()}
+    changed = {r.dropoff_date: (r.old_revenue, r.new_revenue) for r in refresh().collect()}
+    assert changed and changed == {d: (before.get(d), v) for d, v in after.items() if before.get(d) != v}
+    assert refresh().count() == 0
+
+
 def test_resume_logs_finished_months_before_a_stop(spark, green, tmp_path, monkeypatch):
     log = spark.createDataFrame([], resume.LOG_SCHEMA)
     write = resume.write_report_folder

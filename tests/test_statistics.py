@@ -141,6 +141,18 @@ def test_trim_keeps_equal_totals(spark):
     assert (r.passes, r.kept, r.removed, r.mean, r.stddev) == (1, 20, 1, 1.07, 0.0)
 
 
+def test_trim_is_exact_after_an_absurd_total(spark):
+    # Made-up totals: one is so large that squares around the first mean would hide all others.
+    usual = [10.0 + 0.01 * i for i in range(200)] + [500.0]
+    rows = [(2021, 1, v) for v in [*usual, 1e13]] + [(2021, 2, 7.5), (2021, 2, 8.5)]
+    got = {r.src_month: r for r in trim.iterative_fare_outlier_trim(
+        spark.createDataFrame(rows, "src_year INT, src_month INT, total_amount DOUBLE")).collect()}
+    v = np.array(usual[:-1])
+    assert (got[1].passes, got[1].kept, got[1].removed) == (2, 200, 2)
+    assert math.isclose(got[1].mean, v.mean(), rel_tol=1e-12) and math.isclose(got[1].stddev, v.std(), rel_tol=1e-9)
+    assert (got[2].passes, got[2].kept, got[2].mean, got[2].stddev) == (0, 2, 8.0, 0.5)
+
+
 def test_pagerank_keeps_nodes_that_no_edge_leads_to(spark):
     edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 2, 1.0)], "src LONG, dst LONG, w DOUBLE")
     got = {r.location_id: r.pagerank for r in graph.pagerank(edges).collect()}

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.dates import wall_clock_instant
 from tripledger.sources.layouts import layout_for
+from tripledger.workspace import cut_lineage
 
 
 def trip_features(trips: DataFrame, color: str = "green") -> DataFrame:
@@ -59,14 +60,16 @@ def tip_classifier(trips: DataFrame, train_year: int = 2021, test_year: int = 20
 
     One row: n_train, n_test, positive_rate (of the test set) and auc, the
     area under the ROC curve of the test scores (exact, ties counted half).
+    The trips are read once; every step works on their few feature columns.
     """
-    feats = trip_features(trips.where(F.col("tip_amount").isNotNull()), color).select(
+    used = trips.where(F.col("tip_amount").isNotNull() & F.col("src_year").isin(train_year, test_year))
+    feats = cut_lineage(trip_features(used, color).select(
         "src_year", (F.col("tip_amount") > 0).cast("double").alias("label"),
         "payment_code", "rate_code", "trip_code", "vendor_code",
         *_measure("fare_amount", -1000, 1000, "fare"), *_measure("trip_distance", 0, 200, "distance"),
         *_measure("duration_min", 0, 600, "duration"), *_measure("passenger_count", 0, 10, "passengers"),
         F.coalesce(F.col("pickup_hour"), F.lit(0)).cast("double").alias("hour"),
-    )
+    ))
     cats = ["payment_code", "rate_code", "trip_code", "vendor_code"]
     stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
@@ -81,25 +84,27 @@ def tip_classifier(trips: DataFrame, train_year: int = 2021, test_year: int = 20
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
                                         metricName="areaUnderROC", numBins=0).evaluate(scored)
-    counts = (feats.where(F.col("src_year").isin(train_year, test_year))
-              .agg(F.count_if(F.col("src_year") == train_year).alias("n_train"),
-                   F.count_if(F.col("src_year") == test_year).alias("n_test"),
-                   F.avg(F.when(F.col("src_year") == test_year, F.col("label"))).alias("positive_rate")))
+    counts = feats.agg(F.count_if(F.col("src_year") == train_year).alias("n_train"),
+                       F.count_if(F.col("src_year") == test_year).alias("n_test"),
+                       F.avg(F.when(F.col("src_year") == test_year, F.col("label"))).alias("positive_rate"))
     return counts.select("n_train", "n_test", "positive_rate", F.lit(float(auc)).alias("auc"))
 
 
 def fare_regression(trips: DataFrame, train_year: int = 2021, test_year: int = 2022,
-                    color: str = "green") -> DataFrame:
+                    color: str = "green", usual_fares: tuple[float, float] = (0.0, 1000.0)) -> DataFrame:
     """Learn the metered fare from distance, duration, zones and rate code.
 
-    Trains on one year's trips with a fare between 0 and $1000 and reports the
-    error over every trip of the next year that has a fare: one row with
-    n_train, n_test, rmse, mae and r2. A missing or absurd distance or duration
-    (over 200 miles or 10 hours) is a feature of its own.
+    Trains on one year's trips with a fare in ``usual_fares`` (both ends
+    included; squared errors let a few absurd fares bend the whole model) and
+    reports the error over every trip of the next year that has a fare: one row
+    with n_train, n_test, rmse, mae and r2. A missing or absurd distance or
+    duration (over 200 miles or 10 hours) is a feature of its own. The trips are
+    read once.
     """
-    data = trip_features(trips.where(F.col("fare_amount").isNotNull()), color).select(
+    used = trips.where(F.col("fare_amount").isNotNull() & F.col("src_year").isin(train_year, test_year))
+    data = cut_lineage(trip_features(used, color).select(
         "src_year", F.col("fare_amount").alias("label"), *_measure("trip_distance", 0, 200, "distance"),
-        *_measure("duration_min", 0, 600, "duration"), "rate_code", "pickup_zone", "dropoff_zone")
+        *_measure("duration_min", 0, 600, "duration"), "rate_code", "pickup_zone", "dropoff_zone"))
     cats = ["rate_code", "pickup_zone", "dropoff_zone"]
     stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
@@ -107,7 +112,7 @@ def fare_regression(trips: DataFrame, train_year: int = 2021, test_year: int = 2
               VectorAssembler(inputCols=["distance", "distance_odd", "duration", "duration_odd"] + [f"{c}_v" for c in cats],
                               outputCol="features"),
               LinearRegression(featuresCol="features", labelCol="label", regParam=1e-3, maxIter=100)]
-    train = data.where((F.col("src_year") == train_year) & F.col("label").between(0, 1000))
+    train = data.where((F.col("src_year") == train_year) & F.col("label").between(*usual_fares))
     model = Pipeline(stages=stages).fit(train)
     error = F.col("label") - F.col("prediction")
     return model.transform(data.where(F.col("src_year") == test_year)).agg(

@@ -30,6 +30,9 @@ from tripledger.sources.reports import ensure_database, write_monthly_report_fol
 from tripledger.sources.tables import select_files
 from tripledger.workspace import cut_lineage
 
+#: Property of the mart's earlier copy: whether the refresh that made it has yet to end.
+REFRESH_OPEN = "tripledger.refresh_open"
+
 
 def _ensure_db_of(spark: SparkSession, table: str) -> None:
     if "." in table:
@@ -70,18 +73,28 @@ def refresh_republished_months(spark: SparkSession, corrected: DataFrame, raw_ta
     rewrites their report folders under ``report_root``. Columns:
     dropoff_date, old_revenue, new_revenue (null where the mart lacks the day
     or has no amount). A second refresh with the same files returns no rows.
+
+    The mart as it was is kept in ``{mart_table}_before_refresh``. After a
+    refresh that did not end, the next one compares with that table, so it also
+    returns the days that the stopped one had already changed.
     """
     month_list = as_month_range(months)
-    old = cut_lineage(spark.table(mart_table))
+    old = f"{mart_table}_before_refresh"
+    if not (table_exists(spark, old) and spark.sql(f"SHOW TBLPROPERTIES {old}").where(
+            (F.col("key") == REFRESH_OPEN) & (F.col("value") == "true")).count()):
+        spark.table(mart_table).write.format("parquet").mode("overwrite").saveAsTable(old)
+        spark.sql(f"ALTER TABLE {old} SET TBLPROPERTIES ('{REFRESH_OPEN}' = 'true')")
     replace_months_in_raw_table(corrected, raw_table, year, month_list)
     loaded = select_files(spark.table(raw_table), year, month_list)
     merge_into_mart(spark, loaded, year, mart_table, state_table, calendar, color)
     write_monthly_report_folders({m: daily_revenue_report(loaded, year, [m], color) for m in month_list},
                                  report_root, color, year)
-    before = old.select("dropoff_date", F.col("revenue_daily_total_amount").alias("old_revenue"))
+    before = spark.table(old).select("dropoff_date", F.col("revenue_daily_total_amount").alias("old_revenue"))
     after = spark.table(mart_table).select("dropoff_date", F.col("revenue_daily_total_amount").alias("new_revenue"))
-    return cut_lineage(before.join(after, "dropoff_date", "full_outer")
-                       .where(~F.col("old_revenue").eqNullSafe(F.col("new_revenue"))))
+    changed = cut_lineage(before.join(after, "dropoff_date", "full_outer")
+                          .where(~F.col("old_revenue").eqNullSafe(F.col("new_revenue"))))
+    spark.sql(f"ALTER TABLE {old} SET TBLPROPERTIES ('{REFRESH_OPEN}' = 'false')")
+    return changed
 
 
 def publish_checked_files(spark: SparkSession, trips: DataFrame, year: int = 2021, max_failing_per_thousand: int = 2,

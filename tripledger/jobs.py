@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tripledger.operators import (
     approx,
     changes,
+    dependencies,
     diagnostics,
     forecast,
     graph,
@@ -436,6 +437,11 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.daily_revenue_forecast(read_trips(spark, data_dir, "green"), 28)
 
 
+def trip_column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes and fixed charges of green records that one or two other columns determine."""
+    return dependencies.column_dependencies(read_trips(spark, data_dir, "green"))
+
+
 def tip_given_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tip-or-not model trained on 2021 green records, evaluated on 2022."""
     return models.tip_classifier(read_trips(spark, data_dir, "green"), 2021, 2022)

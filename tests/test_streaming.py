@@ -40,6 +40,17 @@ def test_raw_ingest_exactly_once(spark, green, tmp_path):
     assert normalized(out.collect()) == normalized(source.collect())
 
 
+def test_raw_ingest_does_not_hold_a_task_s_rows_to_sort_them(spark, green, tmp_path):
+    land, out, cp = (str(tmp_path / d) for d in ("landing", "out", "cp"))
+    land_months(green, land, "green", 2021, "1-3")
+    sj.start_raw_ingest(monthly_file_stream(spark, land), out, cp).awaitTermination()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(30_000)
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    writes = [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p and f"file:{out}" in p]
+    assert writes and not any("Sort" in p for p in writes)
+
+
 def test_daily_revenue_after_restart(spark, green, tmp_path):
     out, source = _run_in_two_parts(spark, green, tmp_path, sj.start_daily_revenue,
                                     sj.read_daily_revenue)

@@ -36,6 +36,9 @@ from tripledger.sources.reports import write_monthly_report_folders
 # A landed monthly file, itself a file or a folder of part files.
 LANDED_FILE = r"^(.*_tripdata_(\d{4})-(\d{2})\.parquet)"
 
+# Months that one task writes side by side. Only a task that meets more sorts its rows by month.
+OPEN_MONTHS = 64
+
 
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
@@ -45,14 +48,17 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
-def _start_per_file(stream: DataFrame, refresh: Callable[[list[str]], None], checkpoint: str,
+def _start_per_file(stream: DataFrame, refresh: Callable[[SparkSession, list[str]], None], checkpoint: str,
                     available_now: bool, interval: str | None) -> StreamingQuery:
-    """Call ``refresh`` with the paths of the monthly files that have new data, batch by batch."""
+    """Call ``refresh`` with the paths of the monthly files that have new data, batch by batch.
+
+    It also gets the session of the stream, whose settings are the stream's own.
+    """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # One row per monthly file.
         paths = sorted(unquote(r["path"]) for r in batch.distinct().collect())
         if paths:
-            refresh(paths)
+            refresh(batch.sparkSession, paths)
 
     writer = (stream.select(F.regexp_extract("_metadata.file_path", LANDED_FILE, 1).alias("path"))
               .writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint))
@@ -63,10 +69,12 @@ def _start_partitions(stream: DataFrame, summarize: Callable[[DataFrame], DataFr
                       checkpoint: str, available_now: bool, interval: str | None) -> StreamingQuery:
     """Keep ``summarize`` of every monthly file in that file's partition of the table.
 
-    ``summarize`` must return rows for every file that has records.
+    ``summarize`` must return rows for every file that has records. Tasks write
+    rows as they read them, so their memory does not grow with the files.
     """
-    def refresh(paths: list[str]) -> None:
-        files = stream.sparkSession.read.schema(stream.schema).parquet(*paths)
+    def refresh(spark: SparkSession, paths: list[str]) -> None:
+        spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_MONTHS)
+        files = spark.read.schema(stream.schema).parquet(*paths)
         (summarize(files).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("src_year", "src_month").parquet(table_path))
 
@@ -103,11 +111,11 @@ def start_monthly_report_refresh(stream: DataFrame, report_root: str, checkpoint
 
     The folders are those of the batch file route.
     """
-    def refresh(paths: list[str]) -> None:
+    def refresh(spark: SparkSession, paths: list[str]) -> None:
         by_year: dict[int, dict[int, DataFrame]] = {}
         for path in paths:
             year, month = map(int, re.match(LANDED_FILE, path).groups()[1:])
-            by_year.setdefault(year, {})[month] = month_report(stream.sparkSession, path, color, year, month)
+            by_year.setdefault(year, {})[month] = month_report(spark, path, color, year, month)
         for year, reports in by_year.items():
             write_monthly_report_folders(reports, report_root, color, year)
 

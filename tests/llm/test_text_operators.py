@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tripledger.llm import host_rules, line_dedup, lm_scoring, mixing, ngram_join, passages, secret_scan
+from tripledger.llm.components import block_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PROSE = [" ".join(f"w{i * 7 % 101}x{i % 13}" for i in range(k, k + 120)) for k in range(0, 900, 90)]
@@ -46,6 +49,17 @@ def test_repeated_passages(docs):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in got} == want
 
 
+def test_a_block_of_rows_takes_little_more_memory_than_its_product():
+    rows = [np.arange(i // 2, i // 2 + 20, dtype="u8") for i in range(2048)]
+    tracemalloc.start()
+    linked = ngram_join.multiply(rows, 80)
+    label = block_components(linked)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * 4 * len(rows) ** 2
+    assert linked[0, :8].tolist() == [True] * 6 + [False] * 2 and not label.any()
+
+
 @pytest.mark.parametrize("block_rows", [2048, 2])
 def test_ngram_components(docs, block_rows):
     sets = []

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tripledger.llm import packing, token_blocks, vector_dedup
-from tripledger.llm.tokenizing import tokenizer_json
+from tripledger.llm.tokenizing import task_encoder, tokenizer_json
 from tripledger.workspace import new_run_dir
 
 TEXTS = ["Hello there, world.", None, "", "  two  spaces \n and lines　 ", "naïve café don't " * 400, "x" * 3000,
@@ -28,6 +29,13 @@ def encoded():
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
+def test_a_task_leaves_no_words_in_its_worker():
+    with task_encoder(tokenizer_json()) as words:
+        words.encode(pa.array(["made up words of this test"]), 0)
+        assert "words" in words
+    assert not words
+
+
 def test_token_blocks_round_trip(spark, docs, encoded):
     path = new_run_dir(spark, "test-blocks")
     token_blocks.write_token_blocks(docs, path, tokenizer_json(), 2)

@@ -39,7 +39,7 @@ def block_components(linked: np.ndarray) -> np.ndarray:
     label = np.arange(len(linked))
     linked = linked | np.eye(len(linked), dtype=bool)
     while True:
-        new = np.where(linked, label, len(label)).min(axis=1)
+        new = np.broadcast_to(label, linked.shape).min(axis=1, where=linked, initial=len(label))
         new = new[new]
         if (new == label).all():
             return label

@@ -44,7 +44,13 @@ LEAST_HASHES, SKETCH = 16, 32
 SIMILAR = 8
 
 #: Rows of one block, rows common to all blocks of a large group, and columns added up at once.
-BLOCK_ROWS, COMMON_ROWS, BLOCK_COLUMNS = 2048, 64, 4096
+BLOCK_ROWS, COMMON_ROWS, BLOCK_COLUMNS = 2048, 64, 1024
+
+#: Rows of a finished product that are held against the threshold at once.
+STRIP_ROWS = 128
+
+#: Bytes of text whose n-grams are made at once.
+PART_BYTES = 1 << 20
 
 #: Rows of short columns that one task takes.
 TASK_ROWS = 32_768
@@ -115,8 +121,13 @@ def multiply(rows: list[np.ndarray], percent: int) -> np.ndarray:
         part[owner[a:b], column[a:b] - first] = 1
         used = np.flatnonzero(part.any(axis=1))
         common[np.ix_(used, used)] += part[used] @ part[used].T
-    able = 100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes)
-    return able & (100 * common.astype("f8") >= percent * (np.add.outer(sizes, sizes) - common))
+    linked = np.zeros(common.shape, bool)
+    for first in range(0, len(rows), STRIP_ROWS):
+        strip = slice(first, first + STRIP_ROWS)
+        able = 100 * np.minimum.outer(sizes[strip], sizes) >= percent * np.maximum.outer(sizes[strip], sizes)
+        both = common[strip].astype("f8")
+        linked[strip] = able & (100 * both >= percent * (np.add.outer(sizes[strip], sizes) - both))
+    return linked
 
 
 def _linked_rows(grams: DataFrame, keys: list[str], percent: int) -> DataFrame:
@@ -138,7 +149,7 @@ def _possible_pairs(sets: DataFrame, groups: DataFrame, rows: DataFrame, n: int,
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_parts(batch):
+            for part in text_parts(batch, limit=PART_BYTES):
                 found = [_bucket_keys(grams, percent) for grams in ngram_sets(part["text"], n)]
                 own = pa.array(np.repeat(np.arange(len(part)), [len(keys) for keys, *_ in found]))
                 keys, scales, enough = (np.concatenate(x) for x in zip(*found))
@@ -197,7 +208,7 @@ def _compared(pairs: DataFrame, sets: DataFrame, rows: DataFrame, n: int, percen
     """Those of ``pairs`` whose sets overlap enough."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_parts(batch):
+            for part in text_parts(batch, limit=PART_BYTES):
                 content = pa.array([x.tobytes() for x in ngram_sets(part["text"], n)], pa.binary())
                 yield pa.RecordBatch.from_arrays([part["set"], content], ["set", "content"])
 
@@ -232,7 +243,7 @@ def join_by_ngrams(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_parts(batch):
+            for part in text_parts(batch, limit=PART_BYTES):
                 out = []
                 for grams in ngram_sets(part["text"], n):
                     key = int(mixed(np.array([len(grams)], "u8") ^ np.bitwise_xor.reduce(mixed(grams)))[0]) if len(grams) else 0
@@ -245,7 +256,7 @@ def join_by_ngrams(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def in_full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_parts(batch):
+            for part in text_parts(batch, limit=PART_BYTES):
                 yield pa.RecordBatch.from_arrays(
                     [part["group"], part["blocks"], part["set"],
                      pa.array([x.tobytes() for x in ngram_sets(part["text"], n)], pa.binary())],

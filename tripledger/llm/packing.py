@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.llm.storage import attach, stored
-from tripledger.llm.tokenizing import binary_column, encoder
+from tripledger.llm.tokenizing import binary_column, encoder, task_encoder
 from tripledger.llm.words import text_parts
 
 WINDOW = 1024
@@ -43,17 +43,18 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str, source:
     """Every document's ids and its place among those of its source in the same part of the table."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), {}
-        for batch in batches:
-            for rows in text_parts(batch):
-                ids, starts = encoder(tokenizer).encode(rows["text"], end_id)
-                sizes, places = np.diff(starts), []
-                for name, size in zip(rows["source"].to_pylist(), sizes.tolist()):
-                    places.append(before.get(name, 0))
-                    before[name] = places[-1] + size
-                yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], rows["source"], pa.array([part] * len(rows), pa.int32()),
-                     pa.array(places, pa.int64()), pa.array(sizes), binary_column(ids, starts)],
-                    ["doc_id", "source", "part", "place", "n_tokens", "ids"])
+        with task_encoder(tokenizer) as words:
+            for batch in batches:
+                for rows in text_parts(batch):
+                    ids, starts = words.encode(rows["text"], end_id)
+                    sizes, places = np.diff(starts), []
+                    for name, size in zip(rows["source"].to_pylist(), sizes.tolist()):
+                        places.append(before.get(name, 0))
+                        before[name] = places[-1] + size
+                    yield pa.RecordBatch.from_arrays(
+                        [rows["doc_id"], rows["source"], pa.array([part] * len(rows), pa.int32()),
+                         pa.array(places, pa.int64()), pa.array(sizes), binary_column(ids, starts)],
+                        ["doc_id", "source", "part", "place", "n_tokens", "ids"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"),
                        F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"), F.col(text).alias("text"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripledger.llm.storage import attach, row_id, stored, text_key
-from tripledger.llm.tokenizing import binary_column, encoder
+from tripledger.llm.tokenizing import binary_column, task_encoder
 from tripledger.llm.words import text_parts
 
 BLOCK = 128
@@ -110,14 +110,15 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, segment = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for rows in text_parts(batch):
-                ids, starts = encoder(tokenizer).encode(rows["text"], end_id)
-                data = pack_segment(rows["id"].to_numpy(), np.diff(starts), ids)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([part], pa.int32()), pa.array([segment], pa.int32()), pa.array([len(ids)]),
-                     pa.array([data], pa.binary())], ["part", "segment", "n_ids", "data"])
-                segment += 1
+        with task_encoder(tokenizer) as words:
+            for batch in batches:
+                for rows in text_parts(batch):
+                    ids, starts = words.encode(rows["text"], end_id)
+                    data = pack_segment(rows["id"].to_numpy(), np.diff(starts), ids)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([part], pa.int32()), pa.array([segment], pa.int32()), pa.array([len(ids)]),
+                         pa.array([data], pa.binary())], ["part", "segment", "n_ids", "data"])
+                    segment += 1
 
     rows = docs.select(row_id(doc_id).alias("id"), F.col(text).alias("text"), text_key(text).alias("text_key"))
     (rows.repartitionByRange("id", "text_key").sortWithinPartitions("id", "text_key").select("id", "text")

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 import numpy as np
@@ -17,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words a worker remembers before it starts afresh, and the longest it keeps.
+#: Words a task remembers before it starts afresh, and the longest it keeps.
 CACHED_WORDS, CACHED_CHARS = 1_000_000, 60
 
 _SPACE_AFTER_SPACE = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}] "
@@ -112,3 +114,12 @@ def binary_column(ids: np.ndarray, starts: np.ndarray) -> pa.Array:
 def encoder(json: str) -> Encoder:
     """One encoder per worker process and tokenizer."""
     return Encoder(json)
+
+
+@contextmanager
+def task_encoder(json: str) -> Iterator[Encoder]:
+    """The worker's encoder. It forgets its words when the task ends, as other tasks need their memory."""
+    try:
+        yield encoder(json)
+    finally:
+        encoder(json).clear()

@@ -19,7 +19,7 @@ LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], "u1")
 BASE = 0x9E3779B97F4A7C15
 
 #: Bytes or words handled at once.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -122,7 +122,7 @@ def inside_documents(bounds: np.ndarray, width: int) -> np.ndarray:
     return owner[: n - width + 1] == owner[width - 1:]
 
 
-def text_parts(batch: pa.RecordBatch, column: str = "text", limit: int = 4 * CHUNK):
+def text_parts(batch: pa.RecordBatch, column: str = "text", limit: int = 1 << 22):
     """Slices of ``batch`` with about ``limit`` bytes of text each, one text at least."""
     _, offsets = utf8_buffers(batch[column])
     first = 0

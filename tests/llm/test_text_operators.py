@@ -90,6 +90,18 @@ def test_near_copies_made_of_common_passages_link(spark, block_rows):
     assert {r.id: r.component_id for r in got} == {i: i if i < 400 else 10 * (i - 400) for i, _ in rows}
 
 
+def test_a_common_passage_alone_pairs_no_documents(spark, monkeypatch):
+    # Made-up documents: a third of each is one passage that all have, the rest is its own; the last ten are near copies.
+    passage = " ".join(f"common{j}" for j in range(50))
+    texts = [f"{passage} " + " ".join(f"own{i}x{j}" for j in range(100 + i % 20)) for i in range(300)]
+    rows = list(enumerate(texts + [f"{x} end" for x in texts[:10]]))
+    paired, find = [], ngram_join._possible_pairs
+    monkeypatch.setattr(ngram_join, "_possible_pairs", lambda *args: paired.append(find(*args)) or paired[-1])
+    got = ngram_join.join_by_ngrams(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.component_id for r in got} == {i: i % 300 for i, _ in rows}
+    assert paired[0].isEmpty()
+
+
 def test_shared_lines(docs):
     def key(line):
         return ascii_lower(line.strip(" \t\n\x0b\f\r"))

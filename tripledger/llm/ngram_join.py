@@ -142,6 +142,29 @@ def _linked_rows(grams: DataFrame, keys: list[str], percent: int) -> DataFrame:
     return grams.groupBy(*keys).applyInArrow(block, "a long, b long")
 
 
+def _found_elsewhere(chosen: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
+    """Each ``set`` of ``chosen`` that other groups have enough n-grams of, in whatever sets.
+
+    A linked set has at least ``percent`` of its n-grams in one other set. Documents
+    that share a passage and little else therefore leave here, one by one and unpaired.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_parts(batch, limit=PART_BYTES):
+                found = list(ngram_sets(part["text"], n))
+                own = pa.array(np.repeat(np.arange(len(part)), [len(grams) for grams in found]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(found).view("i8")), *(part[c].take(own) for c in ("set", "group", "size"))],
+                    ["gram", "set", "group", "size"])
+
+    grams = attach(rows, chosen, ["id", "text_key"], F.lit(96), "inner").mapInArrow(
+        read, "gram long, set long, group long, size long")
+    elsewhere = stored(grams.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where(
+        "low < high").select("gram"), "ngram-elsewhere")
+    return stored(attach(grams, elsewhere, ["gram"], how="inner").groupBy("set", "size").agg(F.count("*").alias("n")).where(
+        100 * F.col("n") >= percent * F.col("size")).select("set"), "ngram-found")
+
+
 def _possible_pairs(sets: DataFrame, groups: DataFrame, rows: DataFrame, n: int, percent: int, block_rows: int) -> DataFrame:
     """Pairs ``a``, ``b`` of sets in different groups that have enough bucket contents in common.
 
@@ -192,6 +215,8 @@ def _possible_pairs(sets: DataFrame, groups: DataFrame, rows: DataFrame, n: int,
     # A set that has too few such contents links with none of the others, however many these are.
     able = stored(shared.groupBy("set", "scale").agg(F.count("*").alias("n"), F.max("enough").alias("least")).where(
         "n >= least").select("set", "scale"), "ngram-able")
+    chosen = stored(attach(placed, able.select("set").distinct(), ["set"], how="inner"), "ngram-chosen")
+    able = stored(attach(able, _found_elsewhere(chosen, rows, n, percent), ["set"], how="inner"), "ngram-able")
     shared = stored(attach(shared, able, ["set", "scale"], how="inner"), "ngram-shared")
     tasks = 1 + shared.count() // TASK_ROWS
     shared = attach(shared, columns(shared), ["key"], how="inner").withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))

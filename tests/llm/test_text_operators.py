@@ -102,6 +102,29 @@ def test_a_common_passage_alone_pairs_no_documents(spark, monkeypatch):
     assert paired[0].isEmpty()
 
 
+def test_sets_that_miss_too_many_ngrams_leave_halfway(spark, monkeypatch):
+    # Made-up documents: half of each is one passage that all have, the rest is its own. The last ones are a near
+    # copy in another group, whose row is repeated, and two short texts that differ in one n-gram.
+    passage = " ".join(f"common{j}" for j in range(60))
+    texts = [f"{passage} " + " ".join(f"own{i}x{j}" for j in range(60)) for i in range(100)]
+    texts += [f"{texts[0]} end", "a b c d e f g h i j k", "a b c d e f g h i j k l"]
+    sets = [{tuple(words[k:k + 4]) for k in range(len(words) - 3)} for words in map(str.split, texts)]
+    rows = [(i, i, x) for i, x in enumerate(texts)] + [(100, 100, texts[100])] * 2
+    looked_up, store = [], ngram_join.stored
+
+    def counted(df, label):
+        kept = store(df, label)
+        looked_up.append(kept.count() if "gram" in kept.columns and "set" in kept.columns else 0)
+        return kept
+
+    monkeypatch.setattr(ngram_join, "stored", counted)
+    chosen = spark.createDataFrame([(i, len(x), i, i, i) for i, x in enumerate(sets)],
+                                   "set long, size long, id long, text_key long, group long")
+    got = ngram_join._found_elsewhere(chosen, spark.createDataFrame(rows, "id long, text_key long, text string"), 4, 85)
+    assert sorted(r.set for r in got.collect()) == [0, 100, 101, 102]
+    assert 0 < sum(looked_up) < 0.7 * sum(map(len, sets))
+
+
 def test_shared_lines(docs):
     def key(line):
         return ascii_lower(line.strip(" \t\n\x0b\f\r"))

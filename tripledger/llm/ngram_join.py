@@ -147,22 +147,34 @@ def _found_elsewhere(chosen: DataFrame, rows: DataFrame, n: int, percent: int) -
 
     A linked set has at least ``percent`` of its n-grams in one other set. Documents
     that share a passage and little else therefore leave here, one by one and unpaired.
+    One half of the n-grams is looked up first, and the other half only of sets that
+    do not miss too many by then.
     """
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_parts(batch, limit=PART_BYTES):
-                found = list(ngram_sets(part["text"], n))
-                own = pa.array(np.repeat(np.arange(len(part)), [len(grams) for grams in found]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found).view("i8")), *(part[c].take(own) for c in ("set", "group", "size"))],
-                    ["gram", "set", "group", "size"])
-
-    grams = attach(rows, chosen, ["id", "text_key"], F.lit(96), "inner").mapInArrow(
-        read, "gram long, set long, group long, size long")
-    elsewhere = stored(grams.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where(
-        "low < high").select("gram"), "ngram-elsewhere")
-    return stored(attach(grams, elsewhere, ["gram"], how="inner").groupBy("set", "size").agg(F.count("*").alias("n")).where(
-        100 * F.col("n") >= percent * F.col("size")).select("set"), "ngram-found")
+    def reader(half: int):
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in text_parts(batch, limit=PART_BYTES):
+                    found = [grams[grams % np.uint64(2) == half] for grams in ngram_sets(part["text"], n)]
+                    sizes = np.array([len(grams) for grams in found])
+                    own = pa.array(np.repeat(np.arange(len(part)), sizes))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(found).view("i8")), *(part[c].take(own) for c in ("set", "group")),
+                         pa.array(np.repeat(sizes, sizes))], ["gram", "set", "group", "grams"])
+        return read
+
+    texts = stored(attach(rows, chosen, ["id", "text_key"], F.lit(96), "inner").select("set", "text"), "ngram-texts")
+    left = chosen.select("set", "group", "size", F.lit(0).cast("long").alias("missing"))
+    for half in range(2):
+        grams = stored(attach(texts, left, ["set"], how="inner").mapInArrow(
+            reader(half), "gram long, set long, group long, grams long"), "ngram-half")
+        elsewhere = stored(grams.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where(
+            "low < high").select("gram", F.lit(1).alias("found")), "ngram-elsewhere")
+        # Repeated rows have each n-gram as many times as there are rows.
+        lacking = stored(attach(grams, elsewhere, ["gram"]).groupBy("set").agg(
+            F.expr("(count(*) - count(found)) * max(grams) div count(*)").alias("more")), "ngram-lacking")
+        left = stored(attach(left, lacking, ["set"]).withColumn("missing", F.col("missing") + F.coalesce("more", F.lit(0))).where(
+            100 * F.col("missing") <= (100 - percent) * F.col("size")).drop("more"), "ngram-found")
+    return left.select("set")
 
 
 def _possible_pairs(sets: DataFrame, groups: DataFrame, rows: DataFrame, n: int, percent: int, block_rows: int) -> DataFrame:

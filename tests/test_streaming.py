@@ -40,17 +40,40 @@ def test_raw_ingest_exactly_once(spark, green, tmp_path):
     assert normalized(out.collect()) == normalized(source.collect())
 
 
+def _plans(spark):
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(30_000)
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    return [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+
+
 def test_raw_ingest_does_not_hold_a_task_s_rows_to_sort_them(spark, green, tmp_path):
     land, out, cp = (str(tmp_path / d) for d in ("landing", "out", "cp"))
     land_months(green, land, "green", 2021, "1-3")
     sj.start_raw_ingest(monthly_file_stream(spark, land), out, cp).awaitTermination()
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(30_000)
-    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
-    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
-    writes = [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p and f"file:{out}" in p]
+    writes = [p for p in _plans(spark) if "InsertIntoHadoopFsRelationCommand" in p and f"file:{out}" in p]
     assert writes and not any("Sort" in p for p in writes)
 
 
+def test_new_files_are_found_by_one_record_each(spark, green, tmp_path):
+    land, out, cp = (str(tmp_path / d) for d in ("landing", "out", "cp"))
+    land_months(green.repartition(3), land, "green", 2021, "1-2")
+    sj.start_raw_ingest(monthly_file_stream(spark, land), out, cp).awaitTermination()
+    finds = [p for p in _plans(spark) if "regexp_extract" in p and f"file:{land}" in p]
+    assert finds and all("Filter" in p and "row_index" in p for p in finds)
+    assert normalized(_read_raw(spark, out).collect()) == normalized(green.where("src_month <= 2").collect())
+
+
+def test_files_without_records_leave_reports_as_they_are(spark, green, tmp_path):
+    land, out, cp = (str(tmp_path / d) for d in ("landing", "out", "cp"))
+    land_months(green, land, "green", 2021, "1-2")
+    sj.start_monthly_report_refresh(monthly_file_stream(spark, land), out, cp).awaitTermination()
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "out").rglob("*")}
+    for month in (2, 3):
+        green.limit(0).write.mode("append").parquet(f"{land}/green_tripdata_2021-{month:02d}.parquet")
+    sj.start_monthly_report_refresh(monthly_file_stream(spark, land), out, cp).awaitTermination()
+    assert {p: p.stat().st_mtime_ns for p in (tmp_path / "out").rglob("*")} == before
+
+
 def test_daily_revenue_after_restart(spark, green, tmp_path):
     out, source = _run_in_two_parts(spark, green, tmp_path, sj.start_daily_revenue,
                                     sj.read_daily_revenue)

@@ -53,6 +53,8 @@ def _start_per_file(stream: DataFrame, refresh: Callable[[SparkSession, list[str
     """Call ``refresh`` with the paths of the monthly files that have new data, batch by batch.
 
     It also gets the session of the stream, whose settings are the stream's own.
+    ``stream`` must hold the files unfiltered: the first record of a file stands
+    for it, as a path per record would take long to gather.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # One row per monthly file.
@@ -60,7 +62,8 @@ def _start_per_file(stream: DataFrame, refresh: Callable[[SparkSession, list[str
         if paths:
             refresh(batch.sparkSession, paths)
 
-    writer = (stream.select(F.regexp_extract("_metadata.file_path", LANDED_FILE, 1).alias("path"))
+    writer = (stream.where("_metadata.row_index = 0")
+              .select(F.regexp_extract("_metadata.file_path", LANDED_FILE, 1).alias("path"))
               .writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 

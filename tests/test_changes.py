@@ -98,6 +98,27 @@ def test_waiting_times_match_a_queue(spark):
     assert normalized(got) == normalized(want)
 
 
+def test_only_records_equal_in_every_column_are_one_trip(spark):
+    base = dict(VendorID=1, PULocationID=1, DOLocationID=2, lpep_pickup_datetime=START, store_and_fwd_flag="N", tip_amount=0.0,
+                lpep_dropoff_datetime=START + dt.timedelta(minutes=10), fare_amount=5.0, src_year=2021, src_month=1)
+    # Made-up trips that differ from the first in one value, or have the same values and nulls in other columns.
+    others = [dict(base, fare_amount=None), dict(base, store_and_fwd_flag=""), dict(base, store_and_fwd_flag=None),
+              dict(base, src_month=2), dict(base, VendorID=None), dict(base, fare_amount=None, extra=5.0), dict(base, fare_amount=float("nan")),
+              dict(base, tip_amount=None, tolls_amount=0.0), dict(base, PULocationID=None), dict(base, DOLocationID=None)]
+    copies = [base, dict(base, tip_amount=-0.0), dict(base, fare_amount=float("nan")), dict(base, PULocationID=None)]
+    green_trips = spark.createDataFrame([trip(**r) for r in [base, *others, *copies]], RAW_GREEN_SCHEMA)
+    assert green_trips.distinct().count() == 11
+    got = trips.zone_waiting_times(green_trips).collect()
+    assert [tuple(r) for r in got] == [(1, 10, 0, None, None)]
+
+
+def test_waiting_times_shuffle_only_times_zones_and_hashes(spark):
+    plan = trips.zone_waiting_times(spark.createDataFrame([trip(src_year=2021, src_month=1)], RAW_GREEN_SCHEMA)
+                                    )._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 3 and not any("fare_amount" in line for line in shuffles)
+
+
 def test_redelivered_trips_match_sql(spark):
     rng = random.Random(6)
     rows = []

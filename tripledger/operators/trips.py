@@ -11,6 +11,22 @@ from tripledger.operators.staging import rename_columns
 from tripledger.sources.layouts import layout_for
 
 
+def _each_trip_once(trips: DataFrame, color: str, columns: list[str]) -> DataFrame:
+    """``columns`` of the trips that count, with exact copies as one trip.
+
+    A trip counts if it has both times, ends after it starts and lasts up to 24
+    hours. Copies are records that agree in ``columns`` and in two 64-bit hashes
+    of all their columns, so the other columns stay out of the shuffle. Hashes
+    pass over nulls, so they also take in which values are null.
+    """
+    layout = layout_for(color)
+    pick, drop = F.col(layout.pickup_col), F.col(layout.dropoff_col)
+    record = [part for c in trips.columns for part in (F.isnull(c), F.col(c))]
+    return trips.where((drop > pick) & (drop <= pick + F.expr("INTERVAL 24 HOURS"))).select(
+        *columns, F.xxhash64(*record).alias("hash"), F.xxhash64(F.lit(1), *record).alias("second_hash"),
+    ).distinct().select(*columns)
+
+
 def peak_trips_in_progress(trips: DataFrame, color: str = "green") -> DataFrame:
     """Per calendar day: trips in progress, the most at one instant, and when that was first reached.
 
@@ -87,7 +103,7 @@ def zone_waiting_times(trips: DataFrame, color: str = "green") -> DataFrame:
     """
     layout = layout_for(color)
     pick, drop = F.col(layout.pickup_col), F.col(layout.dropoff_col)
-    runs = trips.where((drop > pick) & (drop <= pick + F.expr("INTERVAL 24 HOURS"))).distinct()
+    runs = _each_trip_once(trips, color, [layout.pickup_col, layout.dropoff_col, "PULocationID", "DOLocationID"])
 
     def event(zone: str, at, by: int):
         return F.struct(F.col(zone).alias("location_id"), at.alias("at"), F.lit(by).alias("by"))

@@ -110,11 +110,13 @@ def test_only_records_equal_in_every_column_are_one_trip(spark):
     assert green_trips.distinct().count() == 11
     got = trips.zone_waiting_times(green_trips).collect()
     assert [tuple(r) for r in got] == [(1, 10, 0, None, None)]
+    got = trips.peak_trips_in_progress(green_trips).collect()
+    assert [tuple(r) for r in got] == [("2021-01-01", 11, 11, START)]
 
 
-def test_waiting_times_shuffle_only_times_zones_and_hashes(spark):
-    plan = trips.zone_waiting_times(spark.createDataFrame([trip(src_year=2021, src_month=1)], RAW_GREEN_SCHEMA)
-                                    )._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("query", [trips.zone_waiting_times, trips.peak_trips_in_progress])
+def test_journeys_shuffle_only_times_zones_and_hashes(spark, query):
+    plan = query(spark.createDataFrame([trip(src_year=2021, src_month=1)], RAW_GREEN_SCHEMA))._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(shuffles) == 3 and not any("fare_amount" in line for line in shuffles)
 

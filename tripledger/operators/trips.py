Trips in progress: shuffles carry times and hashes instead of whole trips

Symptom: peak_trips_in_progress shuffles over four times as much as it reads.
Evidence: for 2.6 million trips (0.06 GB), 158 of 267 MB are whole records, sent to find exact copies; 59 MB are the days' instants, each with its day as text.
Fix: copies are found by their times and two 64-bit hashes of all columns, nulls included, as for waiting times; days are dates until the end. In theory two different trips with equal times could share all 128 bits; results are the same in every comparison made.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 544 -> 521 s, shuffle 2.52 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 604 -> 503 MB; at 6 GB of input CPU 1644 -> 1673 s, shuffle 13.31 -> 8.88 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 3.79 GB, longest task 23 -> 43 s, peak JVM execution memory of a task 805 -> 503 MB; with hot keys, at 1 GB of input CPU 508 -> 474 s, shuffle 2.50 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 604 -> 503 MB.

@@ -41,7 +41,7 @@ def peak_trips_in_progress(trips: DataFrame, color: str = "green") -> DataFrame:
     """
     layout = layout_for(color)
     pick, drop = F.col(layout.pickup_col), F.col(layout.dropoff_col)
-    runs = trips.where((drop > pick) & (drop <= pick + F.expr("INTERVAL 24 HOURS"))).distinct()
+    runs = _each_trip_once(trips, color, [layout.pickup_col, layout.dropoff_col])
     midnight = F.date_add(F.to_date(pick), 1).cast("timestamp_ntz")
 
     def change(at, by: int):
@@ -54,11 +54,12 @@ def peak_trips_in_progress(trips: DataFrame, color: str = "green") -> DataFrame:
     ))))
     instants = changes.groupBy("at").agg(F.sum("by").alias("by"), F.count_if(F.col("by") > 0).alias("entered"))
     # A day starts from nothing: trips carried over enter again at midnight.
-    day = Window.partitionBy("trip_date").orderBy("at")
-    running = instants.withColumn("trip_date", day_key("at")).withColumn("running", F.sum("by").over(day))
-    return running.groupBy("trip_date").agg(
+    day = Window.partitionBy("day").orderBy("at")
+    running = instants.withColumn("day", F.to_date("at")).withColumn("running", F.sum("by").over(day))
+    return running.groupBy("day").agg(
         F.sum("entered").alias("n_trips"), F.max("running").alias("peak_trips"),
-        F.min_by("at", F.struct(F.negative("running"), "at")).alias("peak_start"))
+        F.min_by("at", F.struct(F.negative("running"), "at")).alias("peak_start"),
+    ).select(day_key("day").alias("trip_date"), "n_trips", "peak_trips", "peak_start")
 
 
 def route_fare_profile(trips: DataFrame, zones: DataFrame, color: str = "green") -> DataFrame:
